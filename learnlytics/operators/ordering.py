@@ -1,9 +1,9 @@
-"""Global row positions without a single-partition window.
+"""Global positions and running totals without a single-partition window.
 
 A plain ``row_number()`` over an unpartitioned window moves every row into one
-task. ``rank_rows`` instead cuts the sort key into value ranges taken from a
-small sample, numbers rows inside each range in parallel, and adds the size of
-all earlier ranges, which is a tiny table of counts.
+task. Here the sort key is cut into value ranges taken from a small sample;
+rows are numbered (or summed) inside each range in parallel, and each range
+adds the total of all earlier ranges, which is a tiny table of counts.
 """
 
 from __future__ import annotations
@@ -36,31 +36,45 @@ def _range_bucket(df: DataFrame, lead: str, buckets: int, total: int, seed: int)
     return F.coalesce(F.size(F.filter(lits, lambda b: b <= F.col(lead))), F.lit(0))
 
 
-def rank_rows(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Sequence[str] = (),
-              out: str = "ordinal", rows_per_bucket: int = 500_000, max_buckets: int = 4096,
-              seed: int = 17) -> DataFrame:
-    """Add ``out``: the 0-based position of each row within its group, ascending by ``order_cols``.
+def prefix_sum(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Sequence[str] = (),
+               weight: str | Column | None = None, out: str = "prefix",
+               rows_per_bucket: int = 500_000, max_buckets: int = 4096,
+               seed: int = 17) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows before this one in its group.
 
-    ``order_cols`` should order the rows of a group totally; rows that tie get
-    distinct but arbitrary positions among themselves. The first order column
-    must be a plain column name: it defines the value ranges. The number of
-    groups times ranges must stay small, because that table is broadcast.
+    Rows are taken in ascending ``order_cols`` order (nulls first). With no
+    weight each row weighs 1, so ``out`` is the 0-based position of the row.
+    ``order_cols`` should order the rows of a group totally; tied rows get
+    arbitrary but distinct places. The first order column must be a column
+    name: it defines the value ranges. Groups times ranges must stay small,
+    because that table of offsets is broadcast.
     """
     order_cols = list(order_cols)
     group_cols = list(group_cols)
     lead = order_cols[0]
     if not isinstance(lead, str):
         raise TypeError("the first order column must be given by name")
+    w = F.lit(1).cast("long") if weight is None else (
+        F.col(weight) if isinstance(weight, str) else weight)
     total = df.count()
     buckets = min(max_buckets, max(1, math.ceil(total / rows_per_bucket)))
-    banded = df.withColumn(_BUCKET, _range_bucket(df, lead, buckets, total, seed))
-    counts = banded.groupBy(*group_cols, _BUCKET).agg(F.count(F.lit(1)).alias(_N))
+    banded = (df.withColumn(_BUCKET, _range_bucket(df, lead, buckets, total, seed))
+              .withColumn(_N, w))
+    counts = banded.groupBy(*group_cols, _BUCKET).agg(F.sum(_N).alias(_N))
     before = (Window.partitionBy(*group_cols).orderBy(_BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*group_cols, _BUCKET,
                             F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFFSET))
-    local = F.row_number().over(Window.partitionBy(*group_cols, _BUCKET).orderBy(*order_cols))
-    ranked = (banded.withColumn(_LOCAL, local - 1)
+    inside = (Window.partitionBy(*group_cols, _BUCKET).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = (banded.withColumn(_LOCAL, F.coalesce(F.sum(_N).over(inside), F.lit(0)))
               .join(F.broadcast(offsets), [*group_cols, _BUCKET])
-              .withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long")))
-    return ranked.drop(_BUCKET, _LOCAL, _OFFSET)
+              .withColumn(out, F.col(_OFFSET) + F.col(_LOCAL)))
+    return ranked.drop(_BUCKET, _LOCAL, _OFFSET, _N)
+
+
+def rank_rows(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Sequence[str] = (),
+              out: str = "ordinal", **kwargs) -> DataFrame:
+    """Add ``out``: the 0-based position of each row within its group, ascending by ``order_cols``."""
+    ranked = prefix_sum(df, order_cols, group_cols, None, out, **kwargs)
+    return ranked.withColumn(out, F.col(out).cast("long"))
