@@ -102,8 +102,19 @@ def block_topk(queries: DataFrame, candidates: DataFrame, k: int, metric: str =
                            F.col("vector").cast("array<double>").alias("vector"))
          .withColumn("cb", F.pmod(F.xxhash64("id"), F.lit(bc)))
          .withColumn("qb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bq - 1)))))
+    return grouped_topk(q, c, ["qb", "cb"], k, metric, exclude_self)
+
+
+def grouped_topk(queries: DataFrame, candidates: DataFrame, group_cols: list[str], k: int,
+                 metric: str = "cosine", exclude_self: bool = False) -> DataFrame:
+    """Best ``k`` per query, scoring each query only against candidates of the same groups.
+
+    Inputs carry ``id``, ``vector`` and ``group_cols``; a query may sit in several
+    groups, a candidate in one group per query. Each group is one NumPy block
+    product that keeps ``k`` per query; a window per query merges the groups.
+    """
     schema = "query_id long, cand_id long, score double"
-    partial = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
+    partial = (queries.groupBy(*group_cols).cogroup(candidates.groupBy(*group_cols))
                .applyInPandas(_block_kernel(k, metric, exclude_self), schema))
     rank = F.row_number().over(Window.partitionBy("query_id")
                                .orderBy(F.col("score").desc(), F.col("cand_id")))

@@ -77,3 +77,19 @@ def minmax_scale(course_features: DataFrame, measures: list[str] | None = None)
         return F.coalesce((x - F.lit(lo)) / F.lit(hi - lo), F.lit(0.0))
 
     return course_features.select(*CK, F.array(*[scaled(m) for m in measures]).alias("numeric"))
+
+
+def minmax_scale_sql(features_sql: str, measures: list[str] | None = None) -> str:
+    """Reference SQL (DuckDB) for :func:`minmax_scale` over a course feature query."""
+    measures = measures or VECTOR_MEASURES
+    bounds = ", ".join(f"min(CAST({m} AS DOUBLE)) AS lo_{m}, max(CAST({m} AS DOUBLE)) AS hi_{m}"
+                       for m in measures)
+    items = ", ".join(
+        f"CASE WHEN b.lo_{m} IS NULL OR b.hi_{m} = b.lo_{m} OR f.{m} IS NULL THEN 0.0 "
+        f"ELSE (CAST(f.{m} AS DOUBLE) - b.lo_{m}) / (b.hi_{m} - b.lo_{m}) END"
+        for m in measures)
+    return f"""
+WITH f AS ({features_sql}), b AS (SELECT {bounds} FROM f)
+SELECT f.code_module, f.code_presentation, CAST([{items}] AS DOUBLE[]) AS numeric
+FROM f CROSS JOIN b
+"""

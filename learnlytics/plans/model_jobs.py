@@ -265,3 +265,32 @@ def main(argv: list[str] | None = None) -> None:
 if __name__ == "__main__":
     main()
 
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+def _split_summary_sql() -> str:
+    from ..operators.enrolment import ENROLMENT_FEATURES_SQL
+    return f"""
+SELECT (n - t)::BIGINT AS train_rows, t::BIGINT AS test_rows, {len(MODEL_FEATURES)} AS feature_count,
+       dr AS dropout_rate
+FROM (SELECT count(*) AS n, (count(*) + 4) // 5 AS t,
+             avg(CASE WHEN final_result = 'Withdrawn' THEN 1.0 ELSE 0.0 END)::DOUBLE AS dr
+      FROM ({ENROLMENT_FEATURES_SQL}) f) s
+"""
+
+
+def _standard_scale_sql() -> str:
+    names = ", ".join(f"('{n}', {i})" for i, n in enumerate(MODEL_FEATURES))
+    return f"""
+WITH fm AS ({EN.FEATURE_MATRIX_SQL}),
+c AS (SELECT unnest(features) AS x, unnest(range(len(features))) AS position FROM fm)
+SELECT n.feature, CAST(c.position AS INTEGER) AS position, avg(c.x)::DOUBLE AS mean,
+       stddev_pop(c.x)::DOUBLE AS std
+FROM c JOIN (VALUES {names}) AS n(feature, position) USING (position)
+GROUP BY n.feature, c.position
+"""
+
+
+SPLIT_SUMMARY_SQL = _split_summary_sql()
+STANDARD_SCALE_SQL = _standard_scale_sql()

@@ -1,0 +1,66 @@
+"""A table kept as numbered snapshots, upserted once per streaming micro-batch.
+
+Snapshot ``e`` of a table is written by micro-batch ``e`` into ``<table>/v=<e>``
+and marked complete by Spark's ``_SUCCESS`` file. A batch builds its snapshot
+from the newest complete snapshot older than itself, so when Spark replays a
+batch after a failure it rewrites the same snapshot from the same base: the
+upsert is idempotent and the table never counts a batch twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the complete snapshots of ``table``, ascending."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(),
+                                                                        "_SUCCESS")
+            if fs.exists(success):
+                found.append(int(name[len(_PREFIX):]))
+    return sorted(found)
+
+
+def latest(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """Path of the newest complete snapshot (older than ``before`` when given)."""
+    versions = [v for v in complete_versions(spark, table) if before is None or v < before]
+    return f"{table.rstrip('/')}/{_PREFIX}{versions[-1]}" if versions else None
+
+
+def read_latest(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The current content of ``table`` (empty with ``schema`` before the first snapshot)."""
+    path = latest(spark, table)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def upsert(batch_updates: DataFrame, table: str, key: list[str], version: int,
+           schema) -> str:
+    """Write snapshot ``version``: the base snapshot with the updated keys replaced."""
+    spark = batch_updates.sparkSession
+    base_path = latest(spark, table, before=version)
+    updates = batch_updates.select(*[f.name for f in schema.fields])
+    if base_path is None:
+        merged = updates
+    else:
+        base = spark.read.schema(schema).parquet(base_path)
+        merged = base.join(updates.select(*key), key, "left_anti").unionByName(updates)
+    target = f"{table.rstrip('/')}/{_PREFIX}{version}"
+    merged.write.mode("overwrite").parquet(target)
+    return target
