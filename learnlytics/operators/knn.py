@@ -114,6 +114,10 @@ def grouped_topk(queries: DataFrame, candidates: DataFrame, group_cols: list[str
     product that keeps ``k`` per query; a window per query merges the groups.
     """
     schema = "query_id long, cand_id long, score double"
+    # Fresh aliases keep the two sides distinct when they come from one DataFrame.
+    cols = ["id", "vector", *group_cols]
+    queries = queries.select(*[F.col(c).alias(c) for c in cols])
+    candidates = candidates.select(*[F.col(c).alias(c) for c in cols])
     partial = (queries.groupBy(*group_cols).cogroup(candidates.groupBy(*group_cols))
                .applyInPandas(_block_kernel(k, metric, exclude_self), schema))
     rank = F.row_number().over(Window.partitionBy("query_id")

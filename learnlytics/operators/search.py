@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import md5_uniform
 from ..functions.vectors import dot, has_null_element, literal_vector, unit_vector
 from .knn import DEFAULT_BLOCK_ROWS, block_topk, grouped_topk
 
@@ -85,35 +86,73 @@ def _nearest_lists(centroids: np.ndarray, probes: int):
     return assign
 
 
+_LISTS_SCHEMA = T.StructType([T.StructField("id", T.LongType()),
+                              T.StructField("vector", T.ArrayType(T.DoubleType())),
+                              T.StructField("lists", T.ArrayType(T.IntegerType()))])
+
+
+def _calibrate_probes(unit: DataFrame, centres: np.ndarray, k: int, target: float,
+                      sample_rows: int, n: int, seed: int) -> int:
+    """Smallest number of probed lists whose recall on a sample of queries reaches ``target``.
+
+    A true neighbour is found exactly when its list is probed, so the recall of
+    ``p`` probes is the share of the sample's exact neighbours whose list is
+    among the query's ``p`` nearest lists.
+    """
+    lists = centres.shape[0]
+    fraction = min(1.0, sample_rows / max(n, 1))
+    sample = unit.where(md5_uniform(F.lit(seed), F.lit("probe-sample"), F.col("id"))
+                        < F.lit(fraction))
+    exact = block_topk(sample, unit, k, metric="cosine")
+    home = unit.mapInPandas(_nearest_lists(centres, 1), _LISTS_SCHEMA).select(
+        F.col("id").alias("cand_id"), F.col("lists")[0].alias("list"))
+    order = (sample.mapInPandas(_nearest_lists(centres, lists), _LISTS_SCHEMA)
+             .select(F.col("id").alias("query_id"), F.posexplode("lists")
+                     .alias("list_rank", "list")))
+    ranks = (exact.join(home, "cand_id").join(order, ["query_id", "list"])
+             .select("list_rank").collect())
+    if not ranks:
+        return lists
+    r = np.array([row[0] for row in ranks])
+    for p in range(1, lists + 1):
+        if float(np.mean(r < p)) >= target:
+            return p
+    return lists
+
+
 def approx_all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
                           vector: str = "embedding", lists: int | None = None,
-                          probes: int | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
+                          probes: int | None = None, target_recall: float = 0.95,
+                          sample_rows: int = 256, block_rows: int = DEFAULT_BLOCK_ROWS,
                           seed: int = 42) -> DataFrame:
     """For every stored vector, ``k`` highly similar ones by an inverted-file search.
 
     Scores are exact cosines of the returned pairs; only the candidate set is
-    approximate. ``lists`` defaults to about sqrt(n) and ``probes`` to a fifth
-    of the lists (at least 4).
+    approximate. ``lists`` defaults to about sqrt(n). Unless ``probes`` is
+    given, the number of lists each query scans is calibrated on an exact
+    search of about ``sample_rows`` seeded queries to reach ``target_recall``.
     """
     unit = searchable(store, vector).select(F.col(id_col).cast("long").alias("id"),
                                             unit_vector(vector).alias("vector"))
     n = unit.count()
     lists = lists or max(1, int(round(math.sqrt(n))))
-    probes = min(lists, probes or max(4, math.ceil(lists / 5)))
     km = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="_v", predictionCol="list")
     model = km.fit(unit.select(array_to_vector("vector").alias("_v")))
     centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     norms = np.linalg.norm(centres, axis=1, keepdims=True)
     centres = np.where(norms > 0, centres / np.where(norms > 0, norms, 1), 0.0)
-    schema = T.StructType([T.StructField("id", T.LongType()),
-                           T.StructField("vector", T.ArrayType(T.DoubleType())),
-                           T.StructField("lists", T.ArrayType(T.IntegerType()))])
-    placed = unit.mapInPandas(_nearest_lists(centres, probes), schema)
+    lists = centres.shape[0]
+    if probes is None:
+        probes = _calibrate_probes(unit, centres, k, target_recall, sample_rows, n, seed)
+    probes = max(1, min(lists, probes))
+    placed = unit.mapInPandas(_nearest_lists(centres, probes), _LISTS_SCHEMA)
     # Candidates live in their nearest list; big lists are cut into blocks.
     cands = placed.select("id", "vector", F.col("lists")[0].alias("list"))
-    sizes = cands.groupBy("list").agg(F.count(F.lit(1)).alias("n"))
-    blocks = sizes.select("list", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows)))
-                          .cast("long").alias("blocks"))
+    # One row per list (their number is a parameter), so this table is small.
+    sizes = cands.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()
+    blocks = store.sparkSession.createDataFrame(
+        [(int(r["list"]), max(1, math.ceil(r["n"] / block_rows))) for r in sizes],
+        "list int, blocks long")
     cands = (cands.join(F.broadcast(blocks), "list")
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).drop("blocks"))
     queries = (placed.select("id", "vector", F.explode("lists").alias("list"))
