@@ -81,17 +81,19 @@ def _block_kernel(k: int, metric: str, exclude_self: bool):
 
 
 def block_topk(queries: DataFrame, candidates: DataFrame, k: int, metric: str = "cosine",
-               exclude_self: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+               exclude_self: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
+               sizes: tuple[int, int] | None = None) -> DataFrame:
     """Best ``k`` candidates per query: rows (query_id, rank, cand_id, score).
 
     Both inputs have columns ``id`` (bigint, unique) and ``vector`` (array of
     numbers). ``metric`` 'cosine' scores by the inner product of unit vectors
     (a zero vector scores 0) and ranks high first; 'euclidean' ranks by
     distance, near first, and reports the distance. Ties go to the smaller id.
+    ``sizes`` (queries, candidates) saves two counts when the caller knows them.
     """
     if metric not in ("cosine", "euclidean"):
         raise ValueError(f"unknown metric {metric!r}")
-    nq, nc = queries.count(), candidates.count()
+    nq, nc = sizes if sizes else (queries.count(), candidates.count())
     bq = max(1, math.ceil(nq / block_rows))
     bc = max(1, math.ceil(nc / block_rows))
     q = (queries.select(F.col("id").cast("long").alias("id"),

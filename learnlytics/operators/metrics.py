@@ -7,7 +7,7 @@ score: a running total over distinct scores, computed range by range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ordering import prefix_sum
@@ -81,9 +81,12 @@ def classification_report(scored: DataFrame, label: str = "label",
     return c.select(F.inline(rows))
 
 
-def _auc_from_groups(groups: DataFrame, score: str) -> DataFrame:
+SCORE_RANGES = 65_536
+
+
+def _auc_from_groups(groups: DataFrame, score: str, ranges: Column) -> DataFrame:
     """Area from rows (score, pos, neg): sum of pos * (negatives below + half the ties)."""
-    ranked = prefix_sum(groups, [score], weight="neg", out="neg_below")
+    ranked = prefix_sum(groups, [score], weight="neg", out="neg_below", bucket=ranges)
     totals = ranked.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                         F.sum(F.col("pos").cast("double")
                               * (F.col("neg_below").cast("double")
@@ -100,7 +103,10 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "probability")
     """Exact area under the ROC curve: P(score of a positive > score of a negative), ties half."""
     groups = scored.groupBy(F.col(score).alias("_score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    totals = _auc_from_groups(groups, "_score").first()
+    # Probabilities lie in [0, 1]: equal-width score ranges are ordered.
+    ranges = F.least(F.floor(F.col("_score") * F.lit(SCORE_RANGES)),
+                     F.lit(SCORE_RANGES - 1)).cast("long")
+    totals = _auc_from_groups(groups, "_score", ranges).first()
     _check_two_classes(totals)
     value = float(totals["A"]) / (float(totals["P"]) * float(totals["N"]))
     return scored.sparkSession.createDataFrame([(value,)], "roc_auc double")
@@ -112,7 +118,7 @@ def approx_roc_auc(scored: DataFrame, label: str = "label", score: str = "probab
     b = F.least(F.floor(F.col(score) * F.lit(bins)), F.lit(bins - 1)).cast("long")
     groups = scored.groupBy(b.alias("_bin")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    totals = _auc_from_groups(groups, "_bin").first()
+    totals = _auc_from_groups(groups, "_bin", F.col("_bin")).first()
     _check_two_classes(totals)
     value = float(totals["A"]) / (float(totals["P"]) * float(totals["N"]))
     return scored.sparkSession.createDataFrame([(value,)], "roc_auc_approx double")

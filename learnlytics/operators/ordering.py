@@ -39,7 +39,7 @@ def _range_bucket(df: DataFrame, lead: str, buckets: int, total: int, seed: int)
 def prefix_sum(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Sequence[str] = (),
                weight: str | Column | None = None, out: str = "prefix",
                rows_per_bucket: int = 500_000, max_buckets: int = 4096,
-               seed: int = 17) -> DataFrame:
+               seed: int = 17, bucket: Column | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over the rows before this one in its group.
 
     Rows are taken in ascending ``order_cols`` order (nulls first). With no
@@ -48,6 +48,10 @@ def prefix_sum(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Se
     arbitrary but distinct places. The first order column must be a column
     name: it defines the value ranges. Groups times ranges must stay small,
     because that table of offsets is broadcast.
+
+    ``bucket`` may give the ranges directly: an integer expression that never
+    decreases along the order (for example the top bits of a hash key). Then
+    no count or sample of the input is needed.
     """
     order_cols = list(order_cols)
     group_cols = list(group_cols)
@@ -56,10 +60,11 @@ def prefix_sum(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Se
         raise TypeError("the first order column must be given by name")
     w = F.lit(1).cast("long") if weight is None else (
         F.col(weight) if isinstance(weight, str) else weight)
-    total = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(total / rows_per_bucket)))
-    banded = (df.withColumn(_BUCKET, _range_bucket(df, lead, buckets, total, seed))
-              .withColumn(_N, w))
+    if bucket is None:
+        total = df.count()
+        buckets = min(max_buckets, max(1, math.ceil(total / rows_per_bucket)))
+        bucket = _range_bucket(df, lead, buckets, total, seed)
+    banded = df.withColumn(_BUCKET, bucket).withColumn(_N, w)
     counts = banded.groupBy(*group_cols, _BUCKET).agg(F.sum(_N).alias(_N))
     before = (Window.partitionBy(*group_cols).orderBy(_BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))

@@ -46,14 +46,19 @@ class StandardScaler:
 
 def fit_standard_scaler(matrix: DataFrame, names: list[str],
                         column: str = "features") -> StandardScaler:
-    """Mean and population deviation of each position, in one aggregate pass."""
-    aggs = []
-    for i in range(len(names)):
-        x = F.col(column)[i]
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    row = matrix.agg(*aggs).first()
-    means = tuple(float(row[f"m{i}"] or 0.0) for i in range(len(names)))
-    stds = tuple(float(row[f"s{i}"] or 0.0) for i in range(len(names)))
+    """Mean and population deviation of each position.
+
+    The vectors are exploded by position and aggregated per position: one
+    narrow aggregate with a map-side partial per position.
+    """
+    stats = (matrix.select(F.posexplode(column).alias("pos", "x"))
+             .groupBy("pos").agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s"))
+             .collect())
+    by_pos = {r["pos"]: r for r in stats}
+    means = tuple(float(by_pos[i]["m"] or 0.0) if i in by_pos else 0.0
+                  for i in range(len(names)))
+    stds = tuple(float(by_pos[i]["s"] or 0.0) if i in by_pos else 0.0
+                 for i in range(len(names)))
     return StandardScaler(tuple(names), means, stds)
 
 

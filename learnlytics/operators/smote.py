@@ -41,7 +41,7 @@ def smote(train: DataFrame, label: str = "label", features: str = "features",
                             .select(features), [], seed, out="pos")
     neighbours = block_topk(rows.select(F.col("pos").alias("id"), F.col(features).alias("vector")),
                             rows.select(F.col("pos").alias("id"), F.col(features).alias("vector")),
-                            k, metric="euclidean", exclude_self=True)
+                            k, metric="euclidean", exclude_self=True, sizes=(m, m))
     samples = spark.range(needed).select(
         F.col("id").alias("s"),
         (F.col("id") % F.lit(m)).alias("base"),

@@ -23,6 +23,7 @@ from .ordering import prefix_sum
 
 _MULT, _HASH, _KEY, _START = "_copies", "_hash", "_row_key", "_start"
 CHUNK_ROWS = 65_536
+HASH_RANGE_BITS = 12
 
 
 def _expand(collapsed: DataFrame, out: str) -> DataFrame:
@@ -53,7 +54,10 @@ def positions_within(df: DataFrame, group_cols: list[str], seed: int = 42,
     collapsed = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_MULT))
                  .withColumn(_KEY, F.to_json(F.struct(*[F.col(c) for c in cols])))
                  .withColumn(_HASH, md5_long(F.lit(seed), F.col(_KEY))))
-    started = prefix_sum(collapsed, [_HASH, _KEY], group_cols, weight=_MULT, out=_START)
+    # The hash is uniform on [0, 2^60): its top bits are balanced, ordered ranges.
+    ranges = F.shiftright(F.col(_HASH), 60 - HASH_RANGE_BITS)
+    started = prefix_sum(collapsed, [_HASH, _KEY], group_cols, weight=_MULT, out=_START,
+                         bucket=ranges)
     return _expand(started, out).drop(_MULT, _HASH, _KEY, _START).select(*cols, out)
 
 

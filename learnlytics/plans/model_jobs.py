@@ -38,15 +38,21 @@ def default_model_dir(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/dropout-model"
 
 
-def _features(spark: SparkSession, tables_dir: str, cutoff: int) -> DataFrame:
-    return enrolment_features(load_catalog(spark, tables_dir, MODEL_TABLES), cutoff)
-
-
 def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
 
 
+def _features(spark: SparkSession, tables_dir: str, cutoff: int) -> DataFrame:
+    """Enrolment features, written once to the checkpoint folder.
+
+    Every model stage reads this enrolment-grain table several times; the
+    checkpoint keeps those reads from rescanning the click log each time.
+    """
+    return _checkpoint(spark, enrolment_features(load_catalog(spark, tables_dir, MODEL_TABLES),
+                                                 cutoff))
+
+
 def _matrix(features: DataFrame, codes: DataFrame) -> DataFrame:
     return EN.replace_infinite(EN.feature_matrix(features, codes))
 
