@@ -161,6 +161,17 @@ def approx_all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
                                                          F.col("blocks") - 1)))
                .drop("blocks"))
     hits = grouped_topk(queries, cands, ["list", "block"], k, metric="cosine")
+    # A query whose probed lists hold fewer than k vectors is searched exactly.
+    want = min(k, n)
+    short = (hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("found"))
+             .where(F.col("found") >= F.lit(want)).select(F.col("query_id").alias("id")))
+    missing = unit.join(short, "id", "left_anti")
+    n_missing = missing.count()
+    if n_missing:
+        exact = block_topk(missing, unit, k, metric="cosine", block_rows=block_rows,
+                           sizes=(n_missing, n))
+        hits = hits.join(missing.select(F.col("id").alias("query_id")), "query_id",
+                         "left_anti").unionByName(exact)
     return hits.select("query_id", "rank", F.col("cand_id").alias(id_col), "score")
 
 

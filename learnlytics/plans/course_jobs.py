@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.columns import course_description
 from ..operators import course as C
 from ..sources.tables import load_catalog, read_table
+from .common import reusable
 
 COURSE_TABLES = ["courses", "student_info", "student_vle", "student_assessment", "assessments",
                  "student_registration"]
 
 
-def load_course_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.course_features(load_catalog(spark, tables_dir, COURSE_TABLES))
+def load_course_features(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
+    """The course feature table; with ``reuse`` it is checkpointed for several reads.
+
+    The table has one row per course presentation, so the checkpoint is small.
+    """
+    features = C.course_features(load_catalog(spark, tables_dir, COURSE_TABLES))
+    return reusable(spark, features) if reuse else features
 
 
 def run_course_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +95,13 @@ def run_course_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_dense_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.dense_ordinals(load_course_features(spark, tables_dir))
+    return C.dense_ordinals(load_course_features(spark, tables_dir, reuse=True))
 
 
 def run_course_info_lookup(spark: SparkSession, tables_dir: str,
                            wanted_id: str | None = None) -> DataFrame:
     """Look up one course by id; by default the course that sorts first."""
-    features = load_course_features(spark, tables_dir)
+    features = load_course_features(spark, tables_dir, reuse=True)
     if wanted_id is None:
         module, presentation = C.first_course(features)
         wanted_id = f"{module}-{presentation}"
@@ -106,6 +113,5 @@ def run_describe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_course_description(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..functions.columns import course_description
     f = load_course_features(spark, tables_dir)
     return f.select("code_module", "code_presentation", course_description().alias("description"))

@@ -26,6 +26,7 @@ from ..operators.scale import fit_standard_scaler
 from ..operators.smote import smote
 from ..schemas import EK, MODEL_FEATURES, NUMERIC_FEATURES
 from ..session import checkpoint_dir, new_scratch_path
+from .common import reusable
 from ..sources.tables import load_catalog
 
 MODEL_TABLES = ["student_info", "student_vle", "student_assessment", "assessments",
@@ -39,8 +40,7 @@ def default_model_dir(spark: SparkSession) -> str:
 
 
 def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    return reusable(spark, df)
 
 
 def _features(spark: SparkSession, tables_dir: str, cutoff: int) -> DataFrame:

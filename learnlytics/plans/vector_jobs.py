@@ -20,17 +20,18 @@ from ..schemas import CK, COURSE_FEATURE_COLUMNS, TABLE_NAMES
 from ..session import new_scratch_path
 from ..sources import roundtrip as RT
 from ..sources.tables import load_catalog
+from .common import reusable
 from .course_jobs import load_course_features
 
 
 def _numeric_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return minmax_scale(load_course_features(spark, tables_dir))
+    return minmax_scale(load_course_features(spark, tables_dir, reuse=True))
 
 
 def _course_topk(vectors: DataFrame, k: int, vector: str) -> DataFrame:
     """Exact top ``k`` courses per course, ties by course_id: (query_id, rank, course_id, score)."""
     keyed = vectors.select(course_id().alias("course_id"), F.col(vector).alias("vector"))
-    ranked = C.rank_rows(keyed, ["course_id"], out="id")
+    ranked = reusable(vectors.sparkSession, C.rank_rows(keyed, ["course_id"], out="id"))
     hits = SE.block_topk(ranked.select("id", "vector"), ranked.select("id", "vector"), k)
     ids = ranked.select("id", "course_id")
     return (hits.join(ids.select(F.col("id").alias("query_id"),
@@ -86,22 +87,22 @@ def run_minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_text_embed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return EM.text_embed(load_course_features(spark, tables_dir))
+    return EM.text_embed(load_course_features(spark, tables_dir, reuse=True))
 
 
 def run_vector_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = load_course_features(spark, tables_dir)
+    features = load_course_features(spark, tables_dir, reuse=True)
     return EM.vector_concat(EM.text_embed(features), minmax_scale(features))
 
 
 def run_hybrid_embedding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return EM.hybrid_embedding(load_course_features(spark, tables_dir))
+    return EM.hybrid_embedding(load_course_features(spark, tables_dir, reuse=True))
 
 
 def run_embedding_lookup(spark: SparkSession, tables_dir: str, module: str | None = None,
                          presentation: str | None = None) -> DataFrame:
     """The raw vector of one course (by default the course that sorts first)."""
-    features = load_course_features(spark, tables_dir)
+    features = load_course_features(spark, tables_dir, reuse=True)
     if module is None or presentation is None:
         module, presentation = C.first_course(features)
     return EM.embedding_lookup(EM.hybrid_embedding(features), module, presentation)
@@ -112,11 +113,11 @@ def build_course_vectors(spark: SparkSession, tables_dir: str,
     """Course features to CSV and 394-wide course vectors to Parquet; returns the saved vectors."""
     out_dir = out_dir or new_scratch_path(spark, "course-vectors")
     catalog = load_catalog(spark, tables_dir, TABLE_NAMES)
-    features = C.course_features(catalog)
+    features = reusable(spark, C.course_features(catalog))
     features.write.mode("overwrite").option("header", True).csv(f"{out_dir}/course_features")
     saved = spark.read.schema(features.schema).option("header", True) \
         .csv(f"{out_dir}/course_features")
-    vectors = EM.hybrid_embedding(saved).select(*CK, course_id().alias("course_id"), "vector")
+    vectors = EM.hybrid_embedding(reusable(spark, saved)).select(*CK, course_id().alias("course_id"), "vector")
     vectors.write.mode("overwrite").parquet(f"{out_dir}/course_vectors")
     return spark.read.parquet(f"{out_dir}/course_vectors")
 
@@ -134,7 +135,7 @@ def vector_store_build(spark: SparkSession, tables_dir: str,
                        store_dir: str | None = None) -> DataFrame:
     """Build the store from the course vectors, save it, reload it and check its searches."""
     vectors = build_course_vectors(spark, tables_dir)
-    features = load_course_features(spark, tables_dir)
+    features = load_course_features(spark, tables_dir, reuse=True)
     store = VectorStore.build(vectors, features)
     store_dir = store_dir or new_scratch_path(spark, "vector-store")
     before = _hits_rows(_course_topk(store.frame, 5, "vector"))
@@ -151,7 +152,7 @@ def run_vector_store_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_vector_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A store of scaled-measure vectors, saved and reloaded in a new session, then searched."""
-    features = load_course_features(spark, tables_dir)
+    features = load_course_features(spark, tables_dir, reuse=True)
     store = VectorStore.build(minmax_scale(features).withColumnRenamed("numeric", "vector"),
                               features)
     before = _hits_rows(_course_topk(store.frame, 5, "vector"))
@@ -192,7 +193,7 @@ def run_similar_courses_numeric(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_join_hits_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = load_course_features(spark, tables_dir)
+    features = load_course_features(spark, tables_dir, reuse=True)
     hits = _course_topk(minmax_scale(features), 5, "numeric")
     attrs = features.select(course_id().alias("course_id"), "num_students", "dropout_rate",
                             "avg_dropout_day", "avg_score")
@@ -204,7 +205,7 @@ def run_join_hits_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- file round trips ----------------------------------------------------------------------
 
 def run_features_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = load_course_features(spark, tables_dir).select(*COURSE_FEATURE_COLUMNS)
+    features = load_course_features(spark, tables_dir, reuse=True).select(*COURSE_FEATURE_COLUMNS)
     return RT.csv_roundtrip(spark, features, new_scratch_path(spark, "features-csv"))
 
 
@@ -214,13 +215,13 @@ def run_vectors_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_metadata_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = C.with_course_id(load_course_features(spark, tables_dir))
+    features = C.with_course_id(load_course_features(spark, tables_dir, reuse=True))
     return RT.parquet_roundtrip(spark, features, new_scratch_path(spark, "metadata-parquet"),
                                 compression="snappy")
 
 
 def run_id_mapping_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mapping = C.dense_ordinals(load_course_features(spark, tables_dir))
+    mapping = C.dense_ordinals(load_course_features(spark, tables_dir, reuse=True))
     return RT.json_roundtrip(spark, mapping, new_scratch_path(spark, "id-mapping"),
                              "ordinal bigint, course_id string")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import KEY_COLUMNS, TABLE_NAMES
+from .csv_tables import read_csv_table
 from .tables import read_table
 
 QUARANTINE_SCHEMA = "table_name string, missing_keys array<string>, row string"
@@ -25,9 +26,18 @@ def _bad_row(name: str):
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
-def ingest_table(spark: SparkSession, raw_dir: str, out_dir: str, name: str) -> DataFrame:
+def _read_raw(spark: SparkSession, raw_dir: str, name: str, raw_format: str) -> DataFrame:
+    if raw_format == "parquet":
+        return read_table(spark, raw_dir, name)
+    if raw_format == "csv":
+        return read_csv_table(spark, raw_dir, name)
+    raise ValueError(f"raw_format must be 'parquet' or 'csv', not {raw_format!r}")
+
+
+def ingest_table(spark: SparkSession, raw_dir: str, out_dir: str, name: str,
+                 raw_format: str = "parquet") -> DataFrame:
     """Ingest one table; returns its one-row load report."""
-    df = read_table(spark, raw_dir, name)
+    df = _read_raw(spark, raw_dir, name, raw_format)
     bad = _bad_row(name)
     good_path, bad_path = f"{out_dir}/tables/{name}", f"{out_dir}/quarantine/table_name={name}"
     df.where(~bad).write.mode("overwrite").parquet(good_path)
@@ -44,9 +54,11 @@ def ingest_table(spark: SparkSession, raw_dir: str, out_dir: str, name: str) ->
 
 
 def ingest_learning_tables(spark: SparkSession, raw_dir: str, out_dir: str,
-                           names: list[str] | None = None) -> DataFrame:
-    """Ingest all seven tables into ``out_dir``; one report row per table."""
-    reports = [ingest_table(spark, raw_dir, out_dir, n) for n in (names or TABLE_NAMES)]
+                           names: list[str] | None = None,
+                           raw_format: str = "parquet") -> DataFrame:
+    """Ingest all seven tables (Parquet or the published CSV files) into ``out_dir``."""
+    reports = [ingest_table(spark, raw_dir, out_dir, n, raw_format)
+               for n in (names or TABLE_NAMES)]
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -102,3 +102,28 @@ def test_catalog_counts(spark, data_root, name):
     got = normalise(CJ.run_catalog_row_counts(spark, tables).collect())
     want = normalise(duck_for(tables).execute(CJ.CATALOG_ROW_COUNTS_SQL).fetchall())
     assert got == want
+
+
+def test_csv_tables_read_with_declared_types(spark):
+    from learnlytics.sources.csv_tables import read_csv_table
+    folder = new_scratch_path(spark, "csv-tables")
+    os.makedirs(folder)
+    # Made-up rows in the published file layout, with the dataset's missing markers.
+    with open(os.path.join(folder, "studentInfo.csv"), "w") as f:
+        f.write("code_module,code_presentation,id_student,gender,region,highest_education,"
+                "imd_band,age_band,num_of_prev_attempts,studied_credits,disability,final_result\n"
+                "AAA,2013J,11391,M,East Anglian Region,HE Qualification,90-100%,55<=,0,240,N,Pass\n"
+                "AAA,2013J,28400,F,Scotland,HE Qualification,?,35-55,0,60,N,Withdrawn\n"
+                "AAA,2013J,30268,F,North Western Region,A Level,,35-55,,60.0,Y,Withdrawn\n")
+    with open(os.path.join(folder, "studentAssessment.csv"), "w") as f:
+        f.write("id_assessment,id_student,date_submitted,is_banked,score\n"
+                "1752,11391,18,0,78\n1752,28400,22,0,?\n1752,31604,17,0,\n")
+    info = {r["id_student"]: r for r in read_csv_table(spark, folder, "student_info").collect()}
+    assert info[28400]["imd_band"] == "?"
+    assert info[30268]["imd_band"] is None and info[30268]["num_of_prev_attempts"] is None
+    assert info[30268]["studied_credits"] == 60
+    scores = {r["id_student"]: r["score"]
+              for r in read_csv_table(spark, folder, "student_assessment").collect()}
+    assert scores == {11391: 78.0, 28400: None, 31604: None}
+    vle = read_csv_table(spark, folder, "student_info")
+    assert vle.schema == SCHEMAS["student_info"]
