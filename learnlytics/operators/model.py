@@ -61,7 +61,7 @@ class DropoutModel:
         """Write the model into ``path`` (replacing an earlier model there)."""
         self._require_fitted()
         spark = self.codes.sparkSession
-        self.codes.coalesce(1).write.mode("overwrite").parquet(f"{path}/{_CODES}")
+        self.codes.write.mode("overwrite").parquet(f"{path}/{_CODES}")
         self.scaler.to_frame(spark).coalesce(1).write.mode("overwrite").json(f"{path}/{_SCALER}")
         (self.coefficients.to_frame(spark).coalesce(1).write.mode("overwrite")
          .json(f"{path}/{_COEF}"))

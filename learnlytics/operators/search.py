@@ -124,20 +124,24 @@ def approx_all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
                           vector: str = "embedding", lists: int | None = None,
                           probes: int | None = None, target_recall: float = 0.95,
                           sample_rows: int = 256, block_rows: int = DEFAULT_BLOCK_ROWS,
-                          seed: int = 42) -> DataFrame:
+                          seed: int = 42, max_lists: int = 4096) -> DataFrame:
     """For every stored vector, ``k`` highly similar ones by an inverted-file search.
 
     Scores are exact cosines of the returned pairs; only the candidate set is
-    approximate. ``lists`` defaults to about sqrt(n). Unless ``probes`` is
-    given, the number of lists each query scans is calibrated on an exact
-    search of about ``sample_rows`` seeded queries to reach ``target_recall``.
+    approximate. ``lists`` defaults to about sqrt(n), at most ``max_lists``.
+    Unless ``probes`` is given, the number of lists each query scans is
+    calibrated on an exact search of about ``sample_rows`` seeded queries to
+    reach ``target_recall``.
     """
     unit = searchable(store, vector).select(F.col(id_col).cast("long").alias("id"),
                                             unit_vector(vector).alias("vector"))
     n = unit.count()
-    lists = lists or max(1, int(round(math.sqrt(n))))
+    lists = lists or min(max_lists, max(1, int(round(math.sqrt(n)))))
+    # Centroids are trained on a seeded sample of about 64 vectors per list.
+    fraction = min(1.0, 64.0 * lists / max(n, 1))
+    training = unit if fraction >= 1.0 else unit.sample(False, fraction, seed)
     km = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="_v", predictionCol="list")
-    model = km.fit(unit.select(array_to_vector("vector").alias("_v")))
+    model = km.fit(training.select(array_to_vector("vector").alias("_v")))
     centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     norms = np.linalg.norm(centres, axis=1, keepdims=True)
     centres = np.where(norms > 0, centres / np.where(norms > 0, norms, 1), 0.0)
