@@ -75,12 +75,15 @@ def all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
 
 
 def _nearest_lists(centroids: np.ndarray, probes: int):
+    """Per row, the ``probes`` centroids nearest by Euclidean distance, nearest first."""
+    c2 = np.einsum("ij,ij->i", centroids, centroids)
+
     def assign(batches):
         for pdf in batches:
             v = np.vstack([np.asarray(x, dtype=np.float64) for x in pdf["vector"]]) \
                 if len(pdf) else np.zeros((0, centroids.shape[1]))
-            scores = v @ centroids.T
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :probes]
+            dist = c2[None, :] - 2.0 * (v @ centroids.T)
+            order = np.argsort(dist, axis=1, kind="stable")[:, :probes]
             pdf = pdf.assign(lists=[list(map(int, r)) for r in order])
             yield pdf[["id", "vector", "lists"]]
     return assign
@@ -91,8 +94,9 @@ _LISTS_SCHEMA = T.StructType([T.StructField("id", T.LongType()),
                               T.StructField("lists", T.ArrayType(T.IntegerType()))])
 
 
-def _calibrate_probes(unit: DataFrame, centres: np.ndarray, k: int, target: float,
-                      sample_rows: int, n: int, seed: int) -> int:
+def _calibrate_probes(rows: DataFrame, centres: np.ndarray, k: int, metric: str,
+                      exclude_self: bool, target: float, sample_rows: int, n: int,
+                      seed: int) -> int:
     """Smallest number of probed lists whose recall on a sample of queries reaches ``target``.
 
     A true neighbour is found exactly when its list is probed, so the recall of
@@ -101,10 +105,10 @@ def _calibrate_probes(unit: DataFrame, centres: np.ndarray, k: int, target: floa
     """
     lists = centres.shape[0]
     fraction = min(1.0, sample_rows / max(n, 1))
-    sample = unit.where(md5_uniform(F.lit(seed), F.lit("probe-sample"), F.col("id"))
+    sample = rows.where(md5_uniform(F.lit(seed), F.lit("probe-sample"), F.col("id"))
                         < F.lit(fraction))
-    exact = block_topk(sample, unit, k, metric="cosine")
-    home = unit.mapInPandas(_nearest_lists(centres, 1), _LISTS_SCHEMA).select(
+    exact = block_topk(sample, rows, k, metric=metric, exclude_self=exclude_self)
+    home = rows.mapInPandas(_nearest_lists(centres, 1), _LISTS_SCHEMA).select(
         F.col("id").alias("cand_id"), F.col("lists")[0].alias("list"))
     order = (sample.mapInPandas(_nearest_lists(centres, lists), _LISTS_SCHEMA)
              .select(F.col("id").alias("query_id"), F.posexplode("lists")
@@ -120,41 +124,41 @@ def _calibrate_probes(unit: DataFrame, centres: np.ndarray, k: int, target: floa
     return lists
 
 
-def approx_all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
-                          vector: str = "embedding", lists: int | None = None,
-                          probes: int | None = None, target_recall: float = 0.95,
-                          sample_rows: int = 256, block_rows: int = DEFAULT_BLOCK_ROWS,
-                          seed: int = 42, max_lists: int = 4096) -> DataFrame:
-    """For every stored vector, ``k`` highly similar ones by an inverted-file search.
-
-    Scores are exact cosines of the returned pairs; only the candidate set is
-    approximate. ``lists`` defaults to about sqrt(n), at most ``max_lists``.
-    Unless ``probes`` is given, the number of lists each query scans is
-    calibrated on an exact search of about ``sample_rows`` seeded queries to
-    reach ``target_recall``.
+def ivf_self_topk(rows: DataFrame, k: int, metric: str = "cosine", exclude_self: bool = False,
+                  lists: int | None = None, probes: int | None = None,
+                  target_recall: float = 0.95, sample_rows: int = 256,
+                  block_rows: int = DEFAULT_BLOCK_ROWS, seed: int = 42,
+                  max_lists: int = 4096) -> DataFrame:
+    """Approximate top ``k`` of every row among all rows: (query_id, rank, cand_id, score).
+
+    ``rows`` has ``id`` and ``vector``. k-means centroids (trained on a seeded
+    sample of about 64 vectors per list) split the rows into lists; each query
+    scans only its ``probes`` nearest lists, with exact scores. ``lists``
+    defaults to about sqrt(n), at most ``max_lists``. Unless ``probes`` is
+    given, it is calibrated on an exact search of about ``sample_rows`` seeded
+    queries to reach ``target_recall``. A query whose probed lists hold too
+    few rows is searched exactly, so every query gets min(k, candidates) rows.
     """
-    unit = searchable(store, vector).select(F.col(id_col).cast("long").alias("id"),
-                                            unit_vector(vector).alias("vector"))
-    n = unit.count()
+    rows = rows.select(F.col("id").cast("long").alias("id"),
+                       F.col("vector").cast("array<double>").alias("vector"))
+    n = rows.count()
     lists = lists or min(max_lists, max(1, int(round(math.sqrt(n)))))
-    # Centroids are trained on a seeded sample of about 64 vectors per list.
     fraction = min(1.0, 64.0 * lists / max(n, 1))
-    training = unit if fraction >= 1.0 else unit.sample(False, fraction, seed)
+    training = rows if fraction >= 1.0 else rows.sample(False, fraction, seed)
     km = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="_v", predictionCol="list")
     model = km.fit(training.select(array_to_vector("vector").alias("_v")))
     centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
-    norms = np.linalg.norm(centres, axis=1, keepdims=True)
-    centres = np.where(norms > 0, centres / np.where(norms > 0, norms, 1), 0.0)
     lists = centres.shape[0]
     if probes is None:
-        probes = _calibrate_probes(unit, centres, k, target_recall, sample_rows, n, seed)
+        probes = _calibrate_probes(rows, centres, k, metric, exclude_self, target_recall,
+                                   sample_rows, n, seed)
     probes = max(1, min(lists, probes))
-    placed = unit.mapInPandas(_nearest_lists(centres, probes), _LISTS_SCHEMA)
+    placed = rows.mapInPandas(_nearest_lists(centres, probes), _LISTS_SCHEMA)
     # Candidates live in their nearest list; big lists are cut into blocks.
     cands = placed.select("id", "vector", F.col("lists")[0].alias("list"))
     # One row per list (their number is a parameter), so this table is small.
     sizes = cands.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()
-    blocks = store.sparkSession.createDataFrame(
+    blocks = rows.sparkSession.createDataFrame(
         [(int(r["list"]), max(1, math.ceil(r["n"] / block_rows))) for r in sizes],
         "list int, blocks long")
     cands = (cands.join(F.broadcast(blocks), "list")
@@ -164,18 +168,31 @@ def approx_all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
                .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"),
                                                          F.col("blocks") - 1)))
                .drop("blocks"))
-    hits = grouped_topk(queries, cands, ["list", "block"], k, metric="cosine")
-    # A query whose probed lists hold fewer than k vectors is searched exactly.
-    want = min(k, n)
-    short = (hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("found"))
-             .where(F.col("found") >= F.lit(want)).select(F.col("query_id").alias("id")))
-    missing = unit.join(short, "id", "left_anti")
+    hits = grouped_topk(queries, cands, ["list", "block"], k, metric, exclude_self)
+    # A query whose probed lists hold fewer than k rows is searched exactly.
+    want = min(k, n - 1 if exclude_self else n)
+    full = (hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("found"))
+            .where(F.col("found") >= F.lit(want)).select(F.col("query_id").alias("id")))
+    missing = rows.join(full, "id", "left_anti")
     n_missing = missing.count()
     if n_missing:
-        exact = block_topk(missing, unit, k, metric="cosine", block_rows=block_rows,
+        exact = block_topk(missing, rows, k, metric, exclude_self, block_rows,
                            sizes=(n_missing, n))
         hits = hits.join(missing.select(F.col("id").alias("query_id")), "query_id",
                          "left_anti").unionByName(exact)
+    return hits
+
+
+def approx_all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
+                          vector: str = "embedding", **kwargs) -> DataFrame:
+    """For every stored vector, ``k`` highly similar ones by an inverted-file search.
+
+    Scores are exact cosines of the returned pairs; only the candidate set is
+    approximate (see :func:`ivf_self_topk` for the parameters).
+    """
+    unit = searchable(store, vector).select(F.col(id_col).alias("id"),
+                                            unit_vector(vector).alias("vector"))
+    hits = ivf_self_topk(unit, k, "cosine", **kwargs)
     return hits.select("query_id", "rank", F.col("cand_id").alias(id_col), "score")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import md5_uniform
 from .knn import block_topk
+from .search import ivf_self_topk
 from .split import positions_within
 
 DEFAULT_NEIGHBOURS = 5
@@ -21,9 +22,17 @@ DEFAULT_NEIGHBOURS = 5
 
 def smote(train: DataFrame, label: str = "label", features: str = "features",
           k: int = DEFAULT_NEIGHBOURS, seed: int = 42,
-          key_cols: tuple[str, ...] = ("code_module", "code_presentation", "id_student")
-          ) -> DataFrame:
-    """Training rows (synthetic false) plus synthetic minority rows until the labels balance."""
+          key_cols: tuple[str, ...] = ("code_module", "code_presentation", "id_student"),
+          neighbours: str = "exact") -> DataFrame:
+    """Training rows (synthetic false) plus synthetic minority rows until the labels balance.
+
+    ``neighbours`` 'exact' finds each minority row's true nearest neighbours
+    (work quadratic in the minority size, spread over block pairs); 'approx'
+    uses the inverted-file search with a calibrated recall, for minority
+    classes too large for the exact search.
+    """
+    if neighbours not in ("exact", "approx"):
+        raise ValueError(f"neighbours must be 'exact' or 'approx', not {neighbours!r}")
     spark = train.sparkSession
     counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
     original = train.withColumn("synthetic", F.lit(False))
@@ -39,16 +48,19 @@ def smote(train: DataFrame, label: str = "label", features: str = "features",
 
     rows = positions_within(train.where(F.col(label) == F.lit(minority))
                             .select(features), [], seed, out="pos")
-    neighbours = block_topk(rows.select(F.col("pos").alias("id"), F.col(features).alias("vector")),
-                            rows.select(F.col("pos").alias("id"), F.col(features).alias("vector")),
-                            k, metric="euclidean", exclude_self=True, sizes=(m, m))
+    vectors = rows.select(F.col("pos").alias("id"), F.col(features).alias("vector"))
+    if neighbours == "exact":
+        near = block_topk(vectors, vectors, k, metric="euclidean", exclude_self=True,
+                          sizes=(m, m))
+    else:
+        near = ivf_self_topk(vectors, k, metric="euclidean", exclude_self=True, seed=seed)
     samples = spark.range(needed).select(
         F.col("id").alias("s"),
         (F.col("id") % F.lit(m)).alias("base"),
         (F.floor(md5_uniform(F.lit(seed), F.lit("neighbour"), F.col("id")) * F.lit(k)) + 1)
         .cast("int").alias("nb_rank"),
         md5_uniform(F.lit(seed), F.lit("gap"), F.col("id")).alias("u"))
-    picked = samples.join(neighbours.select(F.col("query_id").alias("base"),
+    picked = samples.join(near.select(F.col("query_id").alias("base"),
                                             F.col("rank").alias("nb_rank"),
                                             F.col("cand_id").alias("nb")),
                           ["base", "nb_rank"])

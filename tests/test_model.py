@@ -209,3 +209,13 @@ def test_model_save_load_scores_identically(spark):
         DropoutModel().save(new_scratch_path(spark, "model-test"))
     with pytest.raises(FileNotFoundError):
         DropoutModel.load(spark, new_scratch_path(spark, "missing"))
+
+
+def test_smote_with_approximate_neighbours_balances(spark):
+    rng = np.random.default_rng(13)
+    rows = [("M", "J", i, int(i < 60), rng.normal(size=3).tolist()) for i in range(200)]
+    train = spark.createDataFrame(rows, "code_module string, code_presentation string, "
+                                        "id_student long, label int, features array<double>")
+    out = smote(train, seed=42, neighbours="approx")
+    counts = {r[0]: r[1] for r in out.groupBy("label").count().collect()}
+    assert counts[0] == counts[1] == 140
