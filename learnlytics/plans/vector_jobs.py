@@ -114,7 +114,9 @@ def build_course_vectors(spark: SparkSession, tables_dir: str,
     out_dir = out_dir or new_scratch_path(spark, "course-vectors")
     catalog = load_catalog(spark, tables_dir, TABLE_NAMES)
     features = reusable(spark, C.course_features(catalog))
-    features.write.mode("overwrite").option("header", True).csv(f"{out_dir}/course_features")
+    # One file: the table has one row per course presentation.
+    (features.coalesce(1).write.mode("overwrite").option("header", True)
+     .csv(f"{out_dir}/course_features"))
     saved = spark.read.schema(features.schema).option("header", True) \
         .csv(f"{out_dir}/course_features")
     vectors = EM.hybrid_embedding(reusable(spark, saved)).select(*CK, course_id().alias("course_id"), "vector")

@@ -65,3 +65,10 @@ def test_unknown_course_id_is_an_error(spark):
     with pytest.raises(KeyError):
         C.course_info_lookup(features, "Q-2099J")
     assert C.course_info_lookup(features, "X-2013J").count() == 1
+
+
+def test_course_plan_prunes_the_click_log_and_stays_in_the_jvm(spark, data_root):
+    df = J.run_course_features(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "logged_at" not in plan  # the click log is read without unused columns
