@@ -1,0 +1 @@
+"""Whole jobs: each takes ``(spark, tables_dir)`` and returns a DataFrame."""
