@@ -184,15 +184,22 @@ def ivf_self_topk(rows: DataFrame, k: int, metric: str = "cosine", exclude_self:
 
 
 def approx_all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
-                          vector: str = "embedding", **kwargs) -> DataFrame:
+                          vector: str = "embedding", exact_below: int = 20_000,
+                          **kwargs) -> DataFrame:
     """For every stored vector, ``k`` highly similar ones by an inverted-file search.
 
     Scores are exact cosines of the returned pairs; only the candidate set is
-    approximate (see :func:`ivf_self_topk` for the parameters).
+    approximate (see :func:`ivf_self_topk` for the parameters). Stores with
+    fewer than ``exact_below`` vectors are searched exactly: there the block
+    search is cheaper than training centroids, and its recall is 1.
     """
     unit = searchable(store, vector).select(F.col(id_col).alias("id"),
                                             unit_vector(vector).alias("vector"))
-    hits = ivf_self_topk(unit, k, "cosine", **kwargs)
+    n = unit.count()
+    if n < exact_below:
+        hits = block_topk(unit, unit, k, metric="cosine", sizes=(n, n))
+    else:
+        hits = ivf_self_topk(unit, k, "cosine", **kwargs)
     return hits.select("query_id", "rank", F.col("cand_id").alias(id_col), "score")
 
 

@@ -134,16 +134,17 @@ def _hits_rows(hits: DataFrame) -> list[tuple]:
 
 
 def vector_store_build(spark: SparkSession, tables_dir: str,
-                       store_dir: str | None = None) -> DataFrame:
-    """Build the store from the course vectors, save it, reload it and check its searches."""
+                       store_dir: str | None = None, verify: bool = True) -> DataFrame:
+    """Build the store from the course vectors, save it, reload it and (with ``verify``)
+    check that the reloaded store answers searches as the built one did."""
     vectors = build_course_vectors(spark, tables_dir)
     features = load_course_features(spark, tables_dir, reuse=True)
     store = VectorStore.build(vectors, features)
     store_dir = store_dir or new_scratch_path(spark, "vector-store")
-    before = _hits_rows(_course_topk(store.frame, 5, "vector"))
+    before = _hits_rows(_course_topk(store.frame, 5, "vector")) if verify else None
     store.save(store_dir)
     loaded = VectorStore.load(spark.newSession(), store_dir)
-    if _hits_rows(_course_topk(loaded.frame, 5, "vector")) != before:
+    if verify and _hits_rows(_course_topk(loaded.frame, 5, "vector")) != before:
         raise RuntimeError("the reloaded store answers searches differently")
     return loaded.frame
 
@@ -169,7 +170,7 @@ def run_vector_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_similar_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five courses nearest the first course, three nearest the first high-dropout course."""
-    store = vector_store_build(spark, tables_dir)
+    store = reusable(spark, vector_store_build(spark, tables_dir, verify=False))
     first = store.agg(F.min("course_id")).first()[0]
     high = store.where(F.col("dropout_rate") > F.lit(0.3)).agg(F.min("course_id")).first()[0]
     attrs = store.select("course_id", "num_students", "dropout_rate", "avg_dropout_day",

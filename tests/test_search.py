@@ -72,7 +72,7 @@ def test_unknown_query_is_an_error(spark, data_root):
 def test_approx_search_recall_and_exact_scores(spark, data_root):
     e = spark.read.parquet(os.path.join(data_root, "sf0.001", "embeddings.parquet"))
     exact = SE.all_pairs_topk(e, 5)
-    approx = SE.approx_all_pairs_topk(e, 5)
+    approx = SE.approx_all_pairs_topk(e, 5, exact_below=0)
     assert SE.recall_at_k(approx, exact, "vec_id") >= 0.9
     per_query = approx.groupBy("query_id").agg(F.countDistinct("vec_id").alias("n"))
     assert per_query.where("n != 5").count() == 0
