@@ -22,7 +22,8 @@ BROADCAST_DICTIONARY_ROWS = 2_000_000
 def ordinal_encode(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (column, distinct value, including null) with the value's code."""
     columns = columns or STRING_FEATURES
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.col(c).cast("string").alias("value"))
                       for c in columns])
     distinct = features.select(F.inline(pairs)).distinct()
     ranked = rank_rows(distinct, ["value"], ["column_name"], out="code")

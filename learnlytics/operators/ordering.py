@@ -80,6 +80,6 @@ def prefix_sum(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Se
 
 def rank_rows(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Sequence[str] = (),
               out: str = "ordinal", **kwargs) -> DataFrame:
-    """Add ``out``: the 0-based position of each row within its group, ascending by ``order_cols``."""
+    """Add ``out``: each row's 0-based position within its group, ascending by ``order_cols``."""
     ranked = prefix_sum(df, order_cols, group_cols, None, out, **kwargs)
     return ranked.withColumn(out, F.col(out).cast("long"))

@@ -119,7 +119,8 @@ def build_course_vectors(spark: SparkSession, tables_dir: str,
      .csv(f"{out_dir}/course_features"))
     saved = spark.read.schema(features.schema).option("header", True) \
         .csv(f"{out_dir}/course_features")
-    vectors = EM.hybrid_embedding(reusable(spark, saved)).select(*CK, course_id().alias("course_id"), "vector")
+    vectors = EM.hybrid_embedding(reusable(spark, saved)).select(
+        *CK, course_id().alias("course_id"), "vector")
     vectors.write.mode("overwrite").parquet(f"{out_dir}/course_vectors")
     return spark.read.parquet(f"{out_dir}/course_vectors")
 

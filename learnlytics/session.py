@@ -51,8 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     found = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not found:
         if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a shared folder (for example on HDFS or an object store)")
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder "
+                               "(for example on HDFS or an object store)")
         found = tempfile.mkdtemp(prefix="learnlytics-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, found)
     if sc.getCheckpointDir() is None:

@@ -24,21 +24,25 @@ from ..operators.activity import DEFAULT_CUTOFF
 from ..schemas import CK, EK, SCHEMAS
 from . import snapshots
 
-ACTIVITY_SCHEMA = T.StructType([
-    T.StructField("code_module", T.StringType()), T.StructField("code_presentation", T.StringType()),
-    T.StructField("id_student", T.LongType()), T.StructField("total_clicks", T.LongType()),
-    T.StructField("avg_clicks_per_day", T.DoubleType()), T.StructField("std_clicks", T.DoubleType()),
-    T.StructField("first_access", T.IntegerType()), T.StructField("last_access", T.IntegerType()),
-    T.StructField("days_active", T.LongType())])
-
-STUDENT_CLICKS_SCHEMA = T.StructType([
-    T.StructField("code_module", T.StringType()), T.StructField("code_presentation", T.StringType()),
-    T.StructField("id_student", T.LongType()), T.StructField("student_clicks", T.LongType()),
-    T.StructField("sites", T.ArrayType(T.LongType()))])
-
-ENGAGEMENT_SCHEMA = T.StructType([
-    T.StructField("code_module", T.StringType()), T.StructField("code_presentation", T.StringType()),
-    T.StructField("avg_clicks", T.DoubleType()), T.StructField("num_resources", T.LongType())])
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype) for name, dtype in fields])
+
+
+_S, _I, _L, _D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
+
+ACTIVITY_SCHEMA = _schema(
+    ("code_module", _S), ("code_presentation", _S), ("id_student", _L),
+    ("total_clicks", _L), ("avg_clicks_per_day", _D), ("std_clicks", _D),
+    ("first_access", _I), ("last_access", _I), ("days_active", _L))
+
+STUDENT_CLICKS_SCHEMA = _schema(
+    ("code_module", _S), ("code_presentation", _S), ("id_student", _L),
+    ("student_clicks", _L), ("sites", T.ArrayType(_L)))
+
+ENGAGEMENT_SCHEMA = _schema(
+    ("code_module", _S), ("code_presentation", _S), ("avg_clicks", _D),
+    ("num_resources", _L))
 
 
 def read_click_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
