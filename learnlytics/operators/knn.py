@@ -47,7 +47,8 @@ def _block_kernel(k: int, metric: str, exclude_self: bool):
         qid = q["id"].to_numpy(np.int64)
         cid = c["id"].to_numpy(np.int64)
         if metric == "cosine":
-            score = _unit_rows(qv) @ _unit_rows(cv).T
+            # Rounding can push a unit vector's self-score just past 1.
+            score = np.clip(_unit_rows(qv) @ _unit_rows(cv).T, -1.0, 1.0)
         else:
             # Squared distance by expansion to pick candidates; exact below.
             score = -(np.einsum("ij,ij->i", qv, qv)[:, None]

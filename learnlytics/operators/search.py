@@ -36,8 +36,10 @@ def topk_for_vector(store: DataFrame, query: list[float], k: int, id_col: str,
     """The ``k`` rows most similar to ``query``: (rank, id, score), best first, ties by id."""
     norm = math.sqrt(sum(float(x) * float(x) for x in query))
     q = [float(x) / norm if norm > 0 else 0.0 for x in query]
+    # Rounding can push a unit vector's self-score just past 1, so scores are clamped.
+    raw = dot(unit_vector(vector), literal_vector(q))
     scored = searchable(store, vector).select(
-        F.col(id_col), dot(unit_vector(vector), literal_vector(q)).alias("score"))
+        F.col(id_col), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)).alias("score"))
     best = scored.orderBy(F.col("score").desc(), F.col(id_col)).limit(k)
     # Numbering the k kept rows is a window over at most k rows.
     rank = F.row_number().over(Window.orderBy(F.col("score").desc(), F.col(id_col)))

@@ -275,3 +275,26 @@ SELECT (SELECT count(*) FROM embeddings)::BIGINT AS rows,
 FROM (SELECT CAST(unnest(embedding) AS DOUBLE) AS x FROM embeddings) c
 WHERE x IS NOT NULL
 """
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: build course vectors, build the store, or show similar courses."""
+    import argparse
+
+    from ..session import build_session
+    parser = argparse.ArgumentParser(description="Course vectors and similar courses.")
+    parser.add_argument("step", choices=["vectors", "store", "similar"])
+    parser.add_argument("--tables", required=True, help="folder with the learning tables")
+    parser.add_argument("--out", default=None, help="output folder (shared file system)")
+    args = parser.parse_args(argv)
+    spark = build_session("course-vectors")
+    if args.step == "vectors":
+        build_course_vectors(spark, args.tables, args.out).show(truncate=80)
+    elif args.step == "store":
+        vector_store_build(spark, args.tables, args.out).drop("vector").show(truncate=False)
+    else:
+        run_similar_courses(spark, args.tables).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

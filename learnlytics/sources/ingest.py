@@ -64,3 +64,21 @@ def ingest_learning_tables(spark: SparkSession, raw_dir: str, out_dir: str,
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/quarantine")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ingest the raw tables of a folder into typed tables and a quarantine."""
+    import argparse
+
+    from ..session import build_session
+    parser = argparse.ArgumentParser(description="Ingest the learning tables.")
+    parser.add_argument("--raw", required=True, help="folder with the raw tables")
+    parser.add_argument("--out", required=True, help="output folder (replaced on a rerun)")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    args = parser.parse_args(argv)
+    spark = build_session("ingest")
+    ingest_learning_tables(spark, args.raw, args.out, raw_format=args.format).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -101,7 +101,7 @@ def test_store_and_similar_courses_laws(spark, small):
         if not rows:
             continue
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
-        assert all(-1 - 1e-9 <= r["score"] <= 1 + 1e-9 for r in rows)
+        assert all(-1 <= r["score"] <= 1 for r in rows)
         assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
         assert rows[0]["course_id"] == rows[0]["query_id"]
     first = [r for r in hits if r["query"] == "first"]
