@@ -362,3 +362,44 @@ def _describe_sql() -> str:
 
 
 DESCRIBE_FEATURES_SQL = _describe_sql()
+
+
+def course_activity_type_clicks(student_vle: DataFrame, vle: DataFrame) -> DataFrame:
+    """Per course and activity type: click-log rows, clicks, students, sites and click share.
+
+    Each log row takes the activity type of its site (null for a site missing
+    from the site table). The site table is a catalog, so it is broadcast; the
+    distinct counts are combined map-side per (course, type, student or site),
+    so a hot student or site never sits whole in one task.
+    """
+    sites = broadcast_bounded(vle.select("id_site", "activity_type"))
+    typed = student_vle.select(*CK, "id_student", "id_site", "sum_click").join(
+        sites, "id_site", "left")
+    by_type = typed.groupBy(*CK, "activity_type").agg(
+        F.count(F.lit(1)).alias("log_rows"),
+        F.coalesce(F.sum("sum_click"), F.lit(0)).cast("long").alias("clicks"),
+        F.count_distinct("id_student").alias("students"),
+        F.count_distinct("id_site").alias("sites"))
+    totals = by_type.groupBy(*CK).agg(F.sum("clicks").alias("_course_clicks"))
+    return by_type.join(totals, CK).select(
+        *CK, "activity_type", "log_rows", "clicks", "students", "sites",
+        F.coalesce(F.try_divide(F.col("clicks").cast("double"),
+                                F.col("_course_clicks").cast("double")), F.lit(0.0))
+        .alias("click_share"))
+
+
+COURSE_ACTIVITY_TYPE_CLICKS_SQL = """
+WITH t AS (
+  SELECT l.code_module, l.code_presentation, s.activity_type,
+         count(*)::BIGINT AS log_rows, coalesce(sum(l.sum_click), 0)::BIGINT AS clicks,
+         count(DISTINCT l.id_student)::BIGINT AS students,
+         count(DISTINCT l.id_site)::BIGINT AS sites
+  FROM student_vle l LEFT JOIN vle s USING (id_site)
+  GROUP BY l.code_module, l.code_presentation, s.activity_type)
+SELECT t.code_module, t.code_presentation, t.activity_type, t.log_rows, t.clicks, t.students,
+       t.sites,
+       CASE WHEN c.total = 0 THEN 0.0 ELSE t.clicks / c.total END::DOUBLE AS click_share
+FROM t JOIN (SELECT code_module, code_presentation, sum(clicks) AS total FROM t
+             GROUP BY code_module, code_presentation) c
+  USING (code_module, code_presentation)
+"""

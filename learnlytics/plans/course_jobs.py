@@ -115,3 +115,8 @@ def run_describe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_course_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = load_course_features(spark, tables_dir)
     return f.select("code_module", "code_presentation", course_description().alias("description"))
+
+
+def run_course_activity_type_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.course_activity_type_clicks(read_table(spark, tables_dir, "student_vle"),
+                                         read_table(spark, tables_dir, "vle"))

@@ -42,7 +42,8 @@ CASES = [("course_demographics", C.COURSE_DEMOGRAPHICS_SQL),
          ("dense_ordinals", C.DENSE_ORDINALS_SQL),
          ("course_description", C.COURSE_DESCRIPTION_SQL),
          ("preview_rows", C.PREVIEW_ROWS_SQL),
-         ("course_filter", C.COURSE_FILTER_SQL)]
+         ("course_filter", C.COURSE_FILTER_SQL),
+         ("course_activity_type_clicks", C.COURSE_ACTIVITY_TYPE_CLICKS_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
