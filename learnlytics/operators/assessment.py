@@ -36,7 +36,8 @@ def days_early(due_submissions: DataFrame) -> DataFrame:
         (F.col("date") - F.col("date_submitted")).cast("int").alias("days_early"))
 
 
-def _score_aggregates() -> list:
+def score_aggregate_columns() -> list:
+    """Score mean, deviation, range and count, and the last submission day."""
     return [F.avg("score").alias("avg_score"),
             F.stddev_samp("score").alias("std_score"),
             F.min("score").alias("min_score"),
@@ -45,7 +46,8 @@ def _score_aggregates() -> list:
             F.max("date_submitted").alias("last_submission_day")]
 
 
-def _late_count():
+def late_count_column():
+    """Submissions handed in after their due day."""
     return F.count_if(F.col("date_submitted") > F.col("date")).alias("num_late_submissions")
 
 
@@ -53,21 +55,21 @@ def assessment_aggregates(student_assessment: DataFrame, assessments: DataFrame,
                           cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Per enrolment with a due submission: score mean, deviation, range, count, last day."""
     return (join_due_submissions(student_assessment, assessments, cutoff)
-            .groupBy(*EK).agg(*_score_aggregates()))
+            .groupBy(*EK).agg(*score_aggregate_columns()))
 
 
 def late_submissions(student_assessment: DataFrame, assessments: DataFrame,
                      cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Per enrolment with a due submission: how many were handed in after the due day."""
     return (join_due_submissions(student_assessment, assessments, cutoff)
-            .groupBy(*EK).agg(_late_count()))
+            .groupBy(*EK).agg(late_count_column()))
 
 
 def join_late_counts(student_assessment: DataFrame, assessments: DataFrame,
                      cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Score measures and the late count per enrolment, computed in one aggregate."""
     return (join_due_submissions(student_assessment, assessments, cutoff)
-            .groupBy(*EK).agg(*_score_aggregates(), _late_count()))
+            .groupBy(*EK).agg(*score_aggregate_columns(), late_count_column()))
 
 
 def _due_sql(cutoff: int) -> str:

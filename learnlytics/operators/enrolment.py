@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import age_band_value, dropout_label as label_expr
-from ..schemas import (ACTIVITY_COLUMNS, ASSESSMENT_COLUMNS, EK, ENROLMENT_FEATURE_COLUMNS,
+from ..functions.columns import age_band_value, safe_ratio
+from ..functions.columns import dropout_label as label_expr
+from ..schemas import (ACTIVITY_COLUMNS, ASSESSMENT_COLUMNS, CK, EK, ENROLMENT_FEATURE_COLUMNS,
                        NON_FEATURE_COLUMNS, NUMERIC_FEATURES, REGISTRATION_COLUMNS,
                        STUDENT_INFO_COLUMNS)
 from .activity import DEFAULT_CUTOFF, activity_features, activity_features_sql
-from .assessment import join_late_counts, join_late_counts_sql
+from ..sources.tables import broadcast_bounded
+from .assessment import (join_late_counts, join_late_counts_sql, late_count_column,
+                         score_aggregate_columns)
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
@@ -215,3 +218,63 @@ def _audit_sql() -> str:
 
 
 NONFINITE_AUDIT_SQL = _audit_sql()
+
+
+DEFAULT_CUTOFFS = (14, 28, 56)
+
+
+def _cutoffs_from(day: str, cutoffs):
+    cuts = F.array(*[F.lit(int(c)) for c in sorted(set(cutoffs))])
+    return F.explode(F.filter(cuts, lambda c: c >= F.col(day)))
+
+
+def enrolment_features_by_cutoff(catalog: dict[str, DataFrame],
+                                 cutoffs=DEFAULT_CUTOFFS) -> DataFrame:
+    """The enrolment feature table at several cutoff days, from one pass over each table.
+
+    Each click-log row and each due submission is counted for every cutoff on
+    or after its day, so one scan and one aggregate per table serve all
+    cutoffs. One row per cutoff and enrolment row, with ``cutoff`` in front;
+    the slice of each cutoff equals :func:`enrolment_features` at that day.
+    """
+    key = [*EK, "cutoff"]
+    vle = catalog["student_vle"].where(
+        F.col("code_module").isNotNull() & F.col("code_presentation").isNotNull()
+        & F.col("id_student").isNotNull() & F.col("date").isNotNull())
+    activity = (vle.select(*EK, "date", "sum_click",
+                           _cutoffs_from("date", cutoffs).alias("cutoff"))
+                .groupBy(*key).agg(
+                    F.coalesce(F.sum("sum_click"), F.lit(0)).cast("long").alias("total_clicks"),
+                    F.avg("sum_click").alias("avg_clicks_per_day"),
+                    F.stddev_samp("sum_click").alias("std_clicks"),
+                    F.min("date").alias("first_access"), F.max("date").alias("last_access"),
+                    F.count_distinct("date").alias("days_active"))
+                .withColumns({
+                    "days_since_last_access":
+                        (F.col("cutoff") - F.col("last_access")).cast("int"),
+                    "engagement_span":
+                        (F.col("last_access") - F.col("first_access")).cast("int"),
+                    "engagement_intensity": safe_ratio("total_clicks", "days_active")}))
+    due = broadcast_bounded(catalog["assessments"].where(F.col("date").isNotNull())
+                            .select("id_assessment", *CK, "date"))
+    scores = (catalog["student_assessment"].join(due, "id_assessment")
+              .select(*EK, "date", "date_submitted", "score",
+                      _cutoffs_from("date", cutoffs).alias("cutoff"))
+              .groupBy(*key).agg(*score_aggregate_columns(), late_count_column()))
+    info = catalog["student_info"].select(*STUDENT_INFO_COLUMNS).withColumn(
+        "cutoff", F.explode(F.array(*[F.lit(int(c)) for c in sorted(set(cutoffs))])))
+    registration = catalog["student_registration"].select(*EK, *REGISTRATION_COLUMNS)
+    joined = (info.join(activity, key, "left").join(scores, key, "left")
+              .join(registration, EK, "left")
+              .select(F.col("cutoff").cast("int").alias("cutoff"), *ENROLMENT_FEATURE_COLUMNS))
+    return replace_infinite_columns(fill_missing(joined))
+
+
+def enrolment_features_by_cutoff_sql(cutoffs=DEFAULT_CUTOFFS) -> str:
+    """Reference SQL (DuckDB): the single-cutoff table once per cutoff."""
+    return "\nUNION ALL\n".join(
+        f"SELECT {int(c)} AS cutoff, * FROM ({enrolment_features_sql(int(c))}) f{i}"
+        for i, c in enumerate(sorted(set(cutoffs))))
+
+
+ENROLMENT_FEATURES_BY_CUTOFF_SQL = enrolment_features_by_cutoff_sql()

@@ -102,3 +102,8 @@ def run_dropout_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_age_band_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.age_band_values(read_table(spark, tables_dir, "student_info"))
+
+
+def run_enrolment_features_by_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrolment feature table at days 14, 28 and 56 in one pass."""
+    return E.enrolment_features_by_cutoff(load_catalog(spark, tables_dir, MODEL_TABLES))

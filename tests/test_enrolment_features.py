@@ -70,6 +70,7 @@ CASES = [("activity_cutoff", A.ACTIVITY_CUTOFF_SQL),
          ("join_assessment_features", E.JOIN_ASSESSMENT_FEATURES_SQL),
          ("join_registration", E.JOIN_REGISTRATION_SQL),
          ("enrolment_features", E.ENROLMENT_FEATURES_SQL),
+         ("enrolment_features_by_cutoff", E.ENROLMENT_FEATURES_BY_CUTOFF_SQL),
          ("nonfinite_audit", E.NONFINITE_AUDIT_SQL),
          ("age_band_value", E.AGE_BAND_VALUE_SQL)]
 
@@ -92,3 +93,11 @@ def test_model_inputs_match_reference_sql(spark, data_root, name, sql):
     got = normalise(getattr(MJ, f"run_{name}")(spark, tables).collect())
     want = normalise(duck_for(tables).execute(sql).fetchall())
     assert got == want
+
+
+def test_each_cutoff_slice_equals_the_single_cutoff_table(spark):
+    cat = hand_catalog(spark)
+    many = E.enrolment_features_by_cutoff(cat, (0, 28, 300))
+    for c in (0, 28, 300):
+        one = sorted(E.enrolment_features(cat, c).collect())
+        assert sorted(many.where(f"cutoff = {c}").drop("cutoff").collect()) == one
