@@ -131,3 +131,20 @@ def course_risk_summary(scored: DataFrame) -> DataFrame:
         F.avg("probability").alias("mean_probability"),
         F.count_if(F.col("prediction") == 1).alias("flagged"),
         F.count_if(F.col("label") == 1).alias("withdrawn"))
+
+
+# Risk tier bounds on the withdrawal probability: low below the first, high from the second.
+RISK_TIER_BOUNDS = (0.30, 0.60)
+
+
+def risk_tiers(scored: DataFrame, bounds: tuple[float, float] = RISK_TIER_BOUNDS) -> DataFrame:
+    """Per course: scored enrolments in the low, medium and high risk tiers, and withdrawals."""
+    low, high = bounds
+    p = F.col("probability")
+    return scored.groupBy("code_module", "code_presentation").agg(
+        F.count(F.lit(1)).alias("enrolments"),
+        F.count_if(p < F.lit(low)).alias("low_risk"),
+        F.count_if((p >= F.lit(low)) & (p < F.lit(high))).alias("medium_risk"),
+        F.count_if(p >= F.lit(high)).alias("high_risk"),
+        F.count_if((p >= F.lit(high)) & (F.col("label") == 1)).alias("high_risk_withdrawn"),
+        F.count_if(F.col("label") == 1).alias("withdrawn"))

@@ -300,3 +300,8 @@ GROUP BY n.feature, c.position
 
 SPLIT_SUMMARY_SQL = _split_summary_sql()
 STANDARD_SCALE_SQL = _standard_scale_sql()
+
+
+def run_withdrawal_risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course, enrolments by risk tier of the day-28 model fitted on all rows."""
+    return M.risk_tiers(run_predict_risk(spark, tables_dir))

@@ -57,6 +57,10 @@ def test_metrics_equal_brute_force_on_the_scores(spark, small):
     assert abs(MJ.run_approx_roc_auc(spark, small).first()[0] - auc) <= 0.01 * auc
     cells = {(r[0], r[1]): r[2] for r in MJ.run_confusion_matrix(spark, small).collect()}
     assert cells == {(1, 1): tp, (0, 1): fp, (1, 0): fn, (0, 0): tn}
+    tiers = MJ.run_withdrawal_risk_tiers(spark, small).collect()
+    assert sum(r["low_risk"] + r["medium_risk"] + r["high_risk"] for r in tiers) == len(y)
+    assert sum(r["high_risk"] for r in tiers) == int((p >= 0.6).sum())
+    assert sum(r["low_risk"] for r in tiers) == int((p < 0.3).sum())
     summary = MJ.run_course_risk_summary(spark, small).collect()
     assert sum(r["flagged"] for r in summary) == tp + fp
     assert sum(r["withdrawn"] for r in summary) == tp + fn
