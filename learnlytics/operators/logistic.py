@@ -10,7 +10,6 @@ expression, not a model transform.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -75,7 +74,3 @@ def predict(df: DataFrame, coefficients: LogisticCoefficients,
     return (df.withColumn("probability", p)
             .withColumn("prediction",
                         (F.col("probability") >= F.lit(threshold)).cast("int")))
-
-
-def sigmoid(x: float) -> float:
-    return 1.0 / (1.0 + math.exp(-x))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,12 +63,3 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None when it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

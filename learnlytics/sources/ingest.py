@@ -18,9 +18,6 @@ from ..schemas import KEY_COLUMNS, TABLE_NAMES
 from .csv_tables import read_csv_table
 from .tables import read_table
 
-QUARANTINE_SCHEMA = "table_name string, missing_keys array<string>, row string"
-
-
 def _bad_row(name: str):
     keys = KEY_COLUMNS[name]
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
