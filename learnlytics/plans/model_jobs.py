@@ -14,6 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import dropout_label
 from ..operators import encode as EN
 from ..operators import metrics as M
 from ..operators import split as SP
@@ -26,8 +27,8 @@ from ..operators.scale import fit_standard_scaler
 from ..operators.smote import smote
 from ..schemas import EK, MODEL_FEATURES, NUMERIC_FEATURES
 from ..session import checkpoint_dir, new_scratch_path
-from .common import reusable
 from ..sources.tables import load_catalog
+from .common import reusable
 
 MODEL_TABLES = ["student_info", "student_vle", "student_assessment", "assessments",
                 "student_registration"]
@@ -97,7 +98,7 @@ def run_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = _features(spark, tables_dir, DEFAULT_CUTOFF).select(
-        (F.col("final_result") == F.lit("Withdrawn")).cast("int").alias("label"))
+        dropout_label().alias("label"))
     return SP.split_summary(labelled, len(MODEL_FEATURES), test_share=DEFAULT_TEST_SHARE)
 
 
