@@ -403,3 +403,30 @@ FROM t JOIN (SELECT code_module, code_presentation, sum(clicks) AS total FROM t
              GROUP BY code_module, code_presentation) c
   USING (code_module, code_presentation)
 """
+
+
+def course_engagement_by_week(student_vle: DataFrame) -> DataFrame:
+    """Per course and week of the presentation: click-log rows, clicks, students and sites.
+
+    Week ``w`` holds days ``7w`` to ``7w + 6``, so days before the start fall in
+    negative weeks; rows without a day are left out. Distinct counts are
+    combined map-side per (course, week, student or site).
+    """
+    dated = student_vle.where(F.col("date").isNotNull())
+    return (dated.withColumn("week", F.floor(F.col("date") / F.lit(7)).cast("int"))
+            .groupBy(*CK, "week").agg(
+                F.count(F.lit(1)).alias("log_rows"),
+                F.coalesce(F.sum("sum_click"), F.lit(0)).cast("long").alias("clicks"),
+                F.count_distinct("id_student").alias("active_students"),
+                F.count_distinct("id_site").alias("active_sites")))
+
+
+COURSE_ENGAGEMENT_BY_WEEK_SQL = """
+SELECT code_module, code_presentation, CAST(floor(date / 7) AS INTEGER) AS week,
+       count(*)::BIGINT AS log_rows, coalesce(sum(sum_click), 0)::BIGINT AS clicks,
+       count(DISTINCT id_student)::BIGINT AS active_students,
+       count(DISTINCT id_site)::BIGINT AS active_sites
+FROM student_vle
+WHERE date IS NOT NULL
+GROUP BY code_module, code_presentation, CAST(floor(date / 7) AS INTEGER)
+"""

@@ -120,3 +120,7 @@ def run_course_description(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_course_activity_type_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.course_activity_type_clicks(read_table(spark, tables_dir, "student_vle"),
                                          read_table(spark, tables_dir, "vle"))
+
+
+def run_course_engagement_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.course_engagement_by_week(read_table(spark, tables_dir, "student_vle"))

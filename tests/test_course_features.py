@@ -43,7 +43,8 @@ CASES = [("course_demographics", C.COURSE_DEMOGRAPHICS_SQL),
          ("course_description", C.COURSE_DESCRIPTION_SQL),
          ("preview_rows", C.PREVIEW_ROWS_SQL),
          ("course_filter", C.COURSE_FILTER_SQL),
-         ("course_activity_type_clicks", C.COURSE_ACTIVITY_TYPE_CLICKS_SQL)]
+         ("course_activity_type_clicks", C.COURSE_ACTIVITY_TYPE_CLICKS_SQL),
+         ("course_engagement_by_week", C.COURSE_ENGAGEMENT_BY_WEEK_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
