@@ -136,3 +136,30 @@ def read_activity_features(spark: SparkSession, table: str) -> DataFrame:
 
 def read_course_engagement(spark: SparkSession, table: str) -> DataFrame:
     return snapshots.read_latest(spark, f"{table}/courses", ENGAGEMENT_SCHEMA)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: run a click-log streaming job until stopped (or once over all files)."""
+    import argparse
+
+    from ..session import build_session
+    parser = argparse.ArgumentParser(description="Click-log streaming jobs.")
+    parser.add_argument("job", choices=["activity", "engagement"])
+    parser.add_argument("--source", required=True, help="folder the click-log files land in")
+    parser.add_argument("--table", required=True, help="feature table folder")
+    parser.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
+    parser.add_argument("--trigger", default="1 minute",
+                        help="processing-time trigger, or 'once' to read what is there now")
+    parser.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    args = parser.parse_args(argv)
+    spark = build_session(f"click-stream-{args.job}")
+    once = args.trigger == "once"
+    start = start_activity_features if args.job == "activity" else start_course_engagement
+    query = start(spark, args.source, args.table, args.checkpoint,
+                  max_files_per_trigger=args.max_files, available_now=once,
+                  processing_time=None if once else args.trigger)
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
