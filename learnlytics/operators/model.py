@@ -1,14 +1,14 @@
 """The withdrawal-risk model: category codes, scaler and logistic coefficients together.
 
-It is saved as three small tables (JSON lines and Parquet) in one folder, so
-it loads on any cluster file system. Scoring is column arithmetic on the
+It is saved in one folder as two tables, so it loads on any cluster file
+system: the category codes (Parquet) and one row of parameters (JSON lines)
+holding the threshold, the feature names, the scaler and the coefficients. Scoring is column arithmetic on the
 feature matrix: codes by broadcast joins, then scaling and the linear score
 as generated expressions.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,9 @@ from .encode import feature_matrix, replace_infinite
 from .logistic import DEFAULT_THRESHOLD, LogisticCoefficients, predict
 from .scale import StandardScaler
 
-_CODES, _SCALER, _COEF, _META = "codes", "scaler", "coefficients", "meta"
+_CODES, _PARAMS = "codes", "parameters"
+PARAMETERS_SCHEMA = ("threshold double, features array<string>, means array<double>, "
+                     "stds array<double>, weights array<double>, intercept double")
 
 
 class ModelNotFitted(ValueError):
@@ -62,17 +64,16 @@ class DropoutModel:
         self._require_fitted()
         spark = self.codes.sparkSession
         self.codes.write.mode("overwrite").parquet(f"{path}/{_CODES}")
-        self.scaler.to_frame(spark).coalesce(1).write.mode("overwrite").json(f"{path}/{_SCALER}")
-        (self.coefficients.to_frame(spark).coalesce(1).write.mode("overwrite")
-         .json(f"{path}/{_COEF}"))
-        meta = json.dumps({"threshold": self.threshold, "features": list(self.feature_names)})
-        (spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite")
-         .json(f"{path}/{_META}"))
+        row = (float(self.threshold), list(self.feature_names), list(self.scaler.means),
+               list(self.scaler.stds), list(self.coefficients.weights),
+               float(self.coefficients.intercept))
+        (spark.createDataFrame([row], PARAMETERS_SCHEMA).coalesce(1).write.mode("overwrite")
+         .json(f"{path}/{_PARAMS}"))
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/{_META}")
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/{_PARAMS}/_SUCCESS")
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
@@ -80,14 +81,9 @@ class DropoutModel:
     def load(spark: SparkSession, path: str) -> "DropoutModel":
         if not DropoutModel.exists(spark, path):
             raise FileNotFoundError(f"no saved model at {path}")
-        meta = json.loads(spark.read.schema("meta string").json(f"{path}/{_META}").first()[0])
-        names = meta["features"]
+        p = spark.read.schema(PARAMETERS_SCHEMA).json(f"{path}/{_PARAMS}").first()
+        names = tuple(p["features"])
         codes = spark.read.parquet(f"{path}/{_CODES}")
-        scaler = StandardScaler.from_rows(
-            spark.read.schema("feature string, position int, mean double, std double")
-            .json(f"{path}/{_SCALER}").collect())
-        coefficients = LogisticCoefficients.from_rows(
-            spark.read.schema("term string, coefficient double").json(f"{path}/{_COEF}")
-            .collect(), names)
-        return DropoutModel(codes, scaler, coefficients, float(meta["threshold"]), tuple(names))
-
+        scaler = StandardScaler(names, tuple(p["means"]), tuple(p["stds"]))
+        coefficients = LogisticCoefficients(names, tuple(p["weights"]), float(p["intercept"]))
+        return DropoutModel(codes, scaler, coefficients, float(p["threshold"]), names)
