@@ -91,9 +91,12 @@ def in_blocks(members: DataFrame, group: str, cells: int) -> DataFrame:
 
 
 def _groups(rows: pd.DataFrame, group: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of each group's block in a cell, and which pairs of them are to be compared there."""
+    """Row numbers of each group's block in a cell, and which pairs of them are to be compared there.
+
+    Rows go by key, so that a text has the same root in as many blocks as possible.
+    """
     names = rows[[group, "low", "high"]].to_numpy()
-    order = np.lexsort(names.T)
+    order = np.lexsort([rows["key"].to_numpy(), *names.T])
     names = names[order]
     cuts = np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1
     own = rows["own"].to_numpy()
