@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import broadcast_bounded
 from .minhash import near_groups
@@ -43,7 +44,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     (~F.struct("id", "paragraph").eqNullSafe(F.col("kept"))).alias("removed")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
     def rest(one, numbers):
         numbers = set(numbers)
