@@ -9,6 +9,7 @@ adds the total of all earlier ranges, which is a tiny table of counts.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,14 +69,16 @@ def prefix_sum(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Se
     counts = banded.groupBy(*group_cols, _BUCKET).agg(F.sum(_N).alias(_N))
     before = (Window.partitionBy(*group_cols).orderBy(_BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*group_cols, _BUCKET,
+    # Groups match null-safe, so that rows with a null group keep their place too.
+    offsets = counts.select(*[F.col(c).alias(f"{_OFFSET}_{c}") for c in [*group_cols, _BUCKET]],
                             F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFFSET))
     inside = (Window.partitionBy(*group_cols, _BUCKET).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, -1))
+    same = [F.col(c).eqNullSafe(F.col(f"{_OFFSET}_{c}")) for c in [*group_cols, _BUCKET]]
     ranked = (banded.withColumn(_LOCAL, F.coalesce(F.sum(_N).over(inside), F.lit(0)))
-              .join(F.broadcast(offsets), [*group_cols, _BUCKET])
+              .join(F.broadcast(offsets), reduce(Column.__and__, same))
               .withColumn(out, F.col(_OFFSET) + F.col(_LOCAL)))
-    return ranked.drop(_BUCKET, _LOCAL, _OFFSET, _N)
+    return ranked.drop(_BUCKET, _LOCAL, _OFFSET, _N, *[f"{_OFFSET}_{c}" for c in [*group_cols, _BUCKET]])
 
 
 def rank_rows(df: DataFrame, order_cols: Sequence[str | Column], group_cols: Sequence[str] = (),

@@ -1,6 +1,6 @@
 """SMOTE: synthetic minority rows on segments between near minority neighbours.
 
-Minority training rows get dense seeded positions; their exact 5 nearest
+Minority training rows get dense positions, seeded by enrolment; their exact 5 nearest
 other minority rows come from the block k-NN operator. Synthetic row ``s``
 takes base ``s mod m`` (so every row is used about equally), a neighbour rank
 and a weight ``u`` drawn from seeded hashes of ``s``, and becomes
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import md5_uniform
+from ..session import checkpoint_dir
 from .knn import block_topk
 from .search import ivf_self_topk
 from .split import positions_within
@@ -37,7 +38,7 @@ def smote(train: DataFrame, label: str = "label", features: str = "features",
     counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
     original = train.withColumn("synthetic", F.lit(False))
     if len(counts) < 2:
-        return original
+        raise ValueError(f"SMOTE needs rows of two labels, found {len(counts)}")
     minority = min(counts, key=lambda v: (counts[v], v))
     majority = max(counts, key=lambda v: (counts[v], -v))
     m, needed = counts[minority], counts[majority] - counts[minority]
@@ -47,7 +48,9 @@ def smote(train: DataFrame, label: str = "label", features: str = "features",
         return original
 
     rows = positions_within(train.where(F.col(label) == F.lit(minority))
-                            .select(features), [], seed, out="pos")
+                            .select(*key_cols, features), [], seed, out="pos", key_cols=key_cols)
+    checkpoint_dir(spark)
+    rows = rows.select("pos", features).checkpoint()
     vectors = rows.select(F.col("pos").alias("id"), F.col(features).alias("vector"))
     if neighbours == "exact":
         near = block_topk(vectors, vectors, k, metric="euclidean", exclude_self=True,

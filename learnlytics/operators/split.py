@@ -1,27 +1,31 @@
 """Seeded, exact and stratified hold-out split.
 
-Each row gets a seeded hash of its whole content; within each label the rows
+Each row gets a seeded hash of its enrolment key; within each label the rows
 are taken in hash order and the first ``quota`` go to the hold-out set. The
 quota per label is its share of ``ceil(test_share * n)``, rounded so that the
 shares add up. Identical rows are first collapsed into one row with a count
 (map-side, so a hot group of copies never sits in one task), positions are
 running sums of those counts, and rows are expanded again at the end. Since
 copies are interchangeable, the result depends only on the rows and the seed,
-not on partitioning or row order.
+not on partitioning or row order. Computed measures, whose last bits depend on
+the order in which Spark adds up, never decide a place: rows of one enrolment
+share them and differ in codes and counts only.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import md5_long
+from ..schemas import EK
 from .ordering import prefix_sum
 
-_MULT, _HASH, _KEY, _START = "_copies", "_hash", "_row_key", "_start"
+_MULT, _HASH, _START = "_copies", "_hash", "_start"
 CHUNK_ROWS = 65_536
 HASH_RANGE_BITS = 12
 
@@ -48,17 +52,21 @@ def _expand(collapsed: DataFrame, out: str) -> DataFrame:
 
 
 def positions_within(df: DataFrame, group_cols: list[str], seed: int = 42,
-                     out: str = "position") -> DataFrame:
-    """Add ``out``: each row's 0-based place within its group in seeded-hash order."""
+                     out: str = "position", key_cols: Sequence[str] = tuple(EK)) -> DataFrame:
+    """Add ``out``: each row's 0-based place within its group in seeded-hash order.
+
+    The hash covers ``key_cols`` (the whole row if ``df`` has none of them);
+    rows with the same key go by their other columns.
+    """
     cols = df.columns
+    keys = [c for c in cols if c in key_cols] or cols
     collapsed = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_MULT))
-                 .withColumn(_KEY, F.to_json(F.struct(*[F.col(c) for c in cols])))
-                 .withColumn(_HASH, md5_long(F.lit(seed), F.col(_KEY))))
+                 .withColumn(_HASH, md5_long(F.lit(seed), F.to_json(F.struct(*keys)))))
     # The hash is uniform on [0, 2^60): its top bits are balanced, ordered ranges.
     ranges = F.shiftright(F.col(_HASH), 60 - HASH_RANGE_BITS)
-    started = prefix_sum(collapsed, [_HASH, _KEY], group_cols, weight=_MULT, out=_START,
+    started = prefix_sum(collapsed, [_HASH, *keys, *[c for c in cols if c not in keys]], group_cols, weight=_MULT, out=_START,
                          bucket=ranges)
-    return _expand(started, out).drop(_MULT, _HASH, _KEY, _START).select(*cols, out)
+    return _expand(started, out).drop(_MULT, _HASH, _START).select(*cols, out)
 
 
 def _share(test_share: float) -> Fraction:
