@@ -115,11 +115,8 @@ def build_course_vectors(spark: SparkSession, tables_dir: str,
     catalog = load_catalog(spark, tables_dir, TABLE_NAMES)
     features = reusable(spark, C.course_features(catalog))
     # One file: the table has one row per course presentation.
-    (features.coalesce(1).write.mode("overwrite").option("header", True)
-     .csv(f"{out_dir}/course_features"))
-    saved = spark.read.schema(features.schema).option("header", True) \
-        .csv(f"{out_dir}/course_features")
-    vectors = EM.hybrid_embedding(reusable(spark, saved)).select(
+    RT.csv_roundtrip(spark, features.coalesce(1), f"{out_dir}/course_features")
+    vectors = EM.hybrid_embedding(features).select(
         *CK, course_id().alias("course_id"), "vector")
     vectors.write.mode("overwrite").parquet(f"{out_dir}/course_vectors")
     return spark.read.parquet(f"{out_dir}/course_vectors")

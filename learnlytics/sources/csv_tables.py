@@ -38,9 +38,9 @@ def _typed(column: str, dtype: T.DataType):
     raw = F.trim(c)
     missing = raw.isNull() | raw.isin(*NUMERIC_MISSING_MARKERS)
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        # Integers may be written as "12.0": parse as a number, keep whole values only.
-        number = raw.try_cast("double")
-        value = F.when(number == F.floor(number), number).try_cast(dtype)
+        # Integers may be written as "12.0": parse as a decimal, keep whole values only.
+        number = raw.try_cast("decimal(38,10)")
+        value = F.coalesce(raw.try_cast(dtype), F.when(number == F.floor(number), number).try_cast(dtype))
     else:
         value = raw.try_cast(dtype)
     value = F.nanvl(value, F.lit(None).cast(dtype)) if isinstance(dtype, T.DoubleType) else value

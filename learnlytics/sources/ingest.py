@@ -46,7 +46,7 @@ def ingest_table(spark: SparkSession, raw_dir: str, out_dir: str, name: str,
     written = spark.read.parquet(good_path).count()
     quarantined = spark.read.parquet(bad_path).count()
     return spark.createDataFrame(
-        [(name, written + quarantined, written, quarantined)],
+        [(name, df.count(), written, quarantined)],
         "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
 
 

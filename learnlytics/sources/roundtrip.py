@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Keeps text as it is: padding, quotes and line breaks inside a field survive.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write headered CSV (no index column) into ``path``; read it back with ``df``'s schema."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(df.schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(df.schema).options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def parquet_roundtrip(spark: SparkSession, df: DataFrame, path: str,
