@@ -9,7 +9,10 @@ upsert is idempotent and the table never counts a batch twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "v="
 
@@ -60,7 +63,9 @@ def upsert(batch_updates: DataFrame, table: str, key: list[str], version: int,
         merged = updates
     else:
         base = spark.read.schema(schema).parquet(base_path)
-        merged = base.join(updates.select(*key), key, "left_anti").unionByName(updates)
+        changed = updates.select(*[F.col(k).alias(f"changed_{k}") for k in key])
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in key])
+        merged = base.join(changed, same, "left_anti").unionByName(updates)
     target = f"{table.rstrip('/')}/{_PREFIX}{version}"
     merged.write.mode("overwrite").parquet(target)
     return target
