@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import md5_uniform
 from ..functions.vectors import dot, has_null_element, literal_vector, unit_vector
+from ..session import checkpoint_dir
 from .knn import DEFAULT_BLOCK_ROWS, block_topk, grouped_topk
 
 
@@ -146,7 +147,8 @@ def ivf_self_topk(rows: DataFrame, k: int, metric: str = "cosine", exclude_self:
     n = rows.count()
     lists = lists or min(max_lists, max(1, int(round(math.sqrt(n)))))
     fraction = min(1.0, 64.0 * lists / max(n, 1))
-    training = rows if fraction >= 1.0 else rows.sample(False, fraction, seed)
+    training = rows if fraction >= 1.0 else rows.where(
+        md5_uniform(F.lit(seed), F.lit("centre-sample"), F.col("id")) < F.lit(fraction))
     km = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="_v", predictionCol="list")
     model = km.fit(training.select(array_to_vector("vector").alias("_v")))
     centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
@@ -159,18 +161,26 @@ def ivf_self_topk(rows: DataFrame, k: int, metric: str = "cosine", exclude_self:
     # Candidates live in their nearest list; big lists are cut into blocks.
     cands = placed.select("id", "vector", F.col("lists")[0].alias("list"))
     # One row per list (their number is a parameter), so this table is small.
-    sizes = cands.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()
-    blocks = rows.sparkSession.createDataFrame(
-        [(int(r["list"]), max(1, math.ceil(r["n"] / block_rows))) for r in sizes],
-        "list int, blocks long")
-    cands = (cands.join(F.broadcast(blocks), "list")
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).drop("blocks"))
-    queries = (placed.select("id", "vector", F.explode("lists").alias("list"))
-               .join(F.broadcast(blocks), "list")
-               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                         F.col("blocks") - 1)))
-               .drop("blocks"))
-    hits = grouped_topk(queries, cands, ["list", "block"], k, metric, exclude_self)
+    probing = placed.select("id", "vector", F.explode("lists").alias("list"))
+    sizes = {r["list"]: r["n"] for r in cands.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
+    asked = {r["list"]: r["n"] for r in probing.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
+    blocks = F.broadcast(rows.sparkSession.createDataFrame(
+        [(int(x), max(1, math.ceil(size / block_rows)), max(1, math.ceil(asked.get(x, 0) / block_rows)))
+         for x, size in sizes.items()], "list int, blocks long, query_blocks long"))
+
+    def own(count: str):
+        return F.pmod(F.xxhash64("id"), F.col(count))
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    # Both sides are cut, so a group is bounded however many queries probe a list.
+    cands = (cands.join(blocks, "list").withColumn("block", own("blocks"))
+             .withColumn("query_block", every("query_blocks")).drop("blocks", "query_blocks"))
+    queries = (probing.join(blocks, "list").withColumn("query_block", own("query_blocks"))
+               .withColumn("block", every("blocks")).drop("blocks", "query_blocks"))
+    checkpoint_dir(rows.sparkSession)
+    hits = grouped_topk(queries, cands, ["list", "block", "query_block"], k, metric, exclude_self).checkpoint()
     # A query whose probed lists hold fewer than k rows is searched exactly.
     want = min(k, n - 1 if exclude_self else n)
     full = (hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("found"))
@@ -186,23 +196,15 @@ def ivf_self_topk(rows: DataFrame, k: int, metric: str = "cosine", exclude_self:
 
 
 def approx_all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
-                          vector: str = "embedding", exact_below: int = 20_000,
-                          **kwargs) -> DataFrame:
+                          vector: str = "embedding", **kwargs) -> DataFrame:
     """For every stored vector, ``k`` highly similar ones by an inverted-file search.
 
     Scores are exact cosines of the returned pairs; only the candidate set is
-    approximate (see :func:`ivf_self_topk` for the parameters). Stores with
-    fewer than ``exact_below`` vectors are searched exactly: there the block
-    search is cheaper than training centroids, and its recall is 1.
+    approximate (see :func:`ivf_self_topk` for the parameters).
     """
     unit = searchable(store, vector).select(F.col(id_col).alias("id"),
                                             unit_vector(vector).alias("vector"))
-    n = unit.count()
-    if n < exact_below:
-        hits = block_topk(unit, unit, k, metric="cosine", sizes=(n, n))
-    else:
-        hits = ivf_self_topk(unit, k, "cosine", **kwargs)
-    return hits.select("query_id", "rank", F.col("cand_id").alias(id_col), "score")
+    return ivf_self_topk(unit, k, "cosine", **kwargs).select("query_id", "rank", F.col("cand_id").alias(id_col), "score")
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame, id_col: str) -> float:
