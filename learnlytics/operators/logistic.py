@@ -42,12 +42,6 @@ class LogisticCoefficients:
         rows.append(("intercept", float(self.intercept)))
         return spark.createDataFrame(rows, "term string, coefficient double")
 
-    @staticmethod
-    def from_rows(rows, names: list[str]) -> "LogisticCoefficients":
-        by_term = {r["term"]: float(r["coefficient"]) for r in rows}
-        return LogisticCoefficients(tuple(names), tuple(by_term[n] for n in names),
-                                    by_term["intercept"])
-
 
 def fit_logistic(matrix: DataFrame, names: list[str], c: float = DEFAULT_C,
                  max_iter: int = DEFAULT_MAX_ITER, features: str = "features",
@@ -68,9 +62,12 @@ def fit_logistic(matrix: DataFrame, names: list[str], c: float = DEFAULT_C,
 
 
 def predict(df: DataFrame, coefficients: LogisticCoefficients,
-            threshold: float = DEFAULT_THRESHOLD, features: str = "features") -> DataFrame:
-    """Add probability and prediction (1 when probability >= threshold, equality included)."""
-    p = coefficients.probability(features)
-    return (df.withColumn("probability", p)
-            .withColumn("prediction",
-                        (F.col("probability") >= F.lit(threshold)).cast("int")))
+            threshold: float | None = DEFAULT_THRESHOLD, features: str = "features") -> DataFrame:
+    """Add probability and prediction (1 when probability >= threshold, equality included).
+
+    Without a threshold the more probable class wins: 1 when the probability exceeds one half.
+    """
+    p = F.col("probability")
+    chosen = p > 0.5 if threshold is None else p >= F.lit(threshold)
+    return (df.withColumn("probability", coefficients.probability(features))
+            .withColumn("prediction", chosen.cast("int")))

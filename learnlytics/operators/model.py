@@ -49,14 +49,15 @@ class DropoutModel:
         self._require_fitted()
         return replace_infinite(feature_matrix(features, self.codes, list(self.feature_names)))
 
-    def score_matrix(self, matrix: DataFrame) -> DataFrame:
+    def score_matrix(self, matrix: DataFrame, use_threshold: bool = True) -> DataFrame:
         """Add probability and prediction to an unscaled feature matrix."""
         self._require_fitted()
-        return predict(self.scaler.transform(matrix), self.coefficients, self.threshold)
+        return predict(self.scaler.transform(matrix), self.coefficients,
+                       self.threshold if use_threshold else None)
 
-    def score(self, features: DataFrame) -> DataFrame:
+    def score(self, features: DataFrame, use_threshold: bool = True) -> DataFrame:
         """Score enrolment feature rows: EK, label, probability, prediction."""
-        scored = self.score_matrix(self.matrix(features))
+        scored = self.score_matrix(self.matrix(features), use_threshold)
         return scored.select(*EK, "label", "probability", "prediction")
 
     def save(self, path: str) -> None:

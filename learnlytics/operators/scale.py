@@ -36,12 +36,10 @@ class StandardScaler:
         rows = [(n, i, m, s) for i, (n, m, s) in enumerate(zip(self.names, self.means, self.stds))]
         return spark.createDataFrame(rows, "feature string, position int, mean double, std double")
 
-    @staticmethod
-    def from_rows(rows) -> "StandardScaler":
-        rows = sorted(rows, key=lambda r: r["position"])
-        return StandardScaler(tuple(r["feature"] for r in rows),
-                              tuple(float(r["mean"]) for r in rows),
-                              tuple(float(r["std"]) for r in rows))
+
+def identity_scaler(names: list[str]) -> StandardScaler:
+    """A scaler that leaves the features as they are."""
+    return StandardScaler(tuple(names), (0.0,) * len(names), (1.0,) * len(names))
 
 
 def fit_standard_scaler(matrix: DataFrame, names: list[str],

@@ -23,7 +23,7 @@ from ..operators.enrolment import enrolment_features
 from ..operators.logistic import (DEFAULT_C, DEFAULT_MAX_ITER, DEFAULT_THRESHOLD, fit_logistic,
                                   predict)
 from ..operators.model import DropoutModel
-from ..operators.scale import fit_standard_scaler
+from ..operators.scale import fit_standard_scaler, identity_scaler
 from ..operators.smote import smote
 from ..schemas import EK, MODEL_FEATURES, NUMERIC_FEATURES
 from ..session import checkpoint_dir, new_scratch_path
@@ -83,7 +83,7 @@ def run_ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = _features(spark, tables_dir, DEFAULT_CUTOFF)
-    return EN.feature_matrix(features, EN.ordinal_encode(features))
+    return EN.feature_matrix(features, _checkpoint(spark, EN.ordinal_encode(features)))
 
 
 def run_replace_infinite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,8 +173,8 @@ def run_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- the train, test and score steps -------------------------------------------------
 
-def _hold_out(matrix: DataFrame, seed: int, test_share: float) -> DataFrame:
-    return SP.train_test_split(matrix, seed=seed, test_share=test_share)
+def _hold_out(matrix: DataFrame, seed: int, test_share: float, stratify: bool = True) -> DataFrame:
+    return SP.train_test_split(matrix, seed=seed, test_share=test_share, stratify=stratify)
 
 
 def _hold_out_metrics(test_scored: DataFrame) -> list[tuple[str, float]]:
@@ -188,16 +188,22 @@ def train_dropout_model(spark: SparkSession, tables_dir: str, model_dir: str | N
                         cutoff: int = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED,
                         test_share: float = DEFAULT_TEST_SHARE, c: float = DEFAULT_C,
                         max_iter: int = DEFAULT_MAX_ITER,
-                        threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Train on day-``cutoff`` features with a stratified hold-out; save; report metrics."""
+                        threshold: float = DEFAULT_THRESHOLD, stratify: bool = True,
+                        scale: bool = True, oversample: bool = True) -> DataFrame:
+    """Train on day-``cutoff`` features with a hold-out; save; report metrics.
+
+    ``stratify`` keeps the share of labels in the hold-out, ``scale`` standardises the
+    features, and ``oversample`` balances the training labels with SMOTE.
+    """
     model_dir = model_dir or default_model_dir(spark)
     features = _features(spark, tables_dir, cutoff)
     codes = _checkpoint(spark, EN.ordinal_encode(features))
-    split = _checkpoint(spark, _hold_out(_matrix(features, codes), seed, test_share))
+    split = _checkpoint(spark, _hold_out(_matrix(features, codes), seed, test_share, stratify))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    scaler = fit_standard_scaler(train, MODEL_FEATURES)
-    balanced = _checkpoint(spark, smote(scaler.transform(train), seed=seed))
+    scaler = fit_standard_scaler(train, MODEL_FEATURES) if scale else identity_scaler(MODEL_FEATURES)
+    scaled = scaler.transform(train)
+    balanced = _checkpoint(spark, smote(scaled, seed=seed) if oversample else scaled)
     coefficients = fit_logistic(balanced, MODEL_FEATURES, c=c, max_iter=max_iter)
     model = DropoutModel(codes, scaler, coefficients, threshold)
     model.save(model_dir)
@@ -210,11 +216,11 @@ def train_dropout_model(spark: SparkSession, tables_dir: str, model_dir: str | N
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                          cutoff: int = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED,
-                         test_share: float = DEFAULT_TEST_SHARE) -> DataFrame:
+                         test_share: float = DEFAULT_TEST_SHARE, stratify: bool = True) -> DataFrame:
     """Load the saved model, rebuild features and the same hold-out, and evaluate on it."""
     model = DropoutModel.load(spark, model_dir or default_model_dir(spark))
     features = _features(spark, tables_dir, cutoff)
-    split = _checkpoint(spark, _hold_out(model.matrix(features), seed, test_share))
+    split = _checkpoint(spark, _hold_out(model.matrix(features), seed, test_share, stratify))
     test_scored = model.score_matrix(split.where(F.col("split") == "test"))
     c = test_scored.agg(F.count_if((F.col("label") == 1) & (F.col("prediction") == 1)).alias("tp"),
                         F.count_if((F.col("label") == 0) & (F.col("prediction") == 1)).alias("fp"),

@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -11,6 +12,8 @@ from learnlytics.operators.model import DropoutModel, ModelNotFitted
 from learnlytics.operators.scale import StandardScaler, fit_standard_scaler, minmax_scale
 from learnlytics.operators.smote import smote
 from learnlytics.operators.split import stratified_quotas, train_test_split
+from learnlytics.plans import model_jobs as MJ
+from learnlytics.schemas import SCHEMAS
 from learnlytics.session import new_scratch_path
 
 
@@ -219,3 +222,44 @@ def test_smote_with_approximate_neighbours_balances(spark):
     out = smote(train, seed=42, neighbours="approx")
     counts = {r[0]: r[1] for r in out.groupBy("label").count().collect()}
     assert counts[0] == counts[1] == 140
+
+
+def _learning_tables(folder, target, spark, shuffled):
+    """The learning tables of ``folder``; with ``shuffled``, the click log lies in many files in another order."""
+    os.makedirs(target)
+    for name in SCHEMAS:
+        source, path = os.path.join(folder, f"{name}.parquet"), os.path.join(target, f"{name}.parquet")
+        if name == "student_vle" and shuffled:
+            spark.read.parquet(source).repartition(13, F.xxhash64("logged_at", "id_site")).write.parquet(path)
+        else:
+            os.symlink(source, path)
+    return target
+
+
+def test_hold_out_does_not_depend_on_how_the_files_lie(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    splits = [sorted(tuple(r) for r in MJ.run_train_test_split(
+        spark, _learning_tables(folder, str(tmp_path / str(k)), spark, k)).collect()) for k in (False, True)]
+    assert splits[0] == splits[1]
+
+
+def test_rows_without_a_label_keep_their_place(spark):
+    df = spark.range(100).select(F.col("id"), F.when(F.col("id") % 5 > 0, F.col("id") % 2).alias("label"))
+    split = train_test_split(df)
+    assert split.count() == 100
+    assert split.where("split = 'test'").count() == 20
+
+
+def test_smote_needs_two_labels(spark):
+    train = spark.createDataFrame([("M", "J", i, 1, [float(i)]) for i in range(30)],
+                                  "code_module string, code_presentation string, "
+                                  "id_student long, label int, features array<double>")
+    with pytest.raises(ValueError):
+        smote(train)
+
+
+def test_one_half_is_no_withdrawal_without_a_threshold(spark):
+    df = spark.createDataFrame([([0.0],)], "features array<double>")
+    even = LogisticCoefficients(("a",), (1.0,), 0.0)
+    assert predict(df, even, None).first()["prediction"] == 0
+    assert predict(df, even, 0.5).first()["prediction"] == 1
