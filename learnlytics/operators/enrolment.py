@@ -240,7 +240,7 @@ def enrolment_features_by_cutoff(catalog: dict[str, DataFrame],
     key = [*EK, "cutoff"]
     vle = catalog["student_vle"].where(
         F.col("code_module").isNotNull() & F.col("code_presentation").isNotNull()
-        & F.col("id_student").isNotNull() & F.col("date").isNotNull())
+        & F.col("id_student").isNotNull() & (F.col("date") <= max(cutoffs)))
     activity = (vle.select(*EK, "date", "sum_click",
                            _cutoffs_from("date", cutoffs).alias("cutoff"))
                 .groupBy(*key).agg(
@@ -255,7 +255,7 @@ def enrolment_features_by_cutoff(catalog: dict[str, DataFrame],
                     "engagement_span":
                         (F.col("last_access") - F.col("first_access")).cast("int"),
                     "engagement_intensity": safe_ratio("total_clicks", "days_active")}))
-    due = broadcast_bounded(catalog["assessments"].where(F.col("date").isNotNull())
+    due = broadcast_bounded(catalog["assessments"].where(F.col("date") <= max(cutoffs))
                             .select("id_assessment", *CK, "date"))
     scores = (catalog["student_assessment"].join(due, "id_assessment")
               .select(*EK, "date", "date_submitted", "score",

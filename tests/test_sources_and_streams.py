@@ -9,9 +9,11 @@ from learnlytics.plans import stream_jobs as SJ
 from learnlytics.schemas import SCHEMAS
 from learnlytics.session import new_scratch_path
 from learnlytics.sources import roundtrip as RT
+from learnlytics.sources.csv_tables import read_csv_table
 from learnlytics.sources.ingest import ingest_learning_tables, read_quarantine
 from learnlytics.sources.tables import read_table
 from learnlytics.streaming import click_stream as CS
+from learnlytics.streaming.snapshots import read_latest, upsert
 
 from .conftest import duck_for, normalise
 
@@ -127,3 +129,25 @@ def test_csv_tables_read_with_declared_types(spark):
     assert scores == {11391: 78.0, 28400: None, 31604: None}
     vle = read_csv_table(spark, folder, "student_info")
     assert vle.schema == SCHEMAS["student_info"]
+
+
+def test_csv_keeps_padding_quotes_breaks_and_nulls(spark, tmp_path):
+    rows = [(" A ", 9007199254740993), ('say "so", twice', 1), ("two\nlines", 2), (None, None), ("back\\slash", 3)]
+    df = spark.createDataFrame(rows, "text string, n long")
+    back = RT.csv_roundtrip(spark, df, str(tmp_path / "csv")).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_long_ids_survive_reading_csv(spark, tmp_path):
+    (tmp_path / "studentInfo.csv").write_text(
+        "code_module,code_presentation,id_student\nX,2013J,9007199254740993\nX,2013J,12.0\n")
+    ids = [r["id_student"] for r in read_csv_table(spark, str(tmp_path), "student_info").collect()]
+    assert sorted(ids) == [12, 9007199254740993]
+
+
+def test_upsert_replaces_rows_with_a_null_key(spark, tmp_path):
+    schema = spark.createDataFrame([], "k long, v long").schema
+    for version in range(3):
+        upsert(spark.createDataFrame([(None, version), (version, version)], schema), str(tmp_path), ["k"], version, schema)
+    rows = read_latest(spark, str(tmp_path), schema).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([(0, 0), (1, 1), (2, 2), (None, 2)], key=str)
