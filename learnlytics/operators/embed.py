@@ -5,8 +5,7 @@ once per Python worker and fed Arrow batches of ``batch_size`` texts. The
 encoder is pluggable. The default, :func:`hashed_words_encoder`, is a
 deterministic stand-in (a signed hashed bag of words of unit length); it
 keeps the pipeline and its laws testable without model files, but it does not
-give a pretrained sentence model's similarities. :func:`onnx_sentence_encoder`
-runs an exported sentence-transformer with ONNX Runtime where one is available.
+give a pretrained sentence model's similarities.
 """
 
 from __future__ import annotations
@@ -52,35 +51,6 @@ def hashed_words_encoder(dim: int = TEXT_DIM) -> EncoderFactory:
     return make
 
 
-def onnx_sentence_encoder(model_path: str, tokenizer_path: str,
-                          max_length: int = 256) -> EncoderFactory:
-    """Factory of an encoder that runs an exported sentence-transformer with ONNX Runtime.
-
-    Mean pooling over the attention mask, then unit length, as sentence-transformers do.
-    """
-    def make() -> Callable[[np.ndarray], np.ndarray]:
-        import onnxruntime as ort
-        from tokenizers import Tokenizer
-        session = ort.InferenceSession(model_path)
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.enable_truncation(max_length)
-        tokenizer.enable_padding()
-        wanted = {i.name for i in session.get_inputs()}
-
-        def encode(texts: np.ndarray) -> np.ndarray:
-            enc = tokenizer.encode_batch([str(t) for t in texts])
-            ids = np.array([e.ids for e in enc], dtype=np.int64)
-            mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-            feeds = {"input_ids": ids, "attention_mask": mask,
-                     "token_type_ids": np.zeros_like(ids)}
-            hidden = session.run(None, {k: v for k, v in feeds.items() if k in wanted})[0]
-            summed = (hidden * mask[..., None]).sum(axis=1)
-            pooled = summed / np.maximum(mask.sum(axis=1, keepdims=True), 1)
-            return pooled / np.maximum(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12)
-        return encode
-    return make
-
-
 def text_vector_column(text: str | Column, encoder: EncoderFactory | None = None,
                        batch_size: int = DEFAULT_BATCH_SIZE) -> Column:
     """The encoder's vector of each text, computed in batches by Python workers."""
