@@ -40,6 +40,26 @@ def binary_metrics(scored: DataFrame, label: str = "label",
                     _f1(precision, recall).alias("f1"))
 
 
+def threshold_table(scored: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
+    """Counts, precision, recall and F1 of class 1 at every threshold from 0 to 100 percent.
+
+    A row is class 1 when its score is at least the threshold. Rows are first
+    counted by the highest threshold they reach, so only 101 groups are expanded.
+    """
+    p, near = F.col(score), F.floor(F.col(score) * 100)
+    reached = F.when(p >= (near + 1) / 100, near + 1).when(p >= near / 100, near).otherwise(near - 1)
+    groups = scored.groupBy(reached.alias("reached")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    above = F.col("reached") >= F.col("threshold_pct")
+    counts = (groups.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
+              .groupBy("threshold_pct").agg(*[
+                  F.sum(F.when(above == side, F.col(n)).otherwise(0)).alias(name)
+                  for name, n, side in (("tp", "pos", True), ("fp", "neg", True), ("tn", "neg", False), ("fn", "pos", False))]))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    precision, recall = _ratio(tp, tp + fp), _ratio(tp, tp + fn)
+    return counts.select("*", precision.alias("precision"), recall.alias("recall"), _f1(precision, recall).alias("f1"))
+
+
 def confusion_matrix(scored: DataFrame, label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     """Four rows (actual, predicted, count); an empty cell has count 0."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.audit import audit_learning_tables
 from ..schemas import CK, TABLE_NAMES
 from ..session import new_scratch_path
 from ..sources.ingest import ingest_learning_tables
@@ -21,6 +22,11 @@ def run_ingest_learning_tables(spark: SparkSession, tables_dir: str,
     return ingest_learning_tables(spark, tables_dir, out_dir or new_scratch_path(spark, "ingest"))
 
 
+def run_audit_learning_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated rows, repeated keys and rows without a partner, per table."""
+    return audit_learning_tables(load_catalog(spark, tables_dir, TABLE_NAMES))
+
+
 def run_approx_course_resource_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sites per course by HyperLogLog++ (1% standard error)."""
     vle = read_table(spark, tables_dir, "student_vle")
