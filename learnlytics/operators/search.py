@@ -130,14 +130,13 @@ def _calibrate_probes(rows: DataFrame, centres: np.ndarray, k: int, metric: str,
 def ivf_self_topk(rows: DataFrame, k: int, metric: str = "cosine", exclude_self: bool = False,
                   lists: int | None = None, probes: int | None = None,
                   target_recall: float = 0.95, sample_rows: int = 256,
-                  block_rows: int = DEFAULT_BLOCK_ROWS, seed: int = 42,
-                  max_lists: int = 4096) -> DataFrame:
+                  block_rows: int = DEFAULT_BLOCK_ROWS, seed: int = 42) -> DataFrame:
     """Approximate top ``k`` of every row among all rows: (query_id, rank, cand_id, score).
 
     ``rows`` has ``id`` and ``vector``. k-means centroids (trained on a seeded
     sample of about 64 vectors per list) split the rows into lists; each query
     scans only its ``probes`` nearest lists, with exact scores. ``lists``
-    defaults to about sqrt(n), at most ``max_lists``. Unless ``probes`` is
+    defaults to about sqrt(n), so lists stay small as the rows grow. Unless ``probes`` is
     given, it is calibrated on an exact search of about ``sample_rows`` seeded
     queries to reach ``target_recall``. A query whose probed lists hold too
     few rows is searched exactly, so every query gets min(k, candidates) rows.
@@ -145,7 +144,7 @@ def ivf_self_topk(rows: DataFrame, k: int, metric: str = "cosine", exclude_self:
     rows = rows.select(F.col("id").cast("long").alias("id"),
                        F.col("vector").cast("array<double>").alias("vector"))
     n = rows.count()
-    lists = lists or min(max_lists, max(1, int(round(math.sqrt(n)))))
+    lists = lists or max(1, round(math.sqrt(n)))
     fraction = min(1.0, 64.0 * lists / max(n, 1))
     training = rows if fraction >= 1.0 else rows.where(
         md5_uniform(F.lit(seed), F.lit("centre-sample"), F.col("id")) < F.lit(fraction))
@@ -160,7 +159,7 @@ def ivf_self_topk(rows: DataFrame, k: int, metric: str = "cosine", exclude_self:
     placed = rows.mapInPandas(_nearest_lists(centres, probes), _LISTS_SCHEMA)
     # Candidates live in their nearest list; big lists are cut into blocks.
     cands = placed.select("id", "vector", F.col("lists")[0].alias("list"))
-    # One row per list (their number is a parameter), so this table is small.
+    # One row per list, about sqrt(n), so these tables are small.
     probing = placed.select("id", "vector", F.explode("lists").alias("list"))
     sizes = {r["list"]: r["n"] for r in cands.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
     asked = {r["list"]: r["n"] for r in probing.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}

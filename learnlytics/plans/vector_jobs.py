@@ -16,10 +16,9 @@ from ..operators import embed as EM
 from ..operators import search as SE
 from ..operators.scale import minmax_scale
 from ..operators.store import VectorStore
-from ..schemas import CK, COURSE_FEATURE_COLUMNS, TABLE_NAMES
+from ..schemas import CK, COURSE_FEATURE_COLUMNS
 from ..session import new_scratch_path
 from ..sources import roundtrip as RT
-from ..sources.tables import load_catalog
 from .common import reusable
 from .course_jobs import load_course_features
 
@@ -108,12 +107,10 @@ def run_embedding_lookup(spark: SparkSession, tables_dir: str, module: str | Non
     return EM.embedding_lookup(EM.hybrid_embedding(features), module, presentation)
 
 
-def build_course_vectors(spark: SparkSession, tables_dir: str,
+def build_course_vectors(spark: SparkSession, features: DataFrame,
                          out_dir: str | None = None) -> DataFrame:
     """Course features to CSV and 394-wide course vectors to Parquet; returns the saved vectors."""
     out_dir = out_dir or new_scratch_path(spark, "course-vectors")
-    catalog = load_catalog(spark, tables_dir, TABLE_NAMES)
-    features = reusable(spark, C.course_features(catalog))
     # One file: the table has one row per course presentation.
     RT.csv_roundtrip(spark, features.coalesce(1), f"{out_dir}/course_features")
     vectors = EM.hybrid_embedding(features).select(
@@ -123,27 +120,26 @@ def build_course_vectors(spark: SparkSession, tables_dir: str,
 
 
 def run_build_course_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_course_vectors(spark, tables_dir)
+    return build_course_vectors(spark, load_course_features(spark, tables_dir, reuse=True))
 
 
-def _hits_rows(hits: DataFrame) -> list[tuple]:
-    return sorted((r["query_id"], r["rank"], r["course_id"], round(r["score"], 12))
-                  for r in hits.collect())
+def _require_same_hits(built: DataFrame, reloaded: DataFrame) -> None:
+    a, b = (hits.select("query_id", "rank", "course_id", F.round("score", 12)) for hits in (built, reloaded))
+    if not (a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()):
+        raise RuntimeError("the reloaded store answers searches differently")
 
 
 def vector_store_build(spark: SparkSession, tables_dir: str,
                        store_dir: str | None = None, verify: bool = True) -> DataFrame:
     """Build the store from the course vectors, save it, reload it and (with ``verify``)
     check that the reloaded store answers searches as the built one did."""
-    vectors = build_course_vectors(spark, tables_dir)
     features = load_course_features(spark, tables_dir, reuse=True)
-    store = VectorStore.build(vectors, features)
+    store = VectorStore.build(build_course_vectors(spark, features), features)
     store_dir = store_dir or new_scratch_path(spark, "vector-store")
-    before = _hits_rows(_course_topk(store.frame, 5, "vector")) if verify else None
     store.save(store_dir)
     loaded = VectorStore.load(spark.newSession(), store_dir)
-    if verify and _hits_rows(_course_topk(loaded.frame, 5, "vector")) != before:
-        raise RuntimeError("the reloaded store answers searches differently")
+    if verify:
+        _require_same_hits(*[reusable(spark, _course_topk(s.frame, 5, "vector")) for s in (store, loaded)])
     return loaded.frame
 
 
@@ -156,13 +152,11 @@ def run_vector_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
     features = load_course_features(spark, tables_dir, reuse=True)
     store = VectorStore.build(minmax_scale(features).withColumnRenamed("numeric", "vector"),
                               features)
-    before = _hits_rows(_course_topk(store.frame, 5, "vector"))
     path = new_scratch_path(spark, "vector-store")
     store.save(path)
     loaded = VectorStore.load(spark.newSession(), path)
-    hits = _course_topk(loaded.frame, 5, "vector")
-    if _hits_rows(hits) != before:
-        raise RuntimeError("the reloaded store answers searches differently")
+    hits = reusable(spark, _course_topk(loaded.frame, 5, "vector"))
+    _require_same_hits(reusable(spark, _course_topk(store.frame, 5, "vector")), hits)
     return hits
 
 
@@ -286,7 +280,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("course-vectors")
     if args.step == "vectors":
-        build_course_vectors(spark, args.tables, args.out).show(truncate=80)
+        build_course_vectors(spark, load_course_features(spark, args.tables, reuse=True), args.out).show(truncate=80)
     elif args.step == "store":
         vector_store_build(spark, args.tables, args.out).drop("vector").show(truncate=False)
     else:
