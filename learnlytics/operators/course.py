@@ -127,6 +127,23 @@ def course_features_basic(catalog: dict[str, DataFrame]) -> DataFrame:
     return course_features(catalog, with_dropout_day=False)
 
 
+def course_difficulty(features: DataFrame, assessments: DataFrame,
+                      student_assessment: DataFrame) -> DataFrame:
+    """Per course, ``difficulty`` (withdrawals weigh 0.6, missing score points 0.4) and ``engagement``.
+
+    Without any scored submission the withdrawal share alone is the difficulty.
+    Engagement is the share of students who stay, or 0.5 with fewer than five students.
+    """
+    graded = student_assessment.where(F.col("score").isNotNull()).select("id_assessment").distinct()
+    scored = (assessments.select("id_assessment", *CK).join(graded, "id_assessment", "left_semi")
+              .select(*CK).distinct().withColumn("_scored", F.lit(True)))
+    left = F.col("dropout_rate")
+    return features.join(scored, CK, "left").select(
+        *CK, course_id().alias("course_id"),
+        F.when(F.col("_scored"), 0.6 * left + 0.4 * (1 - F.col("avg_score") / 100)).otherwise(left).alias("difficulty"),
+        F.when(F.col("num_students") < 5, 0.5).otherwise(1 - left).alias("engagement"))
+
+
 def course_filter(student_vle: DataFrame, module: str, presentation: str) -> DataFrame:
     """Click-log rows of one course presentation (exact match)."""
     return student_vle.where((F.col("code_module") == F.lit(module))
@@ -309,6 +326,16 @@ LEFT JOIN s USING (code_module, code_presentation){day_join}
 COURSE_FEATURES_SQL = _course_features_sql(True)
 COURSE_FEATURES_BASIC_SQL = _course_features_sql(False)
 
+COURSE_DIFFICULTY_SQL = f"""
+SELECT code_module, code_presentation, code_module || '-' || code_presentation AS course_id,
+       CASE WHEN EXISTS (SELECT 1 FROM assessments a JOIN student_assessment s USING (id_assessment)
+                         WHERE a.code_module = f.code_module AND a.code_presentation = f.code_presentation
+                           AND s.score IS NOT NULL AND NOT isnan(s.score))
+            THEN 0.6::DOUBLE * dropout_rate + 0.4::DOUBLE * (1 - avg_score / 100) ELSE dropout_rate END AS difficulty,
+       CASE WHEN num_students < 5 THEN 0.5::DOUBLE ELSE 1 - dropout_rate END AS engagement
+FROM ({COURSE_FEATURES_SQL}) f
+"""
+
 HIGH_DROPOUT_COURSES_SQL = f"SELECT * FROM ({COURSE_FEATURES_SQL}) f WHERE dropout_rate > 0.3"
 
 PREVIEW_ROWS_SQL = f"""

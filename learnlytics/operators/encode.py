@@ -8,7 +8,7 @@ joins that are broadcast only once their size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import dropout_label
@@ -52,11 +52,11 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str] | None = Non
 
 
 def feature_matrix(features: DataFrame, codes: DataFrame,
-                   feature_columns: list[str] | None = None) -> DataFrame:
-    """Enrolment key, 0/1 label and the 24 model inputs as one array of doubles."""
+                   feature_columns: list[str] | None = None, label: Column | None = None) -> DataFrame:
+    """Enrolment key, 0/1 label (of withdrawal by default) and the 24 model inputs as one array of doubles."""
     feature_columns = feature_columns or MODEL_FEATURES
     coded = apply_codes(features, codes)
-    return coded.select(*EK, dropout_label().alias("label"),
+    return coded.select(*EK, (dropout_label() if label is None else label).alias("label"),
                         F.array(*[F.col(c).cast("double") for c in feature_columns])
                         .alias("features"))
 

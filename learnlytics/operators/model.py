@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..schemas import EK, MODEL_FEATURES
 from .encode import feature_matrix, replace_infinite
@@ -44,10 +44,10 @@ class DropoutModel:
         if not self.fitted:
             raise ModelNotFitted("the model has not been fitted")
 
-    def matrix(self, features: DataFrame) -> DataFrame:
+    def matrix(self, features: DataFrame, label: Column | None = None) -> DataFrame:
         """The coded, finite feature matrix of enrolment feature rows."""
         self._require_fitted()
-        return replace_infinite(feature_matrix(features, self.codes, list(self.feature_names)))
+        return replace_infinite(feature_matrix(features, self.codes, list(self.feature_names), label))
 
     def score_matrix(self, matrix: DataFrame, use_threshold: bool = True) -> DataFrame:
         """Add probability and prediction to an unscaled feature matrix."""

@@ -124,3 +124,10 @@ def run_course_activity_type_clicks(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_course_engagement_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.course_engagement_by_week(read_table(spark, tables_dir, "student_vle"))
+
+
+def run_course_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How hard each course is, and how well it keeps its students."""
+    return C.course_difficulty(load_course_features(spark, tables_dir),
+                               read_table(spark, tables_dir, "assessments"),
+                               read_table(spark, tables_dir, "student_assessment"))

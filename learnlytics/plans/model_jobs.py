@@ -14,20 +14,19 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import dropout_label
+from ..functions.columns import dropout_label, is_withdrawn
 from ..operators import encode as EN
 from ..operators import metrics as M
 from ..operators import split as SP
 from ..operators.activity import DEFAULT_CUTOFF
 from ..operators.enrolment import enrolment_features
-from ..operators.logistic import (DEFAULT_C, DEFAULT_MAX_ITER, DEFAULT_THRESHOLD, fit_logistic,
-                                  predict)
+from ..operators.logistic import DEFAULT_C, DEFAULT_MAX_ITER, DEFAULT_THRESHOLD, fit_logistic
 from ..operators.model import DropoutModel
 from ..operators.scale import fit_standard_scaler, identity_scaler
 from ..operators.smote import smote
 from ..schemas import EK, MODEL_FEATURES, NUMERIC_FEATURES
 from ..session import checkpoint_dir, new_scratch_path
-from ..sources.tables import load_catalog
+from ..sources.tables import broadcast_bounded, load_catalog
 from .common import reusable
 
 MODEL_TABLES = ["student_info", "student_vle", "student_assessment", "assessments",
@@ -184,6 +183,16 @@ def _hold_out_metrics(test_scored: DataFrame) -> list[tuple[str, float]]:
             ("recall", metrics["recall"]), ("f1", metrics["f1"]), ("roc_auc", auc)]
 
 
+def _fit(train: DataFrame, codes: DataFrame, seed: int = DEFAULT_SEED, c: float = DEFAULT_C,
+         max_iter: int = DEFAULT_MAX_ITER, threshold: float = DEFAULT_THRESHOLD, scale: bool = True,
+         oversample: bool = True) -> DropoutModel:
+    """Scale, balance and fit the rows of a feature matrix."""
+    scaler = fit_standard_scaler(train, MODEL_FEATURES) if scale else identity_scaler(MODEL_FEATURES)
+    scaled = scaler.transform(train)
+    balanced = _checkpoint(train.sparkSession, smote(scaled, seed=seed) if oversample else scaled)
+    return DropoutModel(codes, scaler, fit_logistic(balanced, MODEL_FEATURES, c=c, max_iter=max_iter), threshold)
+
+
 def train_dropout_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                         cutoff: int = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED,
                         test_share: float = DEFAULT_TEST_SHARE, c: float = DEFAULT_C,
@@ -201,27 +210,70 @@ def train_dropout_model(spark: SparkSession, tables_dir: str, model_dir: str | N
     split = _checkpoint(spark, _hold_out(_matrix(features, codes), seed, test_share, stratify))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    scaler = fit_standard_scaler(train, MODEL_FEATURES) if scale else identity_scaler(MODEL_FEATURES)
-    scaled = scaler.transform(train)
-    balanced = _checkpoint(spark, smote(scaled, seed=seed) if oversample else scaled)
-    coefficients = fit_logistic(balanced, MODEL_FEATURES, c=c, max_iter=max_iter)
-    model = DropoutModel(codes, scaler, coefficients, threshold)
+    model = _fit(train, codes, seed, c, max_iter, threshold, scale, oversample)
     model.save(model_dir)
-    test_scored = predict(scaler.transform(test), coefficients, threshold)
+    test_scored = model.score_matrix(test)
     sizes = split.agg(F.count_if(F.col("split") == "train").alias("train"),
                       F.count_if(F.col("split") == "test").alias("test")).first()
     values = [("train_rows", sizes["train"]), ("test_rows", sizes["test"])]
     return _metric_rows(spark, values + _hold_out_metrics(test_scored))
 
 
+def _scored_hold_out(spark: SparkSession, tables_dir: str, model_dir: str | None, cutoff: int, seed: int,
+                     test_share: float, stratify: bool) -> DataFrame:
+    """The hold-out of the training run, rebuilt from the tables and scored by the saved model."""
+    model = DropoutModel.load(spark, model_dir or default_model_dir(spark))
+    features = _features(spark, tables_dir, cutoff)
+    split = _checkpoint(spark, _hold_out(model.matrix(features), seed, test_share, stratify))
+    return model.score_matrix(split.where(F.col("split") == "test"))
+
+
+def tune_decision_threshold(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                            cutoff: int = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED,
+                            test_share: float = DEFAULT_TEST_SHARE, stratify: bool = True) -> DataFrame:
+    """What the saved model would report on its hold-out at every decision threshold."""
+    return M.threshold_table(_scored_hold_out(spark, tables_dir, model_dir, cutoff, seed, test_share, stratify))
+
+
+def temporal_holdout_evaluation(features: DataFrame, cutoff: int = DEFAULT_CUTOFF, days: int = 28,
+                                seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train on each module's earlier presentations and evaluate on its latest one.
+
+    ``features`` are enrolment features at ``cutoff``. On the latest
+    presentations, students who left by then are not scored, and those who
+    leave in the ``days`` after it are the positives; later withdrawals are
+    negatives. ``roc_auc`` is null if the test rows hold one class only.
+    """
+    spark = features.sparkSession
+    latest = broadcast_bounded(features.groupBy("code_module").agg(F.max("code_presentation").alias("latest")))
+    is_latest = F.coalesce(F.col("code_presentation") == F.col("latest"), F.lit(False))
+    marked = features.join(latest, "code_module", "left").withColumn("latest", is_latest)
+    earlier = marked.where(~F.col("latest"))
+    codes = _checkpoint(spark, EN.ordinal_encode(earlier))
+    train = _checkpoint(spark, _matrix(earlier, codes))
+    model = _fit(train, codes, seed)
+    # A missing leaving day is 0 in the features, so it counts as having left.
+    left, day = is_withdrawn(), F.col("date_unregistration")
+    test = marked.where(F.col("latest") & ~(left & (day <= cutoff)))
+    positive = (left & (day <= cutoff + days)).cast("int")
+    scored = _checkpoint(spark, model.score_matrix(model.matrix(test, positive)))
+    sizes = scored.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positive")).first()
+    both = 0 < sizes["positive"] < sizes["rows"]
+    auc = M.roc_auc(scored).first()["roc_auc"] if both else None
+    return M.binary_metrics(scored).select(
+        F.lit(train.count()).cast("long").alias("train_rows"), F.lit(sizes["rows"]).cast("long").alias("test_rows"),
+        F.lit(sizes["positive"]).cast("long").alias("withdrawals"), "*", F.lit(auc).cast("double").alias("roc_auc"))
+
+
+def run_temporal_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal_holdout_evaluation(_features(spark, tables_dir, DEFAULT_CUTOFF))
+
+
 def evaluate_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                          cutoff: int = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED,
                          test_share: float = DEFAULT_TEST_SHARE, stratify: bool = True) -> DataFrame:
     """Load the saved model, rebuild features and the same hold-out, and evaluate on it."""
-    model = DropoutModel.load(spark, model_dir or default_model_dir(spark))
-    features = _features(spark, tables_dir, cutoff)
-    split = _checkpoint(spark, _hold_out(model.matrix(features), seed, test_share, stratify))
-    test_scored = model.score_matrix(split.where(F.col("split") == "test"))
+    test_scored = _scored_hold_out(spark, tables_dir, model_dir, cutoff, seed, test_share, stratify)
     c = test_scored.agg(F.count_if((F.col("label") == 1) & (F.col("prediction") == 1)).alias("tp"),
                         F.count_if((F.col("label") == 0) & (F.col("prediction") == 1)).alias("fp"),
                         F.count_if((F.col("label") == 0) & (F.col("prediction") == 0)).alias("tn"),

@@ -38,6 +38,7 @@ CASES = [("course_demographics", C.COURSE_DEMOGRAPHICS_SQL),
          ("semi_join_withdrawn", C.SEMI_JOIN_WITHDRAWN_SQL),
          ("course_features", C.COURSE_FEATURES_SQL),
          ("course_features_basic", C.COURSE_FEATURES_BASIC_SQL),
+         ("course_difficulty", C.COURSE_DIFFICULTY_SQL),
          ("describe_features", C.DESCRIBE_FEATURES_SQL),
          ("dense_ordinals", C.DENSE_ORDINALS_SQL),
          ("course_description", C.COURSE_DESCRIPTION_SQL),

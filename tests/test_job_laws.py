@@ -115,9 +115,43 @@ def test_store_and_similar_courses_laws(spark, small):
 def test_roundtrip_of_the_store_search(spark, small):
     hits = VJ.run_vector_store_roundtrip(spark, small).collect()
     direct = VJ.run_similar_courses_numeric(spark, small).collect()
-    a = sorted((r["query_id"], r["rank"], r["course_id"]) for r in hits)
-    b = sorted((r["query_id"], r["rank"], r["course_id"]) for r in direct)
-    assert len(a) == len(b)
+    a = {(r["query_id"], r["rank"]): (r["course_id"], r["score"]) for r in hits}
+    b = {(r["query_id"], r["rank"]): (r["course_id"], r["score"]) for r in direct}
+    assert set(a) == set(b) and len(a) == len(hits)
+    # The store keeps single-precision vectors, so courses may swap places only where scores tie.
+    assert all(a[k][0] == b[k][0] or abs(a[k][1] - b[k][1]) < 1e-6 for k in a)
+    assert all(abs(a[k][1] - b[k][1]) < 1e-5 for k in a)
+
+
+def test_threshold_table_agrees_with_the_evaluation(spark, small):
+    table = {r["threshold_pct"]: r for r in MJ.tune_decision_threshold(spark, small).collect()}
+    evaluated = {r["metric"]: r["value"] for r in MJ.evaluate_saved_model(spark, small).collect()}
+    assert sorted(table) == list(range(101))
+    assert all(math.isclose(table[40][k], evaluated[k])
+               for k in ("tp", "fp", "tn", "fn", "precision", "recall", "f1"))
+    assert table[0]["tn"] == table[0]["fn"] == 0
+
+
+def test_steps_on_a_missing_model_fail_and_write_nothing(spark, small, tmp_path):
+    missing = tmp_path / "no-model"
+    for step in (MJ.evaluate_saved_model, MJ.score_enrolment_risk, MJ.tune_decision_threshold):
+        with pytest.raises(FileNotFoundError):
+            step(spark, small, str(missing))
+    assert not missing.exists()
+
+
+def test_temporal_holdout_takes_the_latest_presentations(spark, small):
+    got = MJ.run_temporal_holdout_evaluation(spark, small).first()
+    latest, rows = {}, MJ._features(spark, small, 28).collect()
+    for r in rows:
+        latest[r["code_module"]] = max(latest.get(r["code_module"], ""), r["code_presentation"])
+    new = [r for r in rows if r["code_presentation"] == latest[r["code_module"]]]
+    left = [r["date_unregistration"] for r in new if r["final_result"] == "Withdrawn"]
+    assert got["train_rows"] == len(rows) - len(new)
+    assert got["test_rows"] == len(new) - sum(day <= 28 for day in left)
+    assert got["withdrawals"] == sum(28 < day <= 56 for day in left) > 0
+    # A handful of withdrawals: too few to ask for more than a valid area.
+    assert all(0 <= got[k] <= 1 for k in ("roc_auc", "accuracy", "precision", "recall", "f1"))
 
 
 def test_approximate_quantiles_and_counts(spark, small):
