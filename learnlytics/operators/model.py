@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..schemas import EK, MODEL_FEATURES
 from .encode import feature_matrix, replace_infinite
@@ -60,6 +61,22 @@ class DropoutModel:
         scored = self.score_matrix(self.matrix(features), use_threshold)
         return scored.select(*EK, "label", "probability", "prediction")
 
+    def explain(self, features: DataFrame, top: int = 3) -> DataFrame:
+        """What raises the risk of each flagged enrolment most: EK, probability, rank, feature, contribution.
+
+        A contribution is the coefficient times the scaled value; with the
+        intercept, all of a row's contributions add up to its log-odds. Only
+        positive ones are listed, ties in feature order.
+        """
+        flagged = self.score_matrix(self.matrix(features)).where(F.col("prediction") == 1)
+        parts = F.array(*[F.struct((-F.lit(w) * F.col("features")[i]).alias("lowered"), F.lit(i).alias("position"),
+                                   F.lit(name).alias("feature"))
+                          for i, (name, w) in enumerate(zip(self.feature_names, self.coefficients.weights))])
+        raising = F.slice(F.array_sort(F.filter(parts, lambda p: p["lowered"] < 0)), 1, top)
+        return (flagged.select(*EK, "probability", F.posexplode(raising).alias("place", "part"))
+                .select(*EK, "probability", (F.col("place") + 1).alias("rank"), "part.feature",
+                        (-F.col("part.lowered")).alias("contribution")))
+
     def save(self, path: str) -> None:
         """Write the model into ``path`` (replacing an earlier model there)."""
         self._require_fitted()

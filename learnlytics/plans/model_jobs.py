@@ -291,6 +291,13 @@ def score_enrolment_risk(spark: SparkSession, tables_dir: str, model_dir: str |
     return scored.select(*EK, "probability", "prediction")
 
 
+def explain_enrolment_risk(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                           cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """The three features that raise the risk of each enrolment flagged by the saved model most."""
+    model = DropoutModel.load(spark, model_dir or default_model_dir(spark))
+    return model.explain(_features(spark, tables_dir, cutoff))
+
+
 def run_train_dropout_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_dropout_model(spark, tables_dir)
 

@@ -123,9 +123,11 @@ def test_roundtrip_of_the_store_search(spark, small):
     assert all(abs(a[k][1] - b[k][1]) < 1e-5 for k in a)
 
 
-def test_threshold_table_agrees_with_the_evaluation(spark, small):
-    table = {r["threshold_pct"]: r for r in MJ.tune_decision_threshold(spark, small).collect()}
-    evaluated = {r["metric"]: r["value"] for r in MJ.evaluate_saved_model(spark, small).collect()}
+def test_threshold_table_agrees_with_the_evaluation(spark, small, tmp_path):
+    model = str(tmp_path / "model")
+    MJ.train_dropout_model(spark, small, model).collect()
+    table = {r["threshold_pct"]: r for r in MJ.tune_decision_threshold(spark, small, model).collect()}
+    evaluated = {r["metric"]: r["value"] for r in MJ.evaluate_saved_model(spark, small, model).collect()}
     assert sorted(table) == list(range(101))
     assert all(math.isclose(table[40][k], evaluated[k])
                for k in ("tp", "fp", "tn", "fn", "precision", "recall", "f1"))
@@ -134,7 +136,7 @@ def test_threshold_table_agrees_with_the_evaluation(spark, small):
 
 def test_steps_on_a_missing_model_fail_and_write_nothing(spark, small, tmp_path):
     missing = tmp_path / "no-model"
-    for step in (MJ.evaluate_saved_model, MJ.score_enrolment_risk, MJ.tune_decision_threshold):
+    for step in (MJ.evaluate_saved_model, MJ.score_enrolment_risk, MJ.tune_decision_threshold, MJ.explain_enrolment_risk):
         with pytest.raises(FileNotFoundError):
             step(spark, small, str(missing))
     assert not missing.exists()

@@ -55,6 +55,20 @@ def test_minmax_scale_sends_constant_columns_to_zero(spark):
     assert rows == {"X": [0.0, 0.0], "Y": [1.0, 0.0]}
 
 
+def test_explanation_lists_the_greatest_positive_contributions(spark):
+    names = ("a", "b", "c", "d", "e")
+    model = DropoutModel(spark.range(0), StandardScaler(names, (1.0,) * 5, (2.0,) * 5),
+                         LogisticCoefficients(names, (1.0, -1.0, 2.0, 1.0, 0.5), 0.0), feature_names=names)
+    rows = spark.createDataFrame(
+        [("X", "J", 1, [3.0, -1.0, 2.0, 1.0, 9.0]), ("X", "J", 2, [-9.0, 1.0, 1.0, 1.0, 1.0]),
+         ("X", "J", 3, [1.0] * 5), ("X", "J", 4, [1.0, 1.0, 3.0, 1.0, 1.0])],
+        "code_module string, code_presentation string, id_student long, features array<double>")
+    model.matrix = lambda features: features  # the rows are coded already
+    got = sorted((r["id_student"], r["rank"], r["feature"], r["contribution"]) for r in model.explain(rows).collect())
+    # Student 2 is not flagged; student 3 is, but nothing raises the risk.
+    assert got == [(1, 1, "e", 2.0), (1, 2, "a", 1.0), (1, 3, "b", 1.0), (4, 1, "c", 2.0)]
+
+
 def _scored(spark):
     rows = [(1, 0.9), (1, 0.4), (1, 0.2), (0, 0.4), (0, 0.3), (0, 0.1), (0, 0.05)]
     df = spark.createDataFrame(rows, "label int, probability double")
