@@ -2,71 +2,187 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate, compress
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.tables import broadcast_bounded
 from .minhash import near_groups
 from .scratch import saved
+from .words import Words, mix, slices, split_words, text_bytes
+
+
+def _chained(words: Words, at: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each place of ``at``."""
+    total = np.zeros(len(at), np.uint64)
+    for k in range(size):
+        total = total * np.uint64(0xD6E8FEB86659FD93) + words.hashes[at + k]
+    return mix(total)
+
+
+def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
+    """``best`` of each ``size`` consecutive values."""
+    span = 1
+    while 2 * span <= size:
+        values = best(values[:-span], values[span:])
+        span *= 2
+    return best(values[:len(values) - size + span], values[size - span:]) if size > span else values
+
+
+def stretch_starts(words: Words, words_in_shingle: int, run: int, passage: int) -> np.ndarray:
+    """Words at which a stretch of ``run`` words begins, chosen by what the text says there.
+
+    Each window of ``passage - run + 1`` shingles has its smallest hash as
+    one-row MinHash signature, and a stretch begins at that shingle. So two
+    texts that share ``passage`` words in a row have a stretch in common,
+    whatever stands around them.
+    """
+    window = passage - run + 1
+    if len(words.hashes) < passage:
+        return np.empty(0, np.int64)
+    order = _chained(words, np.arange(len(words.hashes) - words_in_shingle + 1), words_in_shingle)
+    least = _sliding(order, window, np.minimum)[:len(words.hashes) - passage + 1]
+    end = np.repeat(words.first[1:], words.counts)[:len(least)]
+    least[np.arange(len(least)) + passage > end] = 0
+    edge = np.zeros(window - 1, np.uint64)
+    chosen = _sliding(np.concatenate([edge, least, edge]), window, np.maximum)
+    return np.flatnonzero((chosen > 0) & (chosen == order[:len(chosen)]))
+
+
+def _stretches(words_in_shingle: int, run: int, passage: int):
+    """Rows ``id, paragraph, start, length, key`` of the stretches of each text."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            words = split_words(batch.column("text"))
+            begin = stretch_starts(words, words_in_shingle, run, passage)
+            if not len(begin):
+                continue
+            row = np.searchsorted(words.first, begin, side="right") - 1
+            after = np.append(words.at, len(data))[begin + run]
+            chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            breaks = np.flatnonzero(data == ord("\n"))
+            line_end = np.append(breaks, len(data))[np.searchsorted(breaks, words.at[begin + run - 1])]
+            stop = chars[np.minimum(np.minimum(after, line_end), offsets[row + 1])]
+            start = chars[words.at[begin]]
+            before, earlier = np.searchsorted(breaks, words.at[begin]), np.searchsorted(breaks, offsets[row])
+            line = np.where(before > earlier, np.append(breaks, 0)[before - 1] + 1, offsets[row])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row)), pa.array((before - earlier).astype(np.int32)),
+                 pa.array((start - chars[line]).astype(np.int32)), pa.array((stop - start).astype(np.int32)),
+                 pa.array(_chained(words, begin, run).view(np.int64))],
+                names=["id", "paragraph", "start", "length", "key"])
+    return rows
+
+
+def _shared_stretches(docs: DataFrame, words: int, run: int, passage: int) -> DataFrame:
+    """Stretches that occur in two documents or more; the one with the lowest id keeps its own."""
+    schema = T.StructType([docs.schema["id"], *(T.StructField(c, T.IntegerType()) for c in
+                                                ("paragraph", "start", "length")), T.StructField("key", T.LongType())])
+    found = saved(docs.where(F.length("text") >= 2 * passage - 1)
+                  .mapInArrow(_stretches(words, run, passage), schema), "stretches")
+    shared = (found.groupBy("key").agg(F.min(F.struct("id")).alias("kept"), F.max(F.struct("id")).alias("last"))
+              .where(~F.col("kept").eqNullSafe(F.col("last"))).select("key", "kept"))
+    return found.join(shared, "key").select(
+        "id", "paragraph", "start", "length", F.col("key").alias("class_id"), F.col("kept.id").alias("kept_in"),
+        (~F.col("id").eqNullSafe(F.col("kept.id"))).alias("removed"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
-                      min_words: int = 20, words: int = 5, threshold: float = 0.8,
-                      recall: float = 0.999) -> DataFrame:
-    """Paragraphs that occur more than once: ``id, paragraph, class_id, kept_in, removed``.
-
-    A paragraph is a line of at least ``min_words`` words; shorter ones repeat
-    by chance and are left alone. Two paragraphs are linked when they are equal
-    or when the Jaccard similarity of their ``words``-word shingles is at least
-    ``threshold``. What links connect is one class. Its first paragraph (lowest
-    id, then lowest number) stays, the others are marked as ``removed``;
-    ``kept_in`` is the id of the document that keeps it. ``paragraph`` counts
-    all lines of the document from 0.
-
-    A null text has no paragraphs. Repeated rows count as one document. A null
+                      min_words: int = 20, words: int = 5, threshold: float = 0.8, recall: float = 0.999,
+                      run: int = 25, passage: int = 50) -> DataFrame:
+    """Passages that occur more than once: ``id, paragraph, start, length, class_id, kept_in, removed``.
+
+    There are two kinds. A *paragraph* is a line of at least ``min_words``
+    words; shorter ones repeat by chance and are left alone. Two paragraphs are
+    linked when they are equal or when the Jaccard similarity of their
+    ``words``-word shingles is at least ``threshold``. What links connect is one
+    class. Its first paragraph (lowest id, then lowest number) stays, the others
+    are marked as ``removed``. A *stretch* is a run of ``run`` words that stands
+    in two documents or more, inside longer paragraphs or across line breaks;
+    all but the document with the lowest id lose it. Any ``passage`` equal words
+    in a row contain a common stretch; a longer passage has several, which
+    overlap. Up to ``passage - run`` words at either end of what two documents
+    share may lie outside them. Stretches inside a paragraph that is in the
+    result with the same ``kept_in`` and ``removed`` are left out.
+
+    ``kept_in`` is the id of the document that keeps the passage. ``paragraph``
+    counts all lines of the document from 0; the passage begins ``start``
+    characters into that line and has ``length`` characters, line breaks
+    included.
+
+    A null text has no passages. Repeated rows count as one document. A null
     id sorts before all others. Further columns of ``docs`` are ignored; an
     empty table gives an empty result.
     """
-    lines = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    lines = (docs.select("id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
              .where((F.length("text") >= 2 * min_words - 1) & (F.regexp_count("text", F.lit(r"\S+")) >= min_words))
              .withColumn("key", F.xxhash64("text")))
     groups = near_groups(lines.select("key", "text"), words=words, threshold=threshold, rows=4, recall=recall)
-    places = saved(lines.select("id", "paragraph", "key"), "paragraphs")
+    places = saved(lines.select("id", "paragraph", F.length("text").alias("length"), "key"), "paragraphs")
     copies = places.groupBy("key").agg(F.min(F.struct("id", "paragraph")).alias("first"),
                                        F.max(F.struct("id", "paragraph")).alias("last"))
     classes = saved(copies.join(groups, "key", "left").where("root is not null or not (first <=> last)")
                     .select("key", F.coalesce("root", "key").alias("class_id"), "first"), "classes")
     kept = classes.groupBy("class_id").agg(F.min("first").alias("kept"))
-    return (places.join(classes.select("key", "class_id").join(kept, "class_id"), "key")
-            .select(F.col("id").alias(id_col), "paragraph", "class_id", F.col("kept.id").alias("kept_in"),
-                    (~F.struct("id", "paragraph").eqNullSafe(F.col("kept"))).alias("removed")))
+    paragraphs = saved(
+        places.join(classes.select("key", "class_id").join(kept, "class_id"), "key")
+        .select("id", "paragraph", F.lit(0).alias("start"), "length", "class_id", F.col("kept.id").alias("kept_in"),
+                (~F.struct("id", "paragraph").eqNullSafe(F.col("kept"))).alias("removed")), "repeated")
+    s, p = _shared_stretches(docs, words, run, passage).alias("s"), paragraphs.alias("p")
+    inside = ((F.col("s.paragraph") == F.col("p.paragraph")) & F.col("s.id").eqNullSafe(F.col("p.id"))
+              & F.col("s.kept_in").eqNullSafe(F.col("p.kept_in")) & (F.col("s.removed") == F.col("p.removed"))
+              & (F.col("s.start") + F.col("s.length") <= F.col("p.length")))
+    return paragraphs.unionByName(s.join(p, inside, "left_anti")).withColumnRenamed("id", id_col)
+
+
+def _cut(text: str, passages: list[dict]) -> str:
+    """``text`` without the passages; lines that lose all their words go."""
+    lines = text.split("\n")
+    begins = list(accumulate((len(x) + 1 for x in lines), initial=0))
+    stays = np.ones(begins[-1], bool)
+    for p in passages:
+        begin = begins[p["paragraph"]] + p["start"]
+        stays[begin:begin + p["length"]] = False
+    rest = []
+    for line, begin in zip(lines, begins):
+        part = stays[begin:begin + len(line)]
+        left = line if part.all() else "".join(compress(line, part))
+        if left is line or any(map(str.isalnum, left)):
+            rest.append(left)
+    return "\n".join(rest)
 
 
 @F.pandas_udf(T.StringType())
 def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
-    def rest(one, numbers):
-        numbers = set(numbers)
-        return "\n".join(x for k, x in enumerate(one.split("\n")) if k not in numbers)
-    return pd.Series([rest(*x) for x in zip(text, gone)], dtype=object)
+    return pd.Series([_cut(*x) for x in zip(text, gone)], dtype=object)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``docs`` without the paragraphs that ``repeated_passages`` marks as removed.
+    """``docs`` without the passages that ``repeated_passages`` marks as removed.
 
     Columns stay as they are, but for the text of documents that lose a
-    paragraph. A document of which no word is left goes; documents that lose
+    passage. A document of which no word is left goes; documents that lose
     nothing stay, empty ones included.
     """
+    place = F.struct("paragraph", "start", "length")
     gone = (passages.where("removed").groupBy(F.col(id_col).alias("gone_id"))
-            .agg(F.collect_set("paragraph").alias("gone_paragraphs")))
-    gone = broadcast_bounded(saved(gone, "removed"))
+            .agg(F.collect_set(place).alias("gone_passages")))
+    gone = saved(gone, "removed")
+    if (gone.agg(F.sum(F.size("gone_passages"))).first()[0] or 0) <= 1_000_000:
+        gone = F.broadcast(gone)
     joined = docs.alias("d").join(gone.alias("g"), F.col(f"d.{id_col}").eqNullSafe(F.col("g.gone_id")), "left")
-    hit = F.col("g.gone_paragraphs").isNotNull() & F.col(f"d.{text_col}").isNotNull()
+    hit = F.col("g.gone_passages").isNotNull() & F.col(f"d.{text_col}").isNotNull()
+    none = F.array().cast("array<struct<paragraph:int,start:int,length:int>>")
     text = F.when(hit, _without(F.when(hit, F.col(f"d.{text_col}")).otherwise(""),
-                                F.when(hit, F.col("g.gone_paragraphs")).otherwise(F.array().cast("array<int>"))))
+                                F.when(hit, F.col("g.gone_passages")).otherwise(none)))
     rest = joined.select(hit.alias("g_hit"), text.alias("g_text"), F.struct("d.*").alias("g_row"))
     return (rest.where(~F.col("g_hit") | F.col("g_text").rlike(r"\S"))
             .select(*[F.when(F.col("g_hit"), F.col("g_text")).otherwise(F.col("g_row")[c]).alias(c)

@@ -31,10 +31,14 @@ FOLD = _fold_table()
 
 @dataclass
 class Words:
-    """``hashes`` of all words in order; text ``t`` has those from ``first[t]`` to ``first[t + 1]``."""
+    """``hashes`` of all words in order; text ``t`` has those from ``first[t]`` to ``first[t + 1]``.
+
+    ``at`` is the byte at which each word begins, counted through all texts.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    at: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -78,11 +82,11 @@ def split_words(texts: pa.Array) -> Words:
     begins[edges] = inside[edges]
     at = np.flatnonzero(begins)
     if not len(at):
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), at)
     # A power of two as length: few different tables, so they are found in the cache.
     power, inverse = _powers(1 << int(len(data) - 1).bit_length() if len(data) > 1 else 1)
     sums = np.add.reduceat(folded * power[:len(data)], at)
-    return Words(mix(sums * inverse[at]), np.searchsorted(at, offsets))
+    return Words(mix(sums * inverse[at]), np.searchsorted(at, offsets), at)
 
 
 def hash_words(words: list[str]) -> np.ndarray:

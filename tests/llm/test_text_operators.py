@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,9 +17,10 @@ from learnlytics.llm.languages import fit_languages, language
 from learnlytics.llm.licences import find_licences
 from learnlytics.llm.mixing import mix_sources
 from learnlytics.llm.near_duplicates import duplicate_classes
-from learnlytics.llm.passages import remove_passages, repeated_passages
+from learnlytics.llm.passages import remove_passages, repeated_passages, stretch_starts
 from learnlytics.llm.scoring import fit_window_model, pseudo_likelihood
 from learnlytics.llm.urls import filter_urls
+from learnlytics.llm.words import split_words
 
 DOCS = "doc_id long, text string, source string, lang string, n_words string, root long, key string"
 
@@ -86,6 +88,43 @@ def test_repeated_passages_stay_once(spark):
         0: f"{own[0]}\n{shared}", 1: own[1], 2: own[2], 4: None, 5: f"{own[3]}\nshort."}
 
 
+def test_passages_inside_other_paragraphs_are_found_and_cut(spark):
+    rng = random.Random(8)
+    parts = [[f"{c}{rng.randrange(5000)}é" for _ in range(70)] for c in "abcdefgh"]
+    shared = [[f"s{k}x{n}" for n in range(50 + 10 * k)] for k in range(3)]
+    # Each shared passage stands between other words, once with a line break in it.
+    texts = [" ".join(parts[0] + shared[0] + parts[1]),
+             "ü 1.\n" + " ".join(parts[2] + shared[0][:20]) + ",\n" + " ".join(shared[0][20:] + parts[3]),
+             " ".join(parts[4] + shared[1] + parts[5] + shared[2]), " ".join(shared[2] + parts[6] + shared[1]),
+             " ".join(parts[7] + shared[0][:24]), "again " * 200, None]
+    docs = table(spark, texts)
+    found = repeated_passages(docs).collect()
+    assert {(r["doc_id"], r["kept_in"], r["removed"]) for r in found} == {
+        (0, 0, False), (1, 0, True), (2, 2, False), (3, 2, True)}
+    for r in found:
+        lines = texts[r["doc_id"]].split("\n")[r["paragraph"]:]
+        piece = "\n".join(lines)[r["start"]:r["start"] + r["length"]]
+        assert len(plain(piece)) == 25 and set(plain(piece)) <= set(sum(shared, []))
+    left = {r["doc_id"]: r["text"] for r in remove_passages(docs, repeated_passages(docs)).collect()}
+    assert [left[k] for k in (0, 2, 4, 5, 6)] == [texts[k] for k in (0, 2, 4, 5, 6)]
+    for k in (1, 3):
+        words = plain(texts[k])
+        assert [w for w in plain(left[k]) if w[0] != "s"] == [w for w in words if w[0] != "s"]
+        assert len(plain(left[k])) <= len(words) - 25
+
+
+def test_any_long_enough_common_run_has_a_common_stretch():
+    rng = random.Random(11)
+    for _ in range(200):
+        common = [str(rng.randrange(30)) for _ in range(50)]
+        texts = [" ".join([str(rng.randrange(30)) for _ in range(rng.randrange(40))] + common
+                          + [str(rng.randrange(30)) for _ in range(rng.randrange(40))]) for _ in range(2)]
+        words = split_words(pa.array(["", *texts, "a b", None]))
+        runs = [{tuple(words.hashes[k:k + 25]) for k in stretch_starts(words, 5, 25, 50)
+                 if words.first[t] <= k < words.first[t + 1]} for t in (1, 2)]
+        assert runs[0] & runs[1]
+
+
 def test_line_cleaning_counts_equal_brute_force(spark, texts):
     got = {r["doc_id"]: r["c"] for r in table(spark, texts).select("doc_id", line_cleaning(F.col("text")).alias("c"))
            .collect()}
