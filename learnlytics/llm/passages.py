@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import broadcast_bounded
 from .minhash import near_groups
 from .scratch import saved
 from .words import Words, mix, slices, split_words, text_bytes
@@ -86,9 +87,10 @@ def _shared_stretches(docs: DataFrame, words: int, run: int, passage: int) -> Da
                                                 ("paragraph", "start", "length")), T.StructField("key", T.LongType())])
     found = saved(docs.where(F.length("text") >= 2 * passage - 1)
                   .mapInArrow(_stretches(words, run, passage), schema), "stretches")
+    # Written first, so that a hot stretch can be split among tasks in the join.
     shared = (found.groupBy("key").agg(F.min(F.struct("id")).alias("kept"), F.max(F.struct("id")).alias("last"))
               .where(~F.col("kept").eqNullSafe(F.col("last"))).select("key", "kept"))
-    return found.join(shared, "key").select(
+    return found.join(broadcast_bounded(saved(shared, "shared")), "key").select(
         "id", "paragraph", "start", "length", F.col("key").alias("class_id"), F.col("kept.id").alias("kept_in"),
         (~F.col("id").eqNullSafe(F.col("kept.id"))).alias("removed"))
 
