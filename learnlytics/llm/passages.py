@@ -8,7 +8,7 @@ from itertools import accumulate, compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +55,27 @@ def stretch_starts(words: Words, words_in_shingle: int, run: int, passage: int)
     return np.flatnonzero((chosen > 0) & (chosen == order[:len(chosen)]))
 
 
+def _lost_words(batch: pa.RecordBatch, words: Words) -> np.ndarray:
+    """Which words stand in lines that the column ``lost`` lists by number."""
+    data, offsets = text_bytes(batch.column("text"))
+    breaks = np.flatnonzero(data == ord("\n"))
+    text = np.repeat(np.arange(batch.num_rows), words.counts)
+    numbers = batch.column("lost")
+    owner = np.repeat(np.arange(batch.num_rows), numbers.value_lengths().to_numpy(zero_copy_only=False))
+    # The text's number is added, as a new text begins a new line without a line break.
+    lost = np.searchsorted(breaks, offsets[owner]) + owner + numbers.flatten().to_numpy(zero_copy_only=False)
+    return np.isin(np.searchsorted(breaks, words.at) + text, lost)
+
+
 def _stretches(words_in_shingle: int, run: int, passage: int):
-    """Rows ``id, paragraph, start, length, key`` of the stretches of each text."""
+    """Rows ``id, paragraph, start, length, key`` of the stretches of each text outside its ``lost`` lines."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             words = split_words(batch.column("text"))
             begin = stretch_starts(words, words_in_shingle, run, passage)
+            lost = np.concatenate([[0], np.cumsum(_lost_words(batch, words))])
+            begin = begin[lost[begin + run] == lost[begin]]
             if not len(begin):
                 continue
             row = np.searchsorted(words.first, begin, side="right") - 1
@@ -81,6 +95,12 @@ def _stretches(words_in_shingle: int, run: int, passage: int):
     return rows
 
 
+def _listed(rows: DataFrame, value: Column, purpose: str) -> DataFrame:
+    """The values of each ``id`` as a set: ``gone_id, gone``; broadcast as long as they are few."""
+    gone = saved(rows.groupBy(F.col("id").alias("gone_id")).agg(F.collect_set(value).alias("gone")), purpose)
+    return F.broadcast(gone) if (gone.agg(F.sum(F.size("gone"))).first()[0] or 0) <= 1_000_000 else gone
+
+
 def _shared_stretches(docs: DataFrame, words: int, run: int, passage: int) -> DataFrame:
     """Stretches that occur in two documents or more; the one with the lowest id keeps its own."""
     schema = T.StructType([docs.schema["id"], *(T.StructField(c, T.IntegerType()) for c in
@@ -109,7 +129,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     in two documents or more, inside longer paragraphs or across line breaks;
     all but the document with the lowest id lose it. Any ``passage`` equal words
     in a row contain a common stretch; a longer passage has several, which
-    overlap. Up to ``passage - run`` words at either end of what two documents
+    overlap. Paragraphs marked as ``removed`` neither keep nor lose stretches. Up to ``passage - run`` words at either end of what two documents
     share may lie outside them. Stretches inside a paragraph that is in the
     result with the same ``kept_in`` and ``removed`` are left out.
 
@@ -137,7 +157,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         places.join(classes.select("key", "class_id").join(kept, "class_id"), "key")
         .select("id", "paragraph", F.lit(0).alias("start"), "length", "class_id", F.col("kept.id").alias("kept_in"),
                 (~F.struct("id", "paragraph").eqNullSafe(F.col("kept"))).alias("removed")), "repeated")
-    s, p = _shared_stretches(docs, words, run, passage).alias("s"), paragraphs.alias("p")
+    lost = _listed(paragraphs.where("removed"), F.col("paragraph"), "lost")
+    rest = (docs.join(lost, docs["id"].eqNullSafe(lost["gone_id"]), "left")
+            .select("id", "text", F.coalesce("gone", F.array().cast("array<int>")).alias("lost")))
+    s, p = _shared_stretches(rest, words, run, passage).alias("s"), paragraphs.alias("p")
     inside = ((F.col("s.paragraph") == F.col("p.paragraph")) & F.col("s.id").eqNullSafe(F.col("p.id"))
               & F.col("s.kept_in").eqNullSafe(F.col("p.kept_in")) & (F.col("s.removed") == F.col("p.removed"))
               & (F.col("s.start") + F.col("s.length") <= F.col("p.length")))
@@ -174,17 +197,13 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     passage. A document of which no word is left goes; documents that lose
     nothing stay, empty ones included.
     """
-    place = F.struct("paragraph", "start", "length")
-    gone = (passages.where("removed").groupBy(F.col(id_col).alias("gone_id"))
-            .agg(F.collect_set(place).alias("gone_passages")))
-    gone = saved(gone, "removed")
-    if (gone.agg(F.sum(F.size("gone_passages"))).first()[0] or 0) <= 1_000_000:
-        gone = F.broadcast(gone)
+    gone = _listed(passages.where("removed").withColumnRenamed(id_col, "id"),
+                   F.struct("paragraph", "start", "length"), "removed")
     joined = docs.alias("d").join(gone.alias("g"), F.col(f"d.{id_col}").eqNullSafe(F.col("g.gone_id")), "left")
-    hit = F.col("g.gone_passages").isNotNull() & F.col(f"d.{text_col}").isNotNull()
+    hit = F.col("g.gone").isNotNull() & F.col(f"d.{text_col}").isNotNull()
     none = F.array().cast("array<struct<paragraph:int,start:int,length:int>>")
     text = F.when(hit, _without(F.when(hit, F.col(f"d.{text_col}")).otherwise(""),
-                                F.when(hit, F.col("g.gone_passages")).otherwise(none)))
+                                F.when(hit, F.col("g.gone")).otherwise(none)))
     rest = joined.select(hit.alias("g_hit"), text.alias("g_text"), F.struct("d.*").alias("g_row"))
     return (rest.where(~F.col("g_hit") | F.col("g_text").rlike(r"\S"))
             .select(*[F.when(F.col("g_hit"), F.col("g_text")).otherwise(F.col("g_row")[c]).alias(c)

@@ -113,6 +113,15 @@ def test_passages_inside_other_paragraphs_are_found_and_cut(spark):
         assert len(plain(left[k])) <= len(words) - 25
 
 
+def test_a_removed_paragraph_keeps_no_stretch_from_others(spark):
+    rng = random.Random(12)
+    long, tail, own = ([f"{c}{rng.randrange(10 ** 6)}" for _ in range(n)] for c, n in (("p", 400), ("t", 60), ("o", 80)))
+    # The second document loses its only paragraph to the first, so the third has to keep the tail.
+    docs = table(spark, [" ".join(long), " ".join(long + tail), " ".join(own + tail)])
+    left = {r["doc_id"]: r["text"] for r in remove_passages(docs, repeated_passages(docs)).collect()}
+    assert left == {0: " ".join(long), 2: " ".join(own + tail)}
+
+
 def test_any_long_enough_common_run_has_a_common_stretch():
     rng = random.Random(11)
     for _ in range(200):
