@@ -57,16 +57,20 @@ def word_frequencies(docs: DataFrame, text_col: str, words: list[str]) -> dict[i
     return {int(w): 0 for w in wanted} | {int(wanted[r["word"]]): r["n"] for r in rows}
 
 
+def _in_spans(marks: np.ndarray, size: int) -> np.ndarray:
+    """Per row: whether there is a mark among the ``size`` places from each place on."""
+    total = np.cumsum(np.pad(marks, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
+    return total[:, size:] > total[:, :-size]
+
+
 class TemplateIndex:
     """Finds every block of text that holds enough of a template's words.
 
-    A block for a template of ``n`` words is ``2 n`` consecutive words, one
-    starting every ``n`` words, so that any stretch of ``n`` words lies in one.
-    It matches if it has at least ``share`` of the template's distinct words.
-    The words of a template are ordered by their frequency in the corpus,
-    rarest first. A matching block has one of the first few (prefix filter), has
-    enough words at all (length filter), and enough words of the template are
-    left from the first one it has (positional filter).
+    A block for a template of ``n`` words is any ``2 n`` consecutive words, or
+    a whole shorter text. It matches if it has at least ``share`` of the
+    template's distinct words. The words of a template are ordered by their
+    frequency in the corpus, rarest first. A matching block has one of the
+    first few (prefix filter), so only the blocks around those are compared.
     """
 
     def __init__(self, templates: Mapping[str, str], frequency: Mapping[int, int], share: float):
@@ -82,23 +86,20 @@ class TemplateIndex:
         """Matches in a batch of texts: number of the text, name of the template, share of its words."""
         place = np.minimum(np.searchsorted(self.prefix, found.hashes), len(self.prefix) - 1)
         seen = np.flatnonzero(self.prefix[place] == found.hashes)
-        texts = np.searchsorted(found.first, seen, side="right") - 1
         out = []
         for name, length, ordered, needed in self.parts:
-            blocks: dict[tuple[int, int], int] = {}
-            for rank, word in enumerate(ordered[:len(ordered) - needed + 1]):
-                own = found.hashes[seen] == word
-                for text, at in zip(texts[own].tolist(), seen[own].tolist()):
-                    block = (at - int(found.first[text])) // length
-                    for start in {max(block - 1, 0), block}:
-                        blocks.setdefault((text, start), rank)
-            for (text, start), rank in blocks.items():
-                low = int(found.first[text]) + start * length
-                high = min(low + 2 * length, int(found.first[text + 1]))
-                if high - low >= needed and len(ordered) - rank >= needed:
-                    held = int(np.isin(ordered, found.hashes[low:high]).sum())
-                    if held >= needed:
-                        out.append((text, name, held / len(ordered)))
+            own = seen[np.isin(found.hashes[seen], ordered[:len(ordered) - needed + 1])]
+            for low in range(0, len(own), 4096):
+                at = own[low:low + 4096]
+                text = np.searchsorted(found.first, at, side="right") - 1
+                around = at[:, None] + np.arange(1 - 2 * length, 2 * length)
+                inside = (around >= found.first[text][:, None]) & (around < found.first[text + 1][:, None])
+                words = found.hashes[np.clip(around, 0, len(found.hashes) - 1)]
+                held = np.zeros((len(at), 2 * length), np.int32)
+                for word in ordered:
+                    held += _in_spans((words == word) & inside, 2 * length)
+                most = held.max(axis=1)
+                out += [(int(t), name, int(m) / len(ordered)) for t, m in zip(text, most) if m >= needed]
         return out
 
 
@@ -111,8 +112,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     stand one after another; ``first_word`` and ``last_word``, the first and
     last such place (words count from 0; null without one); ``base_labels``,
     what the phrases stand for; ``labels``, these and the names of templates of
-    which a block holds at least ``share`` of the words (see
-    ``TemplateIndex``); ``score``, 1 with a phrase, else the largest such
+    which a block holds at least ``share`` of the words (see ``TemplateIndex``); ``score``, 1 with a phrase, else the largest such
     share, else 0. Labels are distinct, sorted and joined by commas.
 
     A null text counts as empty: no words, no labels. One row per input row,

@@ -240,6 +240,11 @@ def test_licences_by_phrase_and_by_text(spark):
         (0, None, None, "mit-permission")]
 
 
+def test_licence_texts_are_found_wherever_they_begin(spark):
+    docs = table(spark, ["x " * k + "all very many rights reserved" for k in range(6)])
+    assert [r["labels"] for r in find_licences(docs).collect()] == ["rights-reserved"] * 6
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://a.net/x", "https://EXAMPLE.net/en/1?q#f", "http://b.example.com/de/2", "http://x.org/fr/", "net/",
             None, "http://notnet/", "http://a.net"]
