@@ -31,6 +31,9 @@ TEMPLATES = {
     "rights-reserved": "all rights reserved",
 }
 
+#: Words that have to stand as they are, as they tell a licence from a similar one.
+DECISIVE = {"cc-by-nc": "by nc"}
+
 
 def _places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     """Where the words of ``phrase`` stand one after another."""
@@ -68,27 +71,30 @@ class TemplateIndex:
 
     A block for a template of ``n`` words is any ``2 n`` consecutive words, or
     a whole shorter text. It matches if it has at least ``share`` of the
-    template's distinct words. The words of a template are ordered by their
+    template's distinct words and, if ``decisive`` has words for the template,
+    these one after another. The words of a template are ordered by their
     frequency in the corpus, rarest first. A matching block has one of the
     first few (prefix filter), so only the blocks around those are compared.
     """
 
-    def __init__(self, templates: Mapping[str, str], frequency: Mapping[int, int], share: float):
+    def __init__(self, templates: Mapping[str, str], frequency: Mapping[int, int], share: float,
+                 decisive: Mapping[str, str]):
         self.parts = []
         for name, text in templates.items():
             hashes = hash_words(text.split())
             ordered = np.array(sorted({int(h) for h in hashes}, key=lambda h: (frequency.get(h, 0), h)), np.uint64)
             needed = math.ceil(share * len(ordered) - 1e-9)
-            self.parts.append((name, len(hashes), ordered, needed))
-        self.prefix = np.unique(np.concatenate([o[:len(o) - need + 1] for _, _, o, need in self.parts]))
+            self.parts.append((name, len(hashes), ordered, needed, hash_words(decisive.get(name, "").split())))
+        self.prefix = np.unique(np.concatenate([o[:len(o) - need + 1] for _, _, o, need, _ in self.parts]))
 
     def search(self, found: Words) -> list[tuple[int, str, float]]:
         """Matches in a batch of texts: number of the text, name of the template, share of its words."""
         place = np.minimum(np.searchsorted(self.prefix, found.hashes), len(self.prefix) - 1)
         seen = np.flatnonzero(self.prefix[place] == found.hashes)
         out = []
-        for name, length, ordered, needed in self.parts:
+        for name, length, ordered, needed, phrase in self.parts:
             own = seen[np.isin(found.hashes[seen], ordered[:len(ordered) - needed + 1])]
+            phrases = _places(found.hashes, phrase) if len(phrase) and len(own) else None
             for low in range(0, len(own), 4096):
                 at = own[low:low + 4096]
                 text = np.searchsorted(found.first, at, side="right") - 1
@@ -98,6 +104,10 @@ class TemplateIndex:
                 held = np.zeros((len(at), 2 * length), np.int32)
                 for word in ordered:
                     held += _in_spans((words == word) & inside, 2 * length)
+                if phrases is not None:
+                    ends = around + len(phrase) <= found.first[text + 1][:, None]
+                    whole = _in_spans(np.isin(around, phrases) & inside & ends, 2 * length - len(phrase) + 1)
+                    held *= whole[:, :2 * length]
                 most = held.max(axis=1)
                 out += [(int(t), name, int(m) / len(ordered)) for t, m in zip(text, most) if m >= needed]
         return out
@@ -105,21 +115,22 @@ class TemplateIndex:
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                   phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES,
-                  share: float = 0.8) -> DataFrame:
+                  share: float = 0.8, decisive: Mapping[str, str] = DECISIVE) -> DataFrame:
     """Licence phrases and texts of each document.
 
     Columns: ``id``; ``n_words``; ``n_base``, the places where a phrase's words
     stand one after another; ``first_word`` and ``last_word``, the first and
     last such place (words count from 0; null without one); ``base_labels``,
     what the phrases stand for; ``labels``, these and the names of templates of
-    which a block holds at least ``share`` of the words (see ``TemplateIndex``); ``score``, 1 with a phrase, else the largest such
+    which a block holds at least ``share`` of the words and all ``decisive``
+    ones (see ``TemplateIndex``); ``score``, 1 with a phrase, else the largest such
     share, else 0. Labels are distinct, sorted and joined by commas.
 
     A null text counts as empty: no words, no labels. One row per input row,
     repeated rows included; further columns of ``docs`` are ignored.
     """
     frequency = word_frequencies(docs, text_col, " ".join(templates.values()).split())
-    index = TemplateIndex(templates, frequency, share)
+    index = TemplateIndex(templates, frequency, share, decisive)
     wanted = [(hash_words(phrase.split()), label) for phrase, label in phrases.items()]
     columns = {"n_words": "long", "n_base": "long", "first_word": "long", "last_word": "long",
                "base_labels": "string", "labels": "string", "score": "double"}

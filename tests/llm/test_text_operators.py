@@ -245,6 +245,12 @@ def test_licence_texts_are_found_wherever_they_begin(spark):
     assert [r["labels"] for r in find_licences(docs).collect()] == ["rights-reserved"] * 6
 
 
+def test_similar_licences_are_told_apart(spark):
+    docs = table(spark, ["Licensed under CC BY 4.0", "Licensed under CC BY-NC 4.0", "Released under CC BY-NC"])
+    labels = [r["labels"] for r in find_licences(docs).orderBy("doc_id").collect()]
+    assert labels == ["cc-by", "cc-by,cc-by-nc", "cc-by,cc-by-nc"]
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://a.net/x", "https://EXAMPLE.net/en/1?q#f", "http://b.example.com/de/2", "http://x.org/fr/", "net/",
             None, "http://notnet/", "http://a.net"]
