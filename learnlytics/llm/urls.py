@@ -33,28 +33,31 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return F.coalesce(*[F.when(fits(rule), rule) for rule in longest], F.lit(None).cast("string"))
 
 
-def path_templates(shapes: DataFrame, depth: int, least_share: float, similar: float) -> DataFrame:
+def path_templates(shapes: DataFrame, depth: int, similar: float) -> DataFrame:
     """Grow the template tree of every host, from the root down.
 
-    ``shapes`` counts pages, and those that rules block, by ``host`` and
-    ``segments``. Below each branch a segment becomes a wildcard if few of the
-    branch's pages have it, or if its share of blocked pages does not differ
-    from that of its siblings by more than ``similar`` standard deviations;
-    such branches are merged.
+    ``shapes`` counts pages that rules judge (``labelled``), and those that
+    they block, by ``host`` and ``segments``. Below each branch, segments whose
+    share of blocked pages does not differ from that of their siblings by more
+    than ``similar`` standard deviations become one wildcard. Only labelled
+    pages are compared. Segments without any say nothing about the others, nor
+    the others about them: they become a wildcard of their own, ``?``.
     """
     rows = shapes.withColumn("template", F.lit(""))
     for level in range(depth):
         rows = rows.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
-        branch = rows.groupBy("host", "template", "segment").agg(F.sum("pages").alias("n"), F.sum("blocked").alias("b"))
-        parent = rows.groupBy("host", "template").agg(F.sum("pages").alias("all_n"), F.sum("blocked").alias("all_b"))
-        rest_n, rest_b = F.col("all_n") - F.col("n"), F.col("all_b") - F.col("b")
-        usual = F.col("all_b") / F.col("all_n")
-        spread = F.sqrt(usual * (1 - usual) * (1 / F.col("n") + 1 / F.greatest(rest_n, F.lit(1))))
-        apart = F.abs(F.col("b") / F.col("n") - rest_b / F.greatest(rest_n, F.lit(1))) > similar * spread
-        own = (F.col("n") >= least_share * F.col("all_n")) & apart & (rest_n > 0)
+        branch = rows.groupBy("host", "template", "segment").agg(
+            F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
+        parent = rows.groupBy("host", "template").agg(F.sum("labelled").alias("all_n"), F.sum("blocked").alias("all_b"))
+        n, rest_n = F.greatest("n", F.lit(1)), F.greatest(F.col("all_n") - F.col("n"), F.lit(1))
+        usual = F.col("all_b") / F.greatest("all_n", F.lit(1))
+        spread = F.sqrt(usual * (1 - usual) * (1 / n + 1 / rest_n))
+        apart = F.abs(F.col("b") / n - (F.col("all_b") - F.col("b")) / rest_n) > similar * spread
+        own = (F.col("all_n") > F.col("n")) & apart
         named = branch.join(parent, ["host", "template"]).select(
             "host", "template", "segment",
-            F.when((F.col("segment") == "") | own, F.col("segment")).otherwise("*").alias("name"))
+            F.when(F.col("segment") == "", "").when(F.col("n") == 0, "?").when(own, F.col("segment"))
+            .otherwise("*").alias("name"))
         rows = saved(rows.join(named, ["host", "template", "segment"])
                      .withColumn("template", F.when(F.col("name") == "", F.col("template"))
                                  .otherwise(F.concat("template", F.lit("/"), "name")))
@@ -63,8 +66,8 @@ def path_templates(shapes: DataFrame, depth: int, least_share: float, similar: f
 
 
 def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", *,
-                rules: Mapping[str, str] = RULES, depth: int = 4, least_share: float = 0.02,
-                similar: float = 3.0, strength: float = 10.0, most_blocked: float = 0.5) -> DataFrame:
+                rules: Mapping[str, str] = RULES, depth: int = 4, similar: float = 3.0,
+                strength: float = 10.0, most_blocked: float = 0.5) -> DataFrame:
     """Verdict for every page: ``id, host, path, rule, verdict, template, purity``.
 
     The longest fitting rule decides (see ``matching_rule``). Pages that rules
@@ -73,7 +76,7 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     wildcards from the start, and those below ``depth`` don't count). A
     template is rejected if more than ``most_blocked`` of its labelled pages
     are blocked, smoothed by ``strength`` pages with the host's share of
-    blocked pages.
+    blocked pages. One without labelled pages has no ``purity`` and is allowed.
 
     A null url or one without ``://`` has an empty host and path. One row per
     input row, repeated rows included; further columns are ignored.
@@ -88,9 +91,10 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     shapes = judged.groupBy("host", "segments").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("by_rule") == "block").alias("blocked"),
         F.count("by_rule").alias("labelled"))
-    tree = path_templates(shapes, depth, least_share, similar)
+    tree = path_templates(shapes, depth, similar)
     hosts = tree.groupBy("host").agg((F.sum("blocked") / F.sum("pages")).alias("usual"))
-    purity = (F.sum("blocked") + strength * F.first("usual")) / (F.sum("labelled") + strength)
+    smoothed = (F.sum("blocked") + strength * F.first("usual")) / (F.sum("labelled") + strength)
+    purity = F.when(F.sum("labelled") > 0, smoothed)
     scored = tree.join(hosts, "host").groupBy("host", "template").agg(purity.alias("purity"))
     known = broadcast_bounded(saved(tree.select("host", "segments", "template")
                                     .join(scored, ["host", "template"]), "purity"))

@@ -251,6 +251,14 @@ def test_similar_licences_are_told_apart(spark):
     assert labels == ["cc-by", "cc-by,cc-by-nc", "cc-by,cc-by-nc"]
 
 
+def test_a_blocked_section_does_not_condemn_the_others(spark):
+    urls = [f"http://a.example.com/{'de' if k == 0 else 'part' + chr(97 + k % 26) + chr(97 + k // 26)}/page{n}x"
+            for k in range(100) for n in range(30)]
+    urls += [f"http://b.example.com/{part}/page{n}x" for part, pages in (("de", 90), ("shop", 10)) for n in range(pages)]
+    rows = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {(r["path"].startswith("/de/"), r["verdict"]) for r in rows} == {(True, "block"), (False, "allow")}
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://a.net/x", "https://EXAMPLE.net/en/1?q#f", "http://b.example.com/de/2", "http://x.org/fr/", "net/",
             None, "http://notnet/", "http://a.net"]
