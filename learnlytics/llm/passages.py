@@ -68,33 +68,100 @@ def _lost_words(batch: pa.RecordBatch, words: Words) -> np.ndarray:
 
 
 def _stretches(words_in_shingle: int, run: int, passage: int):
-    """Rows ``id, paragraph, start, length, key`` of the stretches of each text outside its ``lost`` lines."""
+    """Rows ``id, at, key``: the first word of each stretch outside the ``lost`` lines of its text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
             words = split_words(batch.column("text"))
             begin = stretch_starts(words, words_in_shingle, run, passage)
             lost = np.concatenate([[0], np.cumsum(_lost_words(batch, words))])
             begin = begin[lost[begin + run] == lost[begin]]
-            if not len(begin):
+            if len(begin):
+                row = np.searchsorted(words.first, begin, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(row)), pa.array((begin - words.first[row]).astype(np.int32)),
+                     pa.array(_chained(words, begin, run).view(np.int64))], names=["id", "at", "key"])
+    return rows
+
+
+def _binary(table: np.ndarray) -> pa.Array:
+    """Each row of ``table`` as one binary value."""
+    ends = (np.arange(len(table) + 1) * table.shape[1] * table.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(table), [None, pa.py_buffer(ends),
+                                                           pa.py_buffer(np.ascontiguousarray(table))])
+
+
+def _surroundings(run: int, reach: int):
+    """Rows ``id, at, key, before, after, places`` of the stretches that ``picked`` lists.
+
+    ``before`` and ``after`` are the hashes of the ``reach`` words on either
+    side, the nearest first; 0 stands for those beyond the text or in ``lost``
+    lines. For 0 to ``reach`` words more, ``places`` has the line and the
+    character in it at which the stretch then begins, and the characters from
+    its own beginning to the new one and to the new end.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            words = split_words(batch.column("text"))
+            picked = batch.column("picked")
+            row = np.repeat(np.arange(batch.num_rows), picked.value_lengths().to_numpy(zero_copy_only=False))
+            at, key = (picked.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("at", "key"))
+            begin = words.first[row] + at
+            # Rows with the same id may have different texts.
+            own = np.flatnonzero(begin + run <= words.first[row + 1])
+            own = own[_chained(words, begin[own], run).view(np.int64) == key[own]]
+            if not len(own):
                 continue
-            row = np.searchsorted(words.first, begin, side="right") - 1
-            after = np.append(words.at, len(data))[begin + run]
+            row, begin = row[own], begin[own]
+            low, high = words.first[row][:, None], words.first[row + 1][:, None]
+            more = np.arange(reach + 1)
+            left, right = begin[:, None] - more, begin[:, None] + run - 1 + more
+            hashes = np.where(_lost_words(batch, words), np.uint64(0), words.hashes)
+            first, last = np.maximum(left, low), np.minimum(right, high - 1)
+            before = np.where(left >= low, hashes[first], np.uint64(0))[:, 1:]
+            after = np.where(right < high, hashes[last], np.uint64(0))[:, 1:]
+
             chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             breaks = np.flatnonzero(data == ord("\n"))
-            line_end = np.append(breaks, len(data))[np.searchsorted(breaks, words.at[begin + run - 1])]
-            stop = chars[np.minimum(np.minimum(after, line_end), offsets[row + 1])]
-            start = chars[words.at[begin]]
-            before, earlier = np.searchsorted(breaks, words.at[begin]), np.searchsorted(breaks, offsets[row])
-            line = np.where(before > earlier, np.append(breaks, 0)[before - 1] + 1, offsets[row])
+            text = np.repeat(np.arange(batch.num_rows), words.counts)
+            passed, earlier = np.searchsorted(breaks, words.at), np.searchsorted(breaks, offsets[text])
+            line = np.where(passed > earlier, np.append(breaks, 0)[passed - 1] + 1, offsets[text])
+            line_end = np.minimum(np.append(breaks, len(data))[passed], offsets[text + 1])
+            start, stop = chars[words.at], chars[np.minimum(np.append(words.at[1:], len(data)), line_end)]
+            origin = start[begin][:, None]
+            places = np.concatenate([(passed - earlier)[first], (start - chars[line])[first], start[first] - origin,
+                                     stop[last] - origin], axis=1).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), pa.array((before - earlier).astype(np.int32)),
-                 pa.array((start - chars[line]).astype(np.int32)), pa.array((stop - start).astype(np.int32)),
-                 pa.array(_chained(words, begin, run).view(np.int64))],
-                names=["id", "paragraph", "start", "length", "key"])
+                [batch.column("id").take(pa.array(row)), pa.array(at[own]), pa.array(key[own]),
+                 _binary(before), _binary(after), _binary(places)],
+                names=["id", "at", "key", "before", "after", "places"])
     return rows
 
 
+def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches to remove, with the words on both sides that they share with the kept one."""
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        removed = batch.column("removed").to_numpy(zero_copy_only=False)
+
+        def table(column: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(batch.column(column).to_pylist()), kind).reshape(n, -1)
+
+        def common(side: str) -> np.ndarray:
+            own = table(side, np.uint64)
+            same = (own == table(f"kept_{side}", np.uint64)) & (own != 0)
+            return np.where(removed, np.logical_and.accumulate(same, axis=1).sum(axis=1), 0)
+
+        line, start, begin, end = np.split(table("places", np.int32), 4, axis=1)
+        row, back, on = np.arange(n), common("before"), common("after")
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(line[row, back]), pa.array(start[row, back]),
+             pa.array(end[row, on] - begin[row, back]), *[batch.column(c) for c in ("key", "kept_in", "removed")]],
+            names=["id", "paragraph", "start", "length", "class_id", "kept_in", "removed"])
+
+
 def _listed(rows: DataFrame, value: Column, purpose: str) -> DataFrame:
     """The values of each ``id`` as a set: ``gone_id, gone``; broadcast as long as they are few."""
     gone = saved(rows.groupBy(F.col("id").alias("gone_id")).agg(F.collect_set(value).alias("gone")), purpose)
@@ -103,16 +170,26 @@ def _listed(rows: DataFrame, value: Column, purpose: str) -> DataFrame:
 
 def _shared_stretches(docs: DataFrame, words: int, run: int, passage: int) -> DataFrame:
     """Stretches that occur in two documents or more; the one with the lowest id keeps its own."""
-    schema = T.StructType([docs.schema["id"], *(T.StructField(c, T.IntegerType()) for c in
-                                                ("paragraph", "start", "length")), T.StructField("key", T.LongType())])
+    name = docs.schema["id"].dataType.simpleString()
     found = saved(docs.where(F.length("text") >= 2 * passage - 1)
-                  .mapInArrow(_stretches(words, run, passage), schema), "stretches")
-    # Written first, so that a hot stretch can be split among tasks in the join.
-    shared = (found.groupBy("key").agg(F.min(F.struct("id")).alias("kept"), F.max(F.struct("id")).alias("last"))
-              .where(~F.col("kept").eqNullSafe(F.col("last"))).select("key", "kept"))
-    return found.join(broadcast_bounded(saved(shared, "shared")), "key").select(
-        "id", "paragraph", "start", "length", F.col("key").alias("class_id"), F.col("kept.id").alias("kept_in"),
-        (~F.col("id").eqNullSafe(F.col("kept.id"))).alias("removed"))
+                  .mapInArrow(_stretches(words, run, passage), f"id {name}, at int, key long"), "stretches")
+    # Written first, so that a hot stretch can be split among tasks in the joins.
+    shared = broadcast_bounded(saved(
+        found.groupBy("key").agg(F.min(F.struct("id", "at")).alias("kept"), F.max(F.struct("id")).alias("last"))
+        .where(~F.col("kept.id").eqNullSafe(F.col("last.id"))).select("key", "kept"), "shared"))
+    picked = _listed(found.join(shared, "key"), F.struct("at", "key"), "picked")
+    around = saved(docs.join(picked, docs["id"].eqNullSafe(picked["gone_id"]))
+                   .select("id", "text", "lost", F.col("gone").alias("picked"))
+                   .mapInArrow(_surroundings(run, max(passage - run, 1)),
+                               f"id {name}, at int, key long, before binary, after binary, places binary"), "around")
+    first = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("at") == F.col("kept.at"))
+    kept = saved(around.join(shared, "key").where(first).groupBy("key").agg(
+        F.first("id").alias("kept_in"), F.first("before").alias("kept_before"), F.first("after").alias("kept_after")),
+        "kept")
+    return (around.join(broadcast_bounded(kept, max_rows=100_000), "key")
+            .withColumn("removed", ~F.col("id").eqNullSafe(F.col("kept_in")))
+            .mapInArrow(_widened, f"id {name}, paragraph int, start int, length int, class_id long, "
+                                  f"kept_in {name}, removed boolean"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -129,8 +206,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     in two documents or more, inside longer paragraphs or across line breaks;
     all but the document with the lowest id lose it. Any ``passage`` equal words
     in a row contain a common stretch; a longer passage has several, which
-    overlap. Paragraphs marked as ``removed`` neither keep nor lose stretches. Up to ``passage - run`` words at either end of what two documents
-    share may lie outside them. Stretches inside a paragraph that is in the
+    overlap. Those to remove are widened to both sides, by up to ``passage -
+    run`` words, as far as the kept text has the same words, so that together
+    they cover all of a common passage. Paragraphs marked as ``removed``
+    neither keep nor lose stretches. Stretches inside a paragraph that is in the
     result with the same ``kept_in`` and ``removed`` are left out.
 
     ``kept_in`` is the id of the document that keeps the passage. ``paragraph``

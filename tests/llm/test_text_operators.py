@@ -104,13 +104,13 @@ def test_passages_inside_other_paragraphs_are_found_and_cut(spark):
     for r in found:
         lines = texts[r["doc_id"]].split("\n")[r["paragraph"]:]
         piece = "\n".join(lines)[r["start"]:r["start"] + r["length"]]
-        assert len(plain(piece)) == 25 and set(plain(piece)) <= set(sum(shared, []))
+        assert len(plain(piece)) == 25 or r["removed"] and len(plain(piece)) > 25
+        assert set(plain(piece)) <= set(sum(shared, []))
     left = {r["doc_id"]: r["text"] for r in remove_passages(docs, repeated_passages(docs)).collect()}
     assert [left[k] for k in (0, 2, 4, 5, 6)] == [texts[k] for k in (0, 2, 4, 5, 6)]
     for k in (1, 3):
         words = plain(texts[k])
-        assert [w for w in plain(left[k]) if w[0] != "s"] == [w for w in words if w[0] != "s"]
-        assert len(plain(left[k])) <= len(words) - 25
+        assert plain(left[k]) == [w for w in words if w[0] != "s"]
 
 
 def test_a_removed_paragraph_keeps_no_stretch_from_others(spark):
