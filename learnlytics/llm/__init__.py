@@ -2,6 +2,7 @@
 
 One module per operation: cleaning, near-duplicate search, passage
 deduplication, decontamination, mixing, language identification, licences,
-URL filtering, chat formatting and language-model scoring. ``jobs`` runs them
+URL filtering, chat formatting, language-model scoring, line quality, token
+alignment and importance resampling. ``jobs`` runs them
 over whole tables; nothing else in the library depends on this subpackage.
 """

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
@@ -10,10 +12,13 @@ from .cleaning import line_cleaning
 from .decontamination import benchmark_overlap
 from .languages import fit_languages, language
 from .licences import find_licences
+from .line_quality import fit_line_model, text_quality
 from .mixing import mix_sources
 from .near_duplicates import duplicate_classes
 from .passages import repeated_passages
+from .resampling import importance_resample
 from .scoring import fit_window_model, pseudo_likelihood
+from .token_alignment import TokenizerFile, align_tokens
 from .urls import filter_urls
 
 
@@ -21,6 +26,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _held_out() -> Column:
+    """A fixed third of all documents, which no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
 def run_line_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents survive line-first cleaning, with the counts behind the basic limits."""
     docs = _table(spark, tables_dir, "documents")
@@ -72,7 +82,32 @@ def run_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of them; ``held_out`` marks the others."""
     docs = _table(spark, tables_dir, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    model = fit_languages(docs.where(~held_out))
-    return (docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("l"))
+    model = fit_languages(docs.where(~_held_out()))
+    return (docs.select("doc_id", _held_out().alias("held_out"), language(F.col("text"), model).alias("l"))
             .select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.ambiguous"))
+
+
+def run_token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document.
+
+    ``tokenizers`` is the folder with both files; by default the environment
+    variable ``TOKENIZER_DIR`` names it.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    first, second = (TokenizerFile.read(os.path.join(folder, name))
+                     for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(_table(spark, tables_dir, "documents"), first, second)
+
+
+def run_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by its lines, learned from labels of two thirds of them."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    score = text_quality(F.col("text"), fit_line_model(docs, labels.where(~_held_out())))
+    return (docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def run_importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's wording; others have no rank."""
+    drawn = importance_resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

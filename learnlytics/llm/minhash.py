@@ -43,7 +43,7 @@ def shingles(words: Words, size: int) -> Words:
     total = np.zeros(n, np.uint64)
     for k in range(size):
         part = np.zeros(n, np.uint64)
-        part[:n - k] = words.hashes[k:]
+        part[:max(0, n - k)] = words.hashes[k:]
         total = total * np.uint64(0xD6E8FEB86659FD93) + np.where(at + k < end, part, np.uint64(0))
     keep = (at + size <= end) | (at == begin)
     return Words(mix(total[keep]), np.concatenate([[0], np.cumsum(keep)])[words.first])

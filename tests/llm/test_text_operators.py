@@ -61,6 +61,12 @@ def test_duplicate_classes_equal_brute_force(spark, texts):
     assert got == {i: (label[i], len(links[i])) for i in links}
 
 
+@pytest.mark.parametrize("few", [["one two three"], ["one two"], ["one"], ["a b c d", "a b c d", "a b c d e"]])
+def test_tables_of_very_short_texts_have_classes(spark, few):
+    got = {r["doc_id"]: r["class_id"] for r in duplicate_classes(table(spark, few)).collect()}
+    assert got == {i: few.index(t) for i, t in enumerate(few)}
+
+
 def test_large_groups_of_near_copies_are_compared_in_blocks(spark):
     rng = random.Random(9)
     words = sentence(rng, 200).split()
