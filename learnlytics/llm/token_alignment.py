@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from .scratch import saved
 from .words import slices
 
 _PRODUCTS = 1 << 22
+_WORD_END = re.compile(r"(?<=[!-~\w])(?= \S)")
+# The same within a token's bytes; a no-break space (C2 A0) ends no word.
+_WORD_END_BYTES = re.compile(rb"([!-~]|(?<!\xC2)[\x80-\xFF]) ")
 
 
 @dataclass
@@ -121,13 +126,21 @@ class TokenizerFile:
         return len(self.encoder()[1])
 
 
-def _digest(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, np.ndarray]) -> str:
-    """SHA-256 of the groups as text: ids by comma, ``|`` between both sides, ``;`` between groups."""
-    a, b = (x.astype(str).astype(object) for x in ids)
-    new = [np.concatenate([[True], g[1:] != g[:-1]]) for g in groups]
-    sides = np.concatenate([np.where(new[0], ";", ",") + a, np.where(new[1], "|", ",") + b])
-    order = np.argsort(np.concatenate([groups[0] * 2, groups[1] * 2 + 1]), kind="stable")
-    return hashlib.sha256("".join(sides[order])[1:].encode()).hexdigest()
+@lru_cache(maxsize=4)
+def _printed(sizes: tuple[int, int]) -> np.ndarray:
+    """Every id of both vocabularies in decimal, after a comma and after the sign that begins its side of a group."""
+    return np.array([f"{sign}{i}" for size, begin in zip(sizes, ";|") for sign in (",", begin) for i in range(size)],
+                    dtype=object)
+
+
+def _written_groups(found: Aligned, count: int, sizes: tuple[int, int]) -> list[str]:
+    """The groups of each text: ids by comma, ``|`` between both sides, ``;`` between groups."""
+    begins = [np.diff(g, prepend=-1) > 0 for g in found.group]
+    signed = np.concatenate([found.ids[0] + sizes[0] * begins[0], found.ids[1] + sizes[1] * begins[1] + 2 * sizes[0]])
+    order = np.argsort(np.concatenate([found.group[0] * 2, found.group[1] * 2 + 1]), kind="stable")
+    parts = _printed(sizes)[signed[order]].tolist()
+    edges = np.searchsorted(np.concatenate(found.text)[order], np.arange(count + 1)).tolist()
+    return ["".join(parts[low:high])[1:] for low, high in zip(edges[:-1], edges[1:])]
 
 
 @dataclass
@@ -154,15 +167,17 @@ def align(texts: list[str | None], first: TokenizerFile, second: TokenizerFile)
     for tokenizer in (first, second):
         encode, spelled = tokenizer.encoder()
         sides.append((encode([texts[i] for i in some]), spelled))
-    whole = [k for k, i in enumerate(some) if all(
-        b"".join(map(spelled.__getitem__, found[k])) == b" " + texts[i].encode() for found, spelled in sides)]
+    wanted = [b" " + texts[i].encode() for i in some]
+    kept = np.ones(len(some), bool)
+    for found, spelled in sides:
+        kept &= [b"".join(map(spelled.__getitem__, ids)) == text for ids, text in zip(found, wanted)]
     ids, text, matrices = [], [], []
     for found, spelled in sides:
-        token = np.concatenate([np.empty(0, np.int64), *[np.array(found[k], np.int64) for k in whole]])
-        lengths = np.array([len(s) for s in spelled])[token]
-        edges = np.concatenate([[0], np.cumsum(lengths)])
+        count = np.fromiter(map(len, found), np.int64, len(some))
+        token = np.fromiter(chain.from_iterable(found), np.int64, count.sum())[np.repeat(kept, count)]
+        edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, spelled), np.int64, len(spelled))[token])])
         ids.append(token)
-        text.append(np.repeat(np.array([some[k] for k in whole], np.int64), [len(found[k]) for k in whole]))
+        text.append(np.repeat(np.array(some, np.int64)[kept], count[kept]))
         matrices.append(Rows(edges, np.arange(edges[-1]), np.ones(edges[-1], np.int64)))
     a, b, shared = product(matrices[0], transposed(matrices[1], len(matrices[1].column)), len(ids[1]))
     # Sorted overlaps go down like stairs: both tokens change only where both tokenizers end one.
@@ -177,29 +192,49 @@ def align(texts: list[str | None], first: TokenizerFile, second: TokenizerFile)
     return Aligned(tuple(ids), tuple(text), tuple(group), (a, b, shared), (text_of, id_of, column, times))
 
 
+def _gathered(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the given ``rows`` of a ragged table, one after the other: the row's place and each cell's number."""
+    size = np.diff(first)[rows]
+    start = np.concatenate([[0], np.cumsum(size)])
+    return np.repeat(np.arange(len(rows)), size), np.arange(start[-1]) + np.repeat(first[rows] - start[:-1], size)
+
+
 def _aligned_texts(first: TokenizerFile, second: TokenizerFile):
+    """Align texts word by word: each different word of a batch is encoded and linked once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = second.size
-        for batch in slices(batches, "text", limit=1 << 20):
-            n = batch.num_rows
-            found = align(batch.column("text").to_pylist(), first, second)
-            cuts = [np.searchsorted(t, np.arange(n + 1)) for t in found.text]
-            linked = np.searchsorted(found.links[0], np.arange(n + 1))
-            text, a, b, times = found.links
-            groups = [g[c[1] - 1] - g[c[0]] + 1 if c[1] > c[0] else 0
-                      for g, c in ((found.group[0], cuts[0][i:i + 2]) for i in range(n))]
-            digests = ["" if low == high else _digest(
-                (found.ids[0][low:high], found.ids[1][cuts[1][i]:cuts[1][i + 1]]),
-                (found.group[0][low:high], found.group[1][cuts[1][i]:cuts[1][i + 1]]))
-                for i, (low, high) in enumerate(zip(cuts[0][:-1], cuts[0][1:]))]
-            totals = np.concatenate([[0], np.cumsum(times)])[linked]
-            overlaps = np.bincount(found.text[0][found.overlaps[0]], minlength=n)
-            offsets = pa.array(linked, pa.int32())
+        sizes = first.size, second.size
+        # A text can be cut before a space if no token of either vocabulary reaches from a word into it.
+        alone = not any(_WORD_END_BYTES.search(token) for t in (first, second) for token in t.encoder()[1])
+        for batch in slices(batches, "text"):
+            n, words = batch.num_rows, {}
+            cut = [(_WORD_END.split(f" {t}") if alone else [f" {t}"]) if t else [] for t in batch.column("text").to_pylist()]
+            used = np.array([words.setdefault(w, len(words)) for parts in cut for w in parts], np.int64)
+            text = np.repeat(np.arange(n), [len(parts) for parts in cut])
+            found = align([w[1:] for w in words], first, second)
+            tokens = np.stack([np.bincount(t, minlength=len(words)) for t in found.text])
+            whole = np.ones(n, bool)
+            whole[text[tokens[0][used] == 0]] = False
+            used, text = used[whole[text]], text[whole[text]]
+
+            def per_text(of_word: np.ndarray) -> pa.Array:
+                return pa.array(np.bincount(text, of_word[used], minlength=n).astype(np.int64))
+
+            written = _written_groups(found, len(words), sizes)
+            edges = np.searchsorted(text, np.arange(n + 1)).tolist()
+            digests = [hashlib.sha256(";".join([written[w] for w in used[low:high].tolist()]).encode()).hexdigest()
+                       if high > low else "" for low, high in zip(edges[:-1], edges[1:])]
+            groups = np.bincount(found.text[0][np.diff(found.group[0], prepend=-1) > 0], minlength=len(words))
+            overlaps = np.bincount(found.text[0][found.overlaps[0]], minlength=len(words))
+            word, a, b, times = found.links
+            part, at = _gathered(np.searchsorted(word, np.arange(len(words) + 1)), used)
+            wide = sizes[0] * sizes[1]
+            pairs, same = np.unique(text[part] * wide + a[at] * sizes[1] + b[at], return_inverse=True)
+            offsets = pa.array(np.searchsorted(pairs, np.arange(n + 1) * wide), pa.int32())
+            often = np.bincount(same, times[at], minlength=len(pairs)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(cuts[0])), pa.array(np.diff(cuts[1])), pa.array(groups, pa.int64()),
-                 pa.array(overlaps), pa.array(np.diff(totals)), pa.array(digests, pa.string()),
-                 pa.ListArray.from_arrays(offsets, pa.array(a * width + b)),
-                 pa.ListArray.from_arrays(offsets, pa.array(times))],
+                [batch.column("id"), per_text(tokens[0]), per_text(tokens[1]), per_text(groups), per_text(overlaps),
+                 per_text(np.bincount(word, times, minlength=len(words))), pa.array(digests, pa.string()),
+                 pa.ListArray.from_arrays(offsets, pa.array(pairs % wide)), pa.ListArray.from_arrays(offsets, pa.array(often))],
                 names=["id", "n_a", "n_b", "n_groups", "n_overlaps", "n_links", "groups_sha256", "pairs", "times"])
     return run
 
