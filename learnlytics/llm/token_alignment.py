@@ -98,7 +98,13 @@ def _encoder(kind: str, data: bytes) -> tuple[Callable[[list[str]], list[list[in
         table = [b""] * (max(names.values()) + 1)
         for name, token in names.items():
             table[token] = bytes(spelled[c] for c in name)
-        return lambda texts: [e.ids for e in bpe.encode_batch([f" {t}" for t in texts], add_special_tokens=False)], table
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            # An encoding holds far more than ids, so only some exist at a time.
+            return [e.ids for k in range(0, len(texts), 4096)
+                    for e in bpe.encode_batch([f" {t}" for t in texts[k:k + 4096]], add_special_tokens=False)]
+
+        return encode, table
     from sentencepiece import SentencePieceProcessor
     pieces = SentencePieceProcessor(model_proto=data)
     table = [bytes([int(pieces.id_to_piece(i)[3:-1], 16)]) if pieces.is_byte(i)
@@ -205,7 +211,7 @@ def _aligned_texts(first: TokenizerFile, second: TokenizerFile):
         sizes = first.size, second.size
         # A text can be cut before a space if no token of either vocabulary reaches from a word into it.
         alone = not any(_WORD_END_BYTES.search(token) for t in (first, second) for token in t.encoder()[1])
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", limit=2 << 20):
             n, words = batch.num_rows, {}
             cut = [(_WORD_END.split(f" {t}") if alone else [f" {t}"]) if t else [] for t in batch.column("text").to_pylist()]
             used = np.array([words.setdefault(w, len(words)) for parts in cut for w in parts], np.int64)
