@@ -1,7 +1,7 @@
 """SMOTE: synthetic minority rows on segments between near minority neighbours.
 
 Minority training rows get dense positions, seeded by enrolment; their exact 5 nearest
-other minority rows come from the block k-NN operator. Synthetic row ``s``
+other minority rows come from the pruned neighbour search. Synthetic row ``s``
 takes base ``s mod m`` (so every row is used about equally), a neighbour rank
 and a weight ``u`` drawn from seeded hashes of ``s``, and becomes
 ``x + u * (z - x)``. Everything is joins on positions; nothing is collected.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import md5_uniform
 from ..session import checkpoint_dir
-from .knn import block_topk
+from .near_rows import nearest_others
 from .search import ivf_self_topk
 from .split import positions_within
 
@@ -27,10 +27,9 @@ def smote(train: DataFrame, label: str = "label", features: str = "features",
           neighbours: str = "exact") -> DataFrame:
     """Training rows (synthetic false) plus synthetic minority rows until the labels balance.
 
-    ``neighbours`` 'exact' finds each minority row's true nearest neighbours
-    (work quadratic in the minority size, spread over block pairs); 'approx'
-    uses the inverted-file search with a calibrated recall, for minority
-    classes too large for the exact search.
+    ``neighbours`` 'exact' finds each minority row's true nearest neighbours,
+    comparing only cells of rows that can hold them; 'approx' uses the
+    inverted-file search with a calibrated recall.
     """
     if neighbours not in ("exact", "approx"):
         raise ValueError(f"neighbours must be 'exact' or 'approx', not {neighbours!r}")
@@ -53,8 +52,7 @@ def smote(train: DataFrame, label: str = "label", features: str = "features",
     rows = rows.select("pos", features).checkpoint()
     vectors = rows.select(F.col("pos").alias("id"), F.col(features).alias("vector"))
     if neighbours == "exact":
-        near = block_topk(vectors, vectors, k, metric="euclidean", exclude_self=True,
-                          sizes=(m, m))
+        near = nearest_others(vectors, k, seed=seed)
     else:
         near = ivf_self_topk(vectors, k, metric="euclidean", exclude_self=True, seed=seed)
     samples = spark.range(needed).select(
