@@ -1,8 +1,8 @@
 """Per-course aggregates and the course feature table.
 
-Every measure is a grouped aggregate over the whole table, so each big table
-is scanned once per measure with only the columns that measure needs, reduced
-map-side by the partial aggregate, and shuffled on the course key. The results
+Every measure is a grouped aggregate over the whole table. The click log is
+read once for all its measures, with only the columns they need, and reduced
+map-side by partial aggregates before the shuffle on the course key. The results
 are one row per course (a catalog-sized table), so the final joins are small.
 """
 
@@ -44,6 +44,24 @@ def course_resource_count(student_vle: DataFrame) -> DataFrame:
     return student_vle.groupBy(*CK).agg(F.count_distinct("id_site").alias("num_resources"))
 
 
+def course_clicks(student_vle: DataFrame) -> DataFrame:
+    """Mean clicks and distinct sites of each course with log rows, from one pass over the log.
+
+    Equals ``course_avg_clicks`` joined to ``course_resource_count``. Every log
+    row counts towards its student and towards its site; partial sums per
+    student and site are all that leaves the tasks that read the log.
+    """
+    student = F.struct(F.lit(True).alias("is_student"), F.col("id_student").cast("long").alias("key"),
+                       F.col("sum_click").cast("long").alias("clicks"))
+    site = F.struct(F.lit(False).alias("is_student"), F.col("id_site").cast("long").alias("key"),
+                    F.lit(None).cast("long").alias("clicks"))
+    sums = (student_vle.select(*CK, F.inline(F.array(student, site)))
+            .groupBy(*CK, "is_student", "key").agg(F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks")))
+    known = F.col("key").isNotNull()
+    return sums.groupBy(*CK).agg(F.avg(F.when(F.col("is_student") & known, F.col("clicks"))).alias("avg_clicks"),
+                                 F.count_if(~F.col("is_student") & known).alias("num_resources"))
+
+
 def course_assessment_stats(assessments: DataFrame, student_assessment: DataFrame) -> DataFrame:
     """Per course in assessments: defined assessments and the unweighted mean score.
 
@@ -88,18 +106,16 @@ def course_dropout_timing(student_info: DataFrame, student_registration: DataFra
             .select(*CK, F.coalesce(F.col("_day"), F.lit(0.0)).alias("avg_dropout_day")))
 
 
-def join_course_aggregates(courses: DataFrame, demographics: DataFrame, avg_clicks: DataFrame,
-                           resources: DataFrame, assessment_stats: DataFrame,
-                           dropout_timing: DataFrame | None) -> DataFrame:
+def join_course_aggregates(courses: DataFrame, demographics: DataFrame, clicks: DataFrame,
+                           assessment_stats: DataFrame, dropout_timing: DataFrame | None) -> DataFrame:
     """One row per course with enrolments; a measure with no row for the course becomes 0."""
     base = courses.select(*CK, F.col("module_presentation_length").alias("duration_days"))
     stats = assessment_stats.withColumn("_has_assessments", F.lit(True))
     joined = (base.join(demographics, CK, "inner")
-              .join(avg_clicks, CK, "left")
-              .join(resources, CK, "left")
+              .join(clicks, CK, "left")
               .join(stats, CK, "left"))
     cols = [*CK, "duration_days", "num_students", "dropout_rate", "pct_female", "avg_age",
-            F.coalesce("avg_clicks", F.lit(0.0)).alias("avg_clicks"),
+            F.when(F.col("num_resources").isNull(), F.lit(0.0)).otherwise(F.col("avg_clicks")).alias("avg_clicks"),
             F.coalesce("num_resources", F.lit(0)).cast("long").alias("num_resources"),
             F.coalesce("num_assessments", F.lit(0)).cast("long").alias("num_assessments"),
             F.when(F.col("_has_assessments").isNull(), F.lit(0.0))
@@ -116,8 +132,7 @@ def course_features(catalog: dict[str, DataFrame], with_dropout_day: bool = True
     timing = (course_dropout_timing(info, catalog["student_registration"])
               if with_dropout_day else None)
     return join_course_aggregates(
-        catalog["courses"], course_demographics(info), course_avg_clicks(vle),
-        course_resource_count(vle),
+        catalog["courses"], course_demographics(info), course_clicks(vle),
         course_assessment_stats(catalog["assessments"], catalog["student_assessment"]),
         timing)
 
@@ -311,7 +326,7 @@ WITH d AS ({COURSE_DEMOGRAPHICS_SQL}), k AS ({COURSE_AVG_CLICKS_SQL}),
      r AS ({COURSE_RESOURCE_COUNT_SQL}), s AS ({COURSE_ASSESSMENT_STATS_SQL}){day_cte}
 SELECT c.code_module, c.code_presentation, c.module_presentation_length AS duration_days,
        d.num_students, d.dropout_rate, d.pct_female, d.avg_age,
-       coalesce(k.avg_clicks, 0.0)::DOUBLE AS avg_clicks,
+       CASE WHEN r.num_resources IS NULL THEN 0.0 ELSE k.avg_clicks END::DOUBLE AS avg_clicks,
        coalesce(r.num_resources, 0)::BIGINT AS num_resources,
        coalesce(s.num_assessments, 0)::BIGINT AS num_assessments,
        CASE WHEN s.num_assessments IS NULL THEN 0.0 ELSE s.avg_score END::DOUBLE AS avg_score{day_col}

@@ -1,9 +1,8 @@
 """Regularised logistic regression of withdrawal and scoring with it.
 
 The objective is ``C * sum(log-loss) + 0.5 * |w|^2`` with a free intercept.
-MLlib minimises ``mean(log-loss) + regParam / 2 * |w|^2``, so the same
-minimiser is reached with ``regParam = 1 / (C * n)`` and no internal
-standardisation. Each L-BFGS step is a distributed gradient sum. The fitted
+With a few dozen features, one distributed sum gives its gradient and its
+Hessian, so Newton's method needs a handful of passes over the rows. The fitted
 numbers are few (one per feature), so scoring is a generated column
 expression, not a model transform.
 """
@@ -12,8 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ class LogisticCoefficients:
     names: tuple[str, ...]
     weights: tuple[float, ...]
     intercept: float
+    passes: int = 0
 
     def margin(self, column: str = "features") -> Column:
         expr = F.lit(self.intercept)
@@ -43,22 +43,62 @@ class LogisticCoefficients:
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def _newton_sums(matrix: DataFrame, features: str, label: str, weights: np.ndarray) -> np.ndarray:
+    """Log-loss, its gradient and its Hessian over all rows, in one row of numbers.
+
+    Each task sums up its own rows; what is shuffled and collected depends on
+    the number of features only.
+    """
+    size = len(weights)
+
+    def add_up(batches):
+        total = np.zeros(1 + size + size * size)
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, size - 1)
+            x = np.hstack([x, np.ones((len(x), 1))])
+            y, margin = batch.column("y").to_numpy(), x @ weights
+            p = 1.0 / (1.0 + np.exp(-np.clip(margin, -500, 500)))
+            total += np.concatenate([[(np.logaddexp(0.0, margin) - y * margin).sum()], x.T @ (p - y),
+                                     ((x * (p * (1.0 - p))[:, None]).T @ x).ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["i", "v"])
+
+    sums = (matrix.select(F.col(features).cast("array<double>").alias("x"), F.col(label).cast("double").alias("y"))
+            .mapInArrow(add_up, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toArrow())
+    out = np.zeros(1 + size + size * size)
+    out[sums.column("i").to_numpy()] = sums.column("v").to_numpy()
+    return out
+
+
 def fit_logistic(matrix: DataFrame, names: list[str], c: float = DEFAULT_C,
                  max_iter: int = DEFAULT_MAX_ITER, features: str = "features",
                  label: str = "label", tol: float = 1e-10) -> LogisticCoefficients:
-    """Fit the L2-regularised logistic regression on an array-of-doubles feature column."""
-    data = matrix.select(array_to_vector(F.col(features)).alias("_v"),
-                         F.col(label).cast("double").alias("_y"))
-    n = data.count()
-    if n == 0:
-        raise ValueError("cannot fit a model on no rows")
-    lr = LogisticRegression(featuresCol="_v", labelCol="_y", maxIter=max_iter,
-                            regParam=1.0 / (c * n), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, tol=tol,
-                            family="binomial")
-    model = lr.fit(data)
-    return LogisticCoefficients(tuple(names), tuple(float(x) for x in model.coefficients),
-                                float(model.intercept))
+    """Fit the L2-regularised logistic regression on an array-of-doubles feature column.
+
+    Newton's method: every pass over the rows gives the next coefficients, or
+    half the step if the last one went too far. It ends when no coefficient
+    moves by more than ``tol``, after ``max_iter`` passes at the latest.
+    """
+    size = len(names) + 1
+    free = np.append(np.full(size - 1, 1.0), 0.0)
+    weights, step, best, passes = np.zeros(size), np.zeros(size), np.inf, 0
+    while passes < max_iter:
+        passes += 1
+        sums = _newton_sums(matrix, features, label, weights)
+        if not sums[-1] and not sums[0]:
+            raise ValueError("cannot fit a model on no rows")
+        value = c * sums[0] + 0.5 * (free * weights ** 2).sum()
+        if value > best + 1e-9 * abs(best):
+            step = step / 2
+            weights = weights - step
+            continue
+        best = value
+        gradient = c * sums[1:size + 1] + free * weights
+        hessian = c * sums[size + 1:].reshape(size, size) + np.diag(free)
+        step = -np.linalg.lstsq(hessian, gradient, rcond=None)[0]
+        weights = weights + step
+        if np.abs(step).max() <= tol:
+            break
+    return LogisticCoefficients(tuple(names), tuple(float(w) for w in weights[:-1]), float(weights[-1]), passes)
 
 
 def predict(df: DataFrame, coefficients: LogisticCoefficients,

@@ -62,8 +62,7 @@ def run_join_course_aggregates(spark: SparkSession, tables_dir: str) -> DataFram
     cat = load_catalog(spark, tables_dir, COURSE_TABLES)
     info, vle = cat["student_info"], cat["student_vle"]
     return C.join_course_aggregates(
-        cat["courses"], C.course_demographics(info), C.course_avg_clicks(vle),
-        C.course_resource_count(vle),
+        cat["courses"], C.course_demographics(info), C.course_clicks(vle),
         C.course_assessment_stats(cat["assessments"], cat["student_assessment"]),
         C.course_dropout_timing(info, cat["student_registration"]))
 

@@ -1,9 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnlytics.operators import course as C
 from learnlytics.plans import course_jobs as J
+from learnlytics.schemas import SCHEMAS
 
 from .conftest import duck_for, normalise
 from .fixtures import hand_catalog
@@ -30,6 +33,29 @@ def test_avg_score_null_when_submissions_have_no_score(spark):
     assert row["avg_score"] is None
 
 
+def test_click_measures_of_odd_log_rows(spark):
+    """Null students, sites and clicks, and ids beyond 32 bits; all rows are made up."""
+    big = 2 ** 40
+    rows = [("X", "2013J", 1, big, 1, 4, None), ("X", "2013J", 1, big + 1, 1, None, None), ("X", "2013J", big, 7, 1, 2, None),
+            ("X", "2013J", None, 7, 1, 50, None), ("Y", "2013J", None, 7, 1, 5, None), ("Z", "2013J", 2, None, 1, None, None)]
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in SCHEMAS["student_vle"]])
+    got = {r[0]: tuple(r[2:]) for r in C.course_clicks(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"X": (3.0, 3), "Y": (None, 1), "Z": (0.0, 0)}
+
+
+def test_unknown_students_leave_mean_clicks_open(spark):
+    cat = hand_catalog(spark)
+    cat["student_vle"] = cat["student_vle"].withColumn("id_student", F.lit(None).cast("long"))
+    got = {r["code_module"]: r["avg_clicks"] for r in C.course_features(cat).collect()}
+    assert got == {"X": None, "Y": 0.0}
+
+
+def test_course_features_read_the_click_log_once(spark, data_root):
+    plan = J.run_course_features(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "id_site" in line]) == 1
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "sum_click" in line]) == 1
+
+
 CASES = [("course_demographics", C.COURSE_DEMOGRAPHICS_SQL),
          ("course_avg_clicks", C.COURSE_AVG_CLICKS_SQL),
          ("course_resource_count", C.COURSE_RESOURCE_COUNT_SQL),

@@ -130,7 +130,20 @@ def test_logistic_fit_matches_newton(spark):
     coef = fit_logistic(df, ["a", "b", "c"], c=0.05)
     want = _newton(x, y, 0.05)
     got = np.array(list(coef.weights) + [coef.intercept])
-    assert np.abs(got - want).max() < 1e-6
+    assert np.abs(got - want).max() < 1e-9
+    assert coef.passes <= 10
+
+
+def test_logistic_fit_shortens_steps_that_go_too_far(spark):
+    # Made-up rows that one feature separates: full Newton steps overshoot without much regularisation.
+    x = np.array([[-30.0], [-1.0], [1.0], [40.0], [2.0], [-2.0]])
+    y = np.array([0, 0, 1, 1, 0, 1])
+    df = spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, y)], "features array<double>, label int")
+    coef = fit_logistic(df, ["a"], c=1000.0)
+    p = 1 / (1 + np.exp(-(x[:, 0] * coef.weights[0] + coef.intercept)))
+    assert abs(1000 * (p - y).sum()) < 1e-5 and abs(1000 * ((p - y) * x[:, 0]).sum() + coef.weights[0]) < 1e-5
+    with pytest.raises(ValueError):
+        fit_logistic(df.where("label > 5"), ["a"])
 
 
 def row_probability(coef):

@@ -67,6 +67,18 @@ def test_engagement_stream_survives_a_restart(spark, data_root):
     assert got == want
 
 
+@pytest.mark.parametrize("job, sql", [(SJ.run_activity_features_stream, A.ACTIVITY_AGGREGATES_SQL),
+                                      (SJ.run_course_engagement_stream, SJ.COURSE_ENGAGEMENT_STREAM_SQL)])
+def test_streams_read_one_file_or_a_folder_of_files(spark, data_root, job, sql):
+    tables, folder = os.path.join(data_root, "sf0.001"), new_scratch_path(spark, "tables")
+    read_table(spark, tables, "student_vle").repartition(3).write.parquet(f"{folder}/student_vle.parquet")
+    want = normalise(duck_for(tables).execute(sql).fetchall())
+    assert normalise(job(spark, tables).collect()) == want
+    assert normalise(job(spark, folder).collect()) == want
+    with pytest.raises(FileNotFoundError):
+        job(spark, f"{folder}/none")
+
+
 def test_ingest_quarantines_incomplete_keys_and_reruns(spark):
     raw = new_scratch_path(spark, "raw")
     # Made-up rows: one with a missing student id.
