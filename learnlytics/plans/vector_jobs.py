@@ -16,6 +16,7 @@ from ..operators import embed as EM
 from ..operators import search as SE
 from ..operators.scale import minmax_scale
 from ..operators.store import VectorStore
+from ..operators.vector_index import VectorIndex
 from ..schemas import CK, COURSE_FEATURE_COLUMNS
 from ..session import new_scratch_path
 from ..sources import roundtrip as RT
@@ -71,6 +72,14 @@ def run_cosine_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.cosine_topk(_embeddings(spark, tables_dir), None, 5)
 
 
+def run_indexed_vector_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five stored vectors nearest the first one, from a saved index that is loaded again."""
+    store, path = _embeddings(spark, tables_dir), new_scratch_path(spark, "vector-index")
+    VectorIndex.build(store, path)
+    first = store.agg(F.min("vec_id")).first()[0]
+    return VectorIndex.load(spark, path).search(SE.vector_of(store, "vec_id", first, "embedding"), 5)
+
+
 def run_all_pairs_vector_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.all_pairs_topk(_embeddings(spark, tables_dir), 5)
 
