@@ -219,6 +219,39 @@ def train_dropout_model(spark: SparkSession, tables_dir: str, model_dir: str | N
     return _metric_rows(spark, values + _hold_out_metrics(test_scored))
 
 
+def compare_training_options(spark: SparkSession, tables_dir: str, cutoff: int = DEFAULT_CUTOFF,
+                             seed: int = DEFAULT_SEED, test_share: float = DEFAULT_TEST_SHARE) -> DataFrame:
+    """Hold-out metrics of the model with scaling, oversampling and stratification each on and off.
+
+    Every setting has two rows: class 1 from the tuned threshold on, or when it
+    is the more probable one. Settings with the same stratification share a
+    hold-out. ``fit_rows`` counts synthetic rows too; ``roc_auc`` is null if the
+    hold-out has one label only. No model is saved.
+    """
+    features = _features(spark, tables_dir, cutoff)
+    codes = _checkpoint(spark, EN.ordinal_encode(features))
+    matrix, found = _checkpoint(spark, _matrix(features, codes)), []
+    for stratified in (True, False):
+        split = _checkpoint(spark, _hold_out(matrix, seed, test_share, stratified))
+        train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+        sizes = {(r["split"], r["label"]): r["count"] for r in split.groupBy("split", "label").count().collect()}
+        by_label = [n for (part, _), n in sizes.items() if part == "train"]
+        test_labels = [n for (part, _), n in sizes.items() if part == "test"]
+        for scaled, oversampled in ((True, True), (True, False), (False, True), (False, False)):
+            model = _fit(train, codes, seed, scale=scaled, oversample=oversampled)
+            scored = _checkpoint(spark, model.score_matrix(test))
+            auc = M.roc_auc(scored).first()["roc_auc"] if len(test_labels) == 2 else None
+            for tuned in (True, False):
+                likelier = scored if tuned else scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+                m = M.binary_metrics(likelier).first()
+                found.append((scaled, oversampled, stratified, tuned,
+                              2 * max(by_label) if oversampled else sum(by_label), sum(test_labels),
+                              m["accuracy"], m["precision"], m["recall"], m["f1"], auc))
+    return spark.createDataFrame(found, "scaled boolean, oversampled boolean, stratified boolean, tuned_threshold boolean, "
+                                 "fit_rows long, test_rows long, accuracy double, precision double, recall double, "
+                                 "f1 double, roc_auc double")
+
+
 def _scored_hold_out(spark: SparkSession, tables_dir: str, model_dir: str | None, cutoff: int, seed: int,
                      test_share: float, stratify: bool) -> DataFrame:
     """The hold-out of the training run, rebuilt from the tables and scored by the saved model."""

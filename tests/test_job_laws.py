@@ -171,3 +171,19 @@ def test_approximate_quantiles_and_counts(spark, small):
     approx = {(r[0], r[1]): r[2] for r in CJ.run_approx_course_resource_count(spark, small).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_training_options_agree_with_the_training_job(spark, small, tmp_path):
+    rows = {tuple(r[:4]): r for r in MJ.compare_training_options(spark, small).collect()}
+    assert len(rows) == 16
+    trained = {r["metric"]: r["value"] for r in MJ.train_dropout_model(spark, small, str(tmp_path / "model")).collect()}
+    full, total = rows[True, True, True, True], MJ.run_split_summary(spark, small).first()
+    for name in ("accuracy", "precision", "recall", "f1", "roc_auc"):
+        assert abs(full[name] - trained[name]) < 1e-9
+    for (scaled, oversampled, stratified, tuned), row in rows.items():
+        assert row["test_rows"] == total["test_rows"]
+        if not oversampled:
+            assert row["fit_rows"] + row["test_rows"] == total["train_rows"] + total["test_rows"]
+        if tuned:
+            other = rows[scaled, oversampled, stratified, False]
+            assert other["roc_auc"] == row["roc_auc"] and row["recall"] >= other["recall"]
