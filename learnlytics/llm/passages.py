@@ -8,7 +8,7 @@ from itertools import accumulate, compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,76 +90,75 @@ def _binary(table: np.ndarray) -> pa.Array:
                                                            pa.py_buffer(np.ascontiguousarray(table))])
 
 
-def _surroundings(run: int, reach: int):
-    """Rows ``id, at, key, before, after, places`` of the stretches that ``picked`` lists.
+def _asked(batch: pa.RecordBatch, words: Words, run: int) -> tuple[np.ndarray, pa.StructArray, np.ndarray, np.ndarray]:
+    """The ``asked`` runs of words that a text has: row, run, first word and the word after the last."""
+    asked = batch.column("asked")
+    row = np.repeat(np.arange(batch.num_rows), asked.value_lengths().to_numpy(zero_copy_only=False))
+    runs = asked.flatten()
+    low, high, key = (runs.field(c).to_numpy(zero_copy_only=False) for c in ("low", "high", "key"))
+    begin, end = words.first[row] + low, words.first[row] + high
+    # Rows with the same id may have different texts.
+    own = np.flatnonzero(end <= words.first[row + 1])
+    own = own[_chained(words, begin[own], run).view(np.int64) == key[own]]
+    return row[own], runs.take(pa.array(own)), begin[own], end[own]
 
-    ``before`` and ``after`` are the hashes of the ``reach`` words on either
+
+def _contexts(run: int, reach: int):
+    """Rows ``id, low, high, key, before, after`` of the asked runs.
+
+    ``before`` and ``after`` are short hashes of the ``reach`` words on either
     side, the nearest first; 0 stands for those beyond the text or in ``lost``
-    lines. For 0 to ``reach`` words more, ``places`` has the line and the
-    character in it at which the stretch then begins, and the characters from
-    its own beginning to the new one and to the new end.
+    lines.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
             words = split_words(batch.column("text"))
-            picked = batch.column("picked")
-            row = np.repeat(np.arange(batch.num_rows), picked.value_lengths().to_numpy(zero_copy_only=False))
-            at, key = (picked.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("at", "key"))
-            begin = words.first[row] + at
-            # Rows with the same id may have different texts.
-            own = np.flatnonzero(begin + run <= words.first[row + 1])
-            own = own[_chained(words, begin[own], run).view(np.int64) == key[own]]
-            if not len(own):
-                continue
-            row, begin = row[own], begin[own]
-            low, high = words.first[row][:, None], words.first[row + 1][:, None]
-            more = np.arange(reach + 1)
-            left, right = begin[:, None] - more, begin[:, None] + run - 1 + more
-            hashes = np.where(_lost_words(batch, words), np.uint64(0), words.hashes)
-            first, last = np.maximum(left, low), np.minimum(right, high - 1)
-            before = np.where(left >= low, hashes[first], np.uint64(0))[:, 1:]
-            after = np.where(right < high, hashes[last], np.uint64(0))[:, 1:]
-
-            chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            breaks = np.flatnonzero(data == ord("\n"))
-            text = np.repeat(np.arange(batch.num_rows), words.counts)
-            passed, earlier = np.searchsorted(breaks, words.at), np.searchsorted(breaks, offsets[text])
-            line = np.where(passed > earlier, np.append(breaks, 0)[passed - 1] + 1, offsets[text])
-            line_end = np.minimum(np.append(breaks, len(data))[passed], offsets[text + 1])
-            start, stop = chars[words.at], chars[np.minimum(np.append(words.at[1:], len(data)), line_end)]
-            origin = start[begin][:, None]
-            places = np.concatenate([(passed - earlier)[first], (start - chars[line])[first], start[first] - origin,
-                                     stop[last] - origin], axis=1).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), pa.array(at[own]), pa.array(key[own]),
-                 _binary(before), _binary(after), _binary(places)],
-                names=["id", "at", "key", "before", "after", "places"])
+            row, runs, begin, end = _asked(batch, words, run)
+            if len(row):
+                short = np.where(_lost_words(batch, words), 0, (words.hashes >> np.uint64(32)) | np.uint64(1)).astype(np.uint32)
+                more, last = np.arange(reach), len(short) - 1
+                left, right = begin[:, None] - 1 - more, end[:, None] + more
+                before = np.where(left >= words.first[row][:, None], short[np.maximum(left, 0)], np.uint32(0))
+                after = np.where(right < words.first[row + 1][:, None], short[np.minimum(right, last)], np.uint32(0))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(row)), *[runs.field(c) for c in ("low", "high", "key")],
+                     _binary(before), _binary(after)], names=["id", "low", "high", "key", "before", "after"])
     return rows
 
 
-def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches to remove, with the words on both sides that they share with the kept one."""
-    for batch in batches:
-        n = batch.num_rows
-        if not n:
-            continue
-        removed = batch.column("removed").to_numpy(zero_copy_only=False)
-
-        def table(column: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(batch.column(column).to_pylist()), kind).reshape(n, -1)
+@F.arrow_udf(T.IntegerType())
+def _common(own: pa.Array, kept: pa.Array) -> pa.Array:
+    """How many of the nearest words two contexts have in common."""
+    if not len(own):
+        return pa.array([], pa.int32())
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(len(own), -1) for x in (own, kept))
+    return pa.array(np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1).astype(np.int32))
 
-        def common(side: str) -> np.ndarray:
-            own = table(side, np.uint64)
-            same = (own == table(f"kept_{side}", np.uint64)) & (own != 0)
-            return np.where(removed, np.logical_and.accumulate(same, axis=1).sum(axis=1), 0)
 
-        line, start, begin, end = np.split(table("places", np.int32), 4, axis=1)
-        row, back, on = np.arange(n), common("before"), common("after")
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(line[row, back]), pa.array(start[row, back]),
-             pa.array(end[row, on] - begin[row, back]), *[batch.column(c) for c in ("key", "kept_in", "removed")]],
-            names=["id", "paragraph", "start", "length", "class_id", "kept_in", "removed"])
+def _located(run: int):
+    """The asked runs of words, widened by ``back`` and ``on`` words, as lines and characters."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            words = split_words(batch.column("text"))
+            row, runs, begin, end = _asked(batch, words, run)
+            if not len(row):
+                continue
+            back, on = (runs.field(c).to_numpy(zero_copy_only=False) for c in ("back", "on"))
+            first, last = words.at[begin - back], end + on - 1
+            chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            breaks = np.append(np.flatnonzero(data == ord("\n")), len(data))
+            # A passage ends where the next word or the line of its last word does.
+            stop = np.minimum(np.append(words.at, len(data))[last + 1], breaks[np.searchsorted(breaks, words.at[last])])
+            stop = np.minimum(stop, offsets[row + 1])
+            passed, earlier = np.searchsorted(breaks, first), np.searchsorted(breaks, offsets[row])
+            line = np.where(passed > earlier, breaks[passed - 1] + 1, offsets[row])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row)),
+                 *[pa.array(x.astype(np.int32)) for x in (passed - earlier, chars[first] - chars[line], chars[stop] - chars[first])],
+                 *[runs.field(c) for c in ("key", "kept_in", "removed")]],
+                names=["id", "paragraph", "start", "length", "class_id", "kept_in", "removed"])
+    return rows
 
 
 def _listed(rows: DataFrame, value: Column, purpose: str) -> DataFrame:
@@ -168,8 +167,22 @@ def _listed(rows: DataFrame, value: Column, purpose: str) -> DataFrame:
     return F.broadcast(gone) if (gone.agg(F.sum(F.size("gone"))).first()[0] or 0) <= 1_000_000 else gone
 
 
+def _chains(stretches: DataFrame, run: int) -> DataFrame:
+    """Overlapping stretches that repeat one place of the kept text, as one: ``id, low, high, key, kept_in, kept_low``.
+
+    ``low`` is the first word and ``high`` the one after the last; ``key`` is
+    the first stretch.
+    """
+    along = Window.partitionBy("id", "kept_in", "shift").orderBy("at")
+    begins = F.coalesce(F.col("at") > F.lag("at").over(along) + run, F.lit(True))
+    numbered = stretches.withColumn("begins", begins.cast("int")).withColumn("chain", F.sum("begins").over(along))
+    return (numbered.groupBy("id", "kept_in", "shift", "chain")
+            .agg(F.min("at").alias("low"), (F.max("at") + run).alias("high"), F.min_by("key", "at").alias("key"))
+            .select("id", "low", "high", "key", "kept_in", (F.col("low") - F.col("shift")).alias("kept_low")))
+
+
 def _shared_stretches(docs: DataFrame, words: int, run: int, passage: int) -> DataFrame:
-    """Stretches that occur in two documents or more; the one with the lowest id keeps its own."""
+    """Runs of words that stand in two documents or more; the one with the lowest id keeps its own."""
     name = docs.schema["id"].dataType.simpleString()
     found = saved(docs.where(F.length("text") >= 2 * passage - 1)
                   .mapInArrow(_stretches(words, run, passage), f"id {name}, at int, key long"), "stretches")
@@ -177,19 +190,34 @@ def _shared_stretches(docs: DataFrame, words: int, run: int, passage: int) -> Da
     shared = broadcast_bounded(saved(
         found.groupBy("key").agg(F.min(F.struct("id", "at")).alias("kept"), F.max(F.struct("id")).alias("last"))
         .where(~F.col("kept.id").eqNullSafe(F.col("last.id"))).select("key", "kept"), "shared"))
-    picked = _listed(found.join(shared, "key"), F.struct("at", "key"), "picked")
-    around = saved(docs.join(picked, docs["id"].eqNullSafe(picked["gone_id"]))
-                   .select("id", "text", "lost", F.col("gone").alias("picked"))
-                   .mapInArrow(_surroundings(run, max(passage - run, 1)),
-                               f"id {name}, at int, key long, before binary, after binary, places binary"), "around")
-    first = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("at") == F.col("kept.at"))
-    kept = saved(around.join(shared, "key").where(first).groupBy("key").agg(
-        F.first("id").alias("kept_in"), F.first("before").alias("kept_before"), F.first("after").alias("kept_after")),
-        "kept")
-    return (around.join(broadcast_bounded(kept, max_rows=100_000), "key")
-            .withColumn("removed", ~F.col("id").eqNullSafe(F.col("kept_in")))
-            .mapInArrow(_widened, f"id {name}, paragraph int, start int, length int, class_id long, "
-                                  f"kept_in {name}, removed boolean"))
+    chains = saved(_chains(found.join(shared, "key").select("id", "at", "key", F.col("kept.id").alias("kept_in"),
+                                                            (F.col("at") - F.col("kept.at")).alias("shift")), run)
+                   .withColumn("removed", ~F.col("id").eqNullSafe(F.col("kept_in")))
+                   .withColumn("kept_high", F.col("kept_low") + F.col("high") - F.col("low")), "chains")
+    lost, place = chains.where("removed"), ["low", "high", "key"]
+    ends = lost.select("id", *place).union(lost.select("kept_in", "kept_low", "kept_high", "key")).distinct()
+    contexts = saved(_with_asked(docs, ends, F.struct(*place), "ends").mapInArrow(
+        _contexts(run, max(passage - run, 1)), f"id {name}, low int, high int, key long, before binary, after binary")
+        .dropDuplicates(["id", *place]), "contexts")
+    own, kept = contexts.alias("o"), contexts.alias("k")
+    wide = (lost.alias("c")
+            .join(own, F.col("c.id").eqNullSafe(F.col("o.id")) & (F.col("c.low") == F.col("o.low"))
+                  & (F.col("c.high") == F.col("o.high")) & (F.col("c.key") == F.col("o.key")))
+            .join(kept, F.col("c.kept_in").eqNullSafe(F.col("k.id")) & (F.col("c.kept_low") == F.col("k.low"))
+                  & (F.col("c.kept_high") == F.col("k.high")) & (F.col("c.key") == F.col("k.key")))
+            .select("c.*", _common(F.col("o.before"), F.col("k.before")).alias("back"),
+                    _common(F.col("o.after"), F.col("k.after")).alias("on")))
+    narrow = chains.where("not removed").select("*", F.lit(0).alias("back"), F.lit(0).alias("on"))
+    passages = wide.unionByName(narrow).select("id", *place, "back", "on", "kept_in", "removed")
+    return _with_asked(docs, passages, F.struct(*passages.columns[1:]), "found").mapInArrow(
+        _located(run), f"id {name}, paragraph int, start int, length int, class_id long, kept_in {name}, removed boolean")
+
+
+def _with_asked(docs: DataFrame, rows: DataFrame, value: Column, purpose: str) -> DataFrame:
+    """The documents that ``rows`` has something for, with it as the list ``asked``."""
+    listed = _listed(rows, value, purpose)
+    return (docs.join(listed, docs["id"].eqNullSafe(listed["gone_id"]))
+            .select("id", "text", "lost", F.col("gone").alias("asked")))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -202,13 +230,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     linked when they are equal or when the Jaccard similarity of their
     ``words``-word shingles is at least ``threshold``. What links connect is one
     class. Its first paragraph (lowest id, then lowest number) stays, the others
-    are marked as ``removed``. A *stretch* is a run of ``run`` words that stands
-    in two documents or more, inside longer paragraphs or across line breaks;
-    all but the document with the lowest id lose it. Any ``passage`` equal words
-    in a row contain a common stretch; a longer passage has several, which
-    overlap. Those to remove are widened to both sides, by up to ``passage -
-    run`` words, as far as the kept text has the same words, so that together
-    they cover all of a common passage. Paragraphs marked as ``removed``
+    are marked as ``removed``. A *stretch* is a run of ``run`` words or more that
+    stands in two documents or more, inside longer paragraphs or across line
+    breaks; all but the document with the lowest id lose it. Any ``passage``
+    equal words in a row contain a common run; a longer passage has several,
+    which overlap and are joined to one stretch. Those to remove are widened to
+    both sides, by up to ``passage - run`` words, as far as the kept text has
+    the same words, so that they cover all of a common passage. Paragraphs marked as ``removed``
     neither keep nor lose stretches. Stretches inside a paragraph that is in the
     result with the same ``kept_in`` and ``removed`` are left out.
 

@@ -110,7 +110,7 @@ def test_passages_inside_other_paragraphs_are_found_and_cut(spark):
     for r in found:
         lines = texts[r["doc_id"]].split("\n")[r["paragraph"]:]
         piece = "\n".join(lines)[r["start"]:r["start"] + r["length"]]
-        assert len(plain(piece)) == 25 or r["removed"] and len(plain(piece)) > 25
+        assert len(plain(piece)) >= 50 if r["removed"] else len(plain(piece)) >= 25
         assert set(plain(piece)) <= set(sum(shared, []))
     left = {r["doc_id"]: r["text"] for r in remove_passages(docs, repeated_passages(docs)).collect()}
     assert [left[k] for k in (0, 2, 4, 5, 6)] == [texts[k] for k in (0, 2, 4, 5, 6)]
