@@ -76,7 +76,9 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     wildcards from the start, and those below ``depth`` don't count). A
     template is rejected if more than ``most_blocked`` of its labelled pages
     are blocked, smoothed by ``strength`` pages with the host's share of
-    blocked pages. One without labelled pages has no ``purity`` and is allowed.
+    blocked pages. Where a template has no labelled pages, those with the same
+    generalised path on other hosts speak for it, against ``strength`` allowed
+    pages. If there are none either, it has no ``purity`` and is allowed.
 
     A null url or one without ``://`` has an empty host and path. One row per
     input row, repeated rows included; further columns are ignored.
@@ -96,8 +98,11 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     smoothed = (F.sum("blocked") + strength * F.first("usual")) / (F.sum("labelled") + strength)
     purity = F.when(F.sum("labelled") > 0, smoothed)
     scored = tree.join(hosts, "host").groupBy("host", "template").agg(purity.alias("purity"))
-    known = broadcast_bounded(saved(tree.select("host", "segments", "template")
-                                    .join(scored, ["host", "template"]), "purity"))
+    elsewhere = (shapes.where("labelled > 0 and size(segments) > 0").groupBy("segments")
+                 .agg((F.sum("blocked") / (F.sum("labelled") + strength)).alias("elsewhere")))
+    known = broadcast_bounded(saved(
+        tree.select("host", "segments", "template").join(scored, ["host", "template"]).join(elsewhere, "segments", "left")
+        .select("host", "segments", "template", F.coalesce("purity", "elsewhere").alias("purity")), "purity"))
     return (judged.join(known, ["host", "segments"])
             .select(F.col("id").alias(id_col), "host", "path", "rule",
                     F.coalesce("by_rule", F.when(F.col("purity") > most_blocked, "block").otherwise("allow"))

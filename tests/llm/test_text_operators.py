@@ -265,6 +265,14 @@ def test_a_blocked_section_does_not_condemn_the_others(spark):
     assert {(r["path"].startswith("/de/"), r["verdict"]) for r in rows} == {(True, "block"), (False, "allow")}
 
 
+def test_sections_without_rules_are_judged_by_the_same_section_elsewhere(spark):
+    urls = [f"http://h{n}.net/ads/{n}" for n in range(40)] + [f"http://h{n}.example.net/en/{n}" for n in range(40)]
+    urls += ["http://new.com/ads/7", "http://new.com/en/7", "http://new.com/other/7", "http://new.com", None]
+    rows = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).where("rule is null").collect()
+    got = {r["page_id"] - 80: (r["verdict"], r["purity"]) for r in rows}
+    assert got == {0: ("block", 0.8), 1: ("allow", 0.0), 2: ("allow", None), 3: ("allow", None), 4: ("allow", None)}
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://a.net/x", "https://EXAMPLE.net/en/1?q#f", "http://b.example.com/de/2", "http://x.org/fr/", "net/",
             None, "http://notnet/", "http://a.net"]
