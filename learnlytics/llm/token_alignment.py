@@ -9,6 +9,7 @@ token ids that stand for the same stretch of text.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -25,6 +26,9 @@ from .scratch import saved
 from .words import slices
 
 _PRODUCTS = 1 << 22
+_LONG_TEXT = 100_000
+# How byte-level vocabularies split a text before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD_END = re.compile(r"(?<=[!-~\w])(?= \S)")
 # The same within a token's bytes; a no-break space (C2 A0) ends no word.
 _WORD_END_BYTES = re.compile(rb"([!-~]|(?<!\xC2)[\x80-\xFF]) ")
@@ -86,6 +90,18 @@ def _spelled_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
 
 
+def _by_rank(spec: dict, table: list[bytes]):
+    """A faster encoder for a byte-level vocabulary that numbers its tokens in the order of its merges, else None."""
+    from tiktoken import Encoding
+    names, merges = spec["model"]["vocab"], spec["model"].get("merges", [])
+    made = [names["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    splits = spec["pre_tokenizer"] or {}
+    if (spec["normalizer"] or splits.get("type") != "ByteLevel" or splits.get("add_prefix_space")
+            or not splits.get("use_regex", True) or made != list(range(256, 256 + len(made)))):
+        return None
+    return Encoding("ranks", pat_str=_SPLIT, mergeable_ranks={table[i]: i for i in names.values()}, special_tokens={})
+
+
 @lru_cache(maxsize=4)
 def _encoder(kind: str, data: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
     """A function from texts to token ids, and the bytes that each id stands for."""
@@ -98,11 +114,12 @@ def _encoder(kind: str, data: bytes) -> tuple[Callable[[list[str]], list[list[in
         table = [b""] * (max(names.values()) + 1)
         for name, token in names.items():
             table[token] = bytes(spelled[c] for c in name)
+        ranked = _by_rank(json.loads(data), table)
 
         def encode(texts: list[str]) -> list[list[int]]:
-            # An encoding holds far more than ids, so only some exist at a time.
-            return [e.ids for k in range(0, len(texts), 4096)
-                    for e in bpe.encode_batch([f" {t}" for t in texts[k:k + 4096]], add_special_tokens=False)]
+            # Very long runs of blanks are too much for the faster encoder.
+            return [ranked.encode_ordinary(f" {t}") if ranked and len(t) < _LONG_TEXT
+                    else bpe.encode(f" {t}", add_special_tokens=False).ids for t in texts]
 
         return encode, table
     from sentencepiece import SentencePieceProcessor

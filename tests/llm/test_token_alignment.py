@@ -87,5 +87,15 @@ def test_product_equals_dense_matrices(monkeypatch):
     assert (got == dense(a, 15) @ dense(b, 15).T).all() and (value > 0).all()
 
 
+def test_tokens_are_those_of_the_tokenizer_itself(tokenizers, texts):
+    from tokenizers import Tokenizer
+    bpe = Tokenizer.from_str(tokenizers[0].data.decode())
+    bpe.encode_special_tokens = True
+    rng = random.Random(3)
+    letters = "abcdeiou stnrTHE'.,;-0123456789\n\t\xa0éßñ日🙂"
+    some = [t for t in texts if t] + ["".join(rng.choices(letters, k=200)) for _ in range(300)] + [" " * 1_200_000 + "x"]
+    assert tokenizers[0].encoder()[0](some) == [bpe.encode(f" {t}", add_special_tokens=False).ids for t in some]
+
+
 def test_empty_table(spark, tokenizers):
     assert align_tokens(table(spark, []), *tokenizers).collect() == []
