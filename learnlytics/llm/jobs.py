@@ -64,9 +64,8 @@ def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_pseudo_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a model of all documents, in all and per word."""
     docs = _table(spark, tables_dir, "documents")
-    scored = docs.select("doc_id", pseudo_likelihood(F.col("text"), fit_window_model(docs)).alias("s"))
-    return scored.select("doc_id", "s.n_words", "s.log_prob",
-                         F.when(F.col("s.n_words") > 0, F.col("s.log_prob") / F.col("s.n_words")).alias("mean_log_prob"))
+    scored = pseudo_likelihood(docs, fit_window_model(docs))
+    return scored.withColumn("mean_log_prob", F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words")))
 
 
 def run_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text operators against brute force on small made-up texts, odd rows included."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -287,16 +288,49 @@ def test_usual_word_order_scores_higher(spark):
     docs = spark.createDataFrame([(k, "the cat sat on the mat and the dog ran " * 5) for k in range(40)]
                                  + [(40, "mat the the on ran and dog the sat cat " * 5), (41, None), (42, "")],
                                  "doc_id long, text string")
-    scores = {r["doc_id"]: r["s"] for r in docs.select(
-        "doc_id", pseudo_likelihood(F.col("text"), fit_window_model(docs)).alias("s")).collect()}
+    scores = {r["doc_id"]: r for r in pseudo_likelihood(docs, fit_window_model(docs)).collect()}
     assert scores[0]["log_prob"] > scores[40]["log_prob"]
-    assert tuple(scores[41]) == tuple(scores[42]) == (0, 0.0)
+    assert tuple(scores[41][1:]) == tuple(scores[42][1:]) == (0, 0.0)
+
+
+def test_scores_cover_every_word(spark, texts):
+    docs = table(spark, [*texts, "the thé 東京 x", "unusual", "y" * 100_000, "the " * 50_000])
+    model = fit_window_model(docs, frequent=5, endings=7)
+    counts = Counter(w for r in docs.collect() for w in plain(r["text"]))
+    frequent = {int(split_words(pa.array([w])).hashes[0]): w for w in counts}
+    frequent = [frequent[int(h)] for h in model.classes.frequent]
+    assert sorted(counts[w] for w in frequent) == sorted(counts.values())[-5:]
+
+    def of(word):
+        last = word.encode()[-2:]
+        return 2 + frequent.index(word) if word in frequent else model.classes.of_ending[int.from_bytes(last)]
+
+    size, members = Counter(), Counter()
+    for w, n in counts.items():
+        size[of(w)] += n
+        members[of(w)] += 1
+
+    def log_prob(words):
+        row = [0, *map(of, words), 0]
+        total = 0.0
+        for k, w in enumerate(words):
+            c = row[k + 1]
+            total += float(model.network[row[k] * model.classes.size + row[k + 2], c])
+            total += 0 if w in frequent else math.log((counts[w] + 1) / (size[c] + members[c] + 1))
+        return total
+
+    want = {r["doc_id"]: log_prob(plain(r["text"])) for r in docs.collect()}
+    for common in (1 << 17, 40):  # with 40, most counts are joined and not sent to the tasks
+        model = fit_window_model(docs, frequent=5, endings=7, common=common)
+        got = {r["doc_id"]: r["log_prob"] for r in pseudo_likelihood(docs, model).collect()}
+        assert got == pytest.approx(want, rel=1e-5)
+    assert model.rest.count() > 0
 
 
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (duplicate_classes(docs), repeated_passages(docs), mix_sources(docs), find_licences(docs),
-                   benchmark_overlap(docs, items), docs.select(pseudo_likelihood(F.col("text"), fit_window_model(docs))),
+                   benchmark_overlap(docs, items), pseudo_likelihood(docs, fit_window_model(docs)),
                    filter_urls(docs, "doc_id", "text"), remove_passages(docs, repeated_passages(docs))):
         assert result.count() == 0
