@@ -2,7 +2,7 @@
 
 The click log lands as Parquet files in landing order. Both jobs keep their
 running aggregates in Spark's checkpointed state store, emit only the keys a
-micro-batch changed (update mode), and upsert those rows into a snapshot
+micro-batch changed (update mode), and write just those rows to a keyed
 table. Rows that land late are counted like any other: there is no watermark,
 so nothing is dropped. A stopped job restarted on the same checkpoint resumes
 after the last committed batch: no row is counted twice or missed.
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.activity import DEFAULT_CUTOFF
 from ..schemas import CK, EK, SCHEMAS
-from . import snapshots
+from .keyed_table import read_keyed, upsert
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -85,7 +85,7 @@ def start_activity_features(spark: SparkSession, source_dir: str, table: str, ch
         F.size(F.collect_set("date")).cast("long").alias("days_active"))
 
     def on_batch(updates: DataFrame, epoch: int) -> None:
-        snapshots.upsert(updates, table, EK, epoch, ACTIVITY_SCHEMA)
+        upsert(updates, table, EK, epoch, ACTIVITY_SCHEMA)
 
     return _start(agg, checkpoint, on_batch, available_now, processing_time)
 
@@ -120,22 +120,21 @@ def start_course_engagement(spark: SparkSession, source_dir: str, table: str, ch
     students_table, courses_table = f"{table}/students", f"{table}/courses"
 
     def on_batch(updates: DataFrame, epoch: int) -> None:
-        students = snapshots.upsert(updates, students_table, [*CK, "id_student"], epoch,
-                                    STUDENT_CLICKS_SCHEMA)
+        upsert(updates, students_table, [*CK, "id_student"], epoch, STUDENT_CLICKS_SCHEMA)
         touched = updates.select(*CK).distinct()
-        current = spark.read.schema(STUDENT_CLICKS_SCHEMA).parquet(students)
+        current = read_keyed(spark, students_table, [*CK, "id_student"], STUDENT_CLICKS_SCHEMA)
         fresh = course_engagement_from(current.join(touched, CK, "left_semi"))
-        snapshots.upsert(fresh, courses_table, CK, epoch, ENGAGEMENT_SCHEMA)
+        upsert(fresh, courses_table, CK, epoch, ENGAGEMENT_SCHEMA)
 
     return _start(agg, checkpoint, on_batch, available_now, processing_time)
 
 
 def read_activity_features(spark: SparkSession, table: str) -> DataFrame:
-    return snapshots.read_latest(spark, table, ACTIVITY_SCHEMA)
+    return read_keyed(spark, table, EK, ACTIVITY_SCHEMA)
 
 
 def read_course_engagement(spark: SparkSession, table: str) -> DataFrame:
-    return snapshots.read_latest(spark, f"{table}/courses", ENGAGEMENT_SCHEMA)
+    return read_keyed(spark, f"{table}/courses", CK, ENGAGEMENT_SCHEMA)
 
 
 def main(argv: list[str] | None = None) -> None:

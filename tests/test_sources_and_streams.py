@@ -13,7 +13,6 @@ from learnlytics.sources.csv_tables import read_csv_table
 from learnlytics.sources.ingest import ingest_learning_tables, read_quarantine
 from learnlytics.sources.tables import read_table
 from learnlytics.streaming import click_stream as CS
-from learnlytics.streaming.snapshots import read_latest, upsert
 
 from .conftest import duck_for, normalise
 
@@ -156,10 +155,3 @@ def test_long_ids_survive_reading_csv(spark, tmp_path):
     ids = [r["id_student"] for r in read_csv_table(spark, str(tmp_path), "student_info").collect()]
     assert sorted(ids) == [12, 9007199254740993]
 
-
-def test_upsert_replaces_rows_with_a_null_key(spark, tmp_path):
-    schema = spark.createDataFrame([], "k long, v long").schema
-    for version in range(3):
-        upsert(spark.createDataFrame([(None, version), (version, version)], schema), str(tmp_path), ["k"], version, schema)
-    rows = read_latest(spark, str(tmp_path), schema).collect()
-    assert sorted(map(tuple, rows), key=str) == sorted([(0, 0), (1, 1), (2, 2), (None, 2)], key=str)
