@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.audit import audit_learning_tables
+from ..operators.repair import repair_learning_tables
 from ..schemas import CK, TABLE_NAMES
 from ..session import new_scratch_path
 from ..sources.ingest import ingest_learning_tables
@@ -27,6 +28,12 @@ def run_audit_learning_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return audit_learning_tables(load_catalog(spark, tables_dir, TABLE_NAMES))
 
 
+def run_repair_learning_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean tables to ``out_dir`` (a new shared folder by default) and report what was taken out."""
+    catalog = load_catalog(spark, tables_dir, TABLE_NAMES)
+    return repair_learning_tables(spark, catalog, out_dir or new_scratch_path(spark, "repaired"))
+
+
 def run_approx_course_resource_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sites per course by HyperLogLog++ (1% standard error)."""
     vle = read_table(spark, tables_dir, "student_vle")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import course_description
 from ..operators import course as C
+from ..operators.retention import course_retention_curve
 from ..sources.tables import load_catalog, read_table
 from .common import reusable
 
@@ -130,3 +131,9 @@ def run_course_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.course_difficulty(load_course_features(spark, tables_dir),
                                read_table(spark, tables_dir, "assessments"),
                                read_table(spark, tables_dir, "student_assessment"))
+
+
+def run_course_retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each course loses its students, week by week."""
+    return course_retention_curve(*[read_table(spark, tables_dir, name)
+                                    for name in ("courses", "student_info", "student_registration")])

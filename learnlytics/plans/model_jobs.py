@@ -19,6 +19,7 @@ from ..operators import encode as EN
 from ..operators import metrics as M
 from ..operators import split as SP
 from ..operators.activity import DEFAULT_CUTOFF
+from ..operators.drift import feature_drift
 from ..operators.enrolment import enrolment_features
 from ..operators.logistic import DEFAULT_C, DEFAULT_MAX_ITER, DEFAULT_THRESHOLD, fit_logistic
 from ..operators.model import DropoutModel
@@ -302,6 +303,11 @@ def run_temporal_holdout_evaluation(spark: SparkSession, tables_dir: str) -> Dat
     return temporal_holdout_evaluation(_features(spark, tables_dir, DEFAULT_CUTOFF))
 
 
+def run_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model feature has shifted between earlier and latest presentations."""
+    return feature_drift(_features(spark, tables_dir, DEFAULT_CUTOFF))
+
+
 def evaluate_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                          cutoff: int = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED,
                          test_share: float = DEFAULT_TEST_SHARE, stratify: bool = True) -> DataFrame:
