@@ -52,13 +52,17 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str] | None = Non
 
 
 def feature_matrix(features: DataFrame, codes: DataFrame,
-                   feature_columns: list[str] | None = None, label: Column | None = None) -> DataFrame:
-    """Enrolment key, 0/1 label (of withdrawal by default) and the 24 model inputs as one array of doubles."""
+                   feature_columns: list[str] | None = None, label: Column | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Enrolment key, 0/1 label (of withdrawal by default) and the 24 model inputs as one array of doubles.
+
+    ``keep`` names further columns to keep behind them.
+    """
     feature_columns = feature_columns or MODEL_FEATURES
     coded = apply_codes(features, codes)
     return coded.select(*EK, (dropout_label() if label is None else label).alias("label"),
                         F.array(*[F.col(c).cast("double") for c in feature_columns])
-                        .alias("features"))
+                        .alias("features"), *keep)
 
 
 def replace_infinite(matrix: DataFrame, column: str = "features") -> DataFrame:

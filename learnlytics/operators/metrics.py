@@ -40,6 +40,27 @@ def binary_metrics(scored: DataFrame, label: str = "label",
                     _f1(precision, recall).alias("f1"))
 
 
+def metrics_by_group(scored: DataFrame, groups: str, names: list[str], label: str = "label",
+                     prediction: str = "prediction") -> DataFrame:
+    """How well class 1 is found among the rows with each value of each characteristic.
+
+    ``groups`` is a struct column with the fields ``names``. Null is a value of
+    its own. ``false_alarm_rate`` is the share of class-0 rows that are predicted as
+    class 1; shares are 0 on an empty denominator.
+    """
+    y, p = F.col(label), F.col(prediction)
+    pairs = F.array(*[F.struct(F.lit(n).alias("characteristic"), F.col(groups)[n].cast("string").alias("value"))
+                      for n in names])
+    counts = (scored.select(y, p, F.inline(pairs)).groupBy("characteristic", "value")
+              .agg(F.count(F.lit(1)).alias("enrolments"), F.count_if(y == 1).alias("withdrawn"),
+                   F.count_if(p == 1).alias("flagged"), F.count_if((y == 1) & (p == 1)).alias("found")))
+    false_alarms = F.col("flagged") - F.col("found")
+    return counts.select("characteristic", "value", "enrolments", "withdrawn", "flagged",
+                         _ratio(F.col("found"), F.col("flagged")).alias("precision"),
+                         _ratio(F.col("found"), F.col("withdrawn")).alias("recall"),
+                         _ratio(false_alarms, F.col("enrolments") - F.col("withdrawn")).alias("false_alarm_rate"))
+
+
 def threshold_table(scored: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
     """Counts, precision, recall and F1 of class 1 at every threshold from 0 to 100 percent.
 

@@ -45,10 +45,10 @@ class DropoutModel:
         if not self.fitted:
             raise ModelNotFitted("the model has not been fitted")
 
-    def matrix(self, features: DataFrame, label: Column | None = None) -> DataFrame:
-        """The coded, finite feature matrix of enrolment feature rows."""
+    def matrix(self, features: DataFrame, label: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+        """The coded, finite feature matrix of enrolment feature rows, with the columns to ``keep``."""
         self._require_fitted()
-        return replace_infinite(feature_matrix(features, self.codes, list(self.feature_names), label))
+        return replace_infinite(feature_matrix(features, self.codes, list(self.feature_names), label, keep))
 
     def score_matrix(self, matrix: DataFrame, use_threshold: bool = True) -> DataFrame:
         """Add probability and prediction to an unscaled feature matrix."""

@@ -25,7 +25,7 @@ from ..operators.logistic import DEFAULT_C, DEFAULT_MAX_ITER, DEFAULT_THRESHOLD,
 from ..operators.model import DropoutModel
 from ..operators.scale import fit_standard_scaler, identity_scaler
 from ..operators.smote import smote
-from ..schemas import EK, MODEL_FEATURES, NUMERIC_FEATURES
+from ..schemas import EK, MODEL_FEATURES, NUMERIC_FEATURES, STRING_FEATURES
 from ..session import checkpoint_dir, new_scratch_path
 from ..sources.tables import broadcast_bounded, load_catalog
 from .common import reusable
@@ -255,10 +255,13 @@ def compare_training_options(spark: SparkSession, tables_dir: str, cutoff: int =
 
 def _scored_hold_out(spark: SparkSession, tables_dir: str, model_dir: str | None, cutoff: int, seed: int,
                      test_share: float, stratify: bool) -> DataFrame:
-    """The hold-out of the training run, rebuilt from the tables and scored by the saved model."""
+    """The hold-out of the training run, rebuilt from the tables and scored by the saved model.
+
+    ``texts`` has the text features as they were before they became codes.
+    """
     model = DropoutModel.load(spark, model_dir or default_model_dir(spark))
-    features = _features(spark, tables_dir, cutoff)
-    split = _checkpoint(spark, _hold_out(model.matrix(features), seed, test_share, stratify))
+    features = _features(spark, tables_dir, cutoff).withColumn("texts", F.struct(*STRING_FEATURES))
+    split = _checkpoint(spark, _hold_out(model.matrix(features, keep=("texts",)), seed, test_share, stratify))
     return model.score_matrix(split.where(F.col("split") == "test"))
 
 
@@ -269,6 +272,14 @@ def tune_decision_threshold(spark: SparkSession, tables_dir: str, model_dir: str
     return M.threshold_table(_scored_hold_out(spark, tables_dir, model_dir, cutoff, seed, test_share, stratify))
 
 
+def risk_metrics_by_group(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                          cutoff: int = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED,
+                          test_share: float = DEFAULT_TEST_SHARE, stratify: bool = True) -> DataFrame:
+    """Whether the saved model misses or wrongly flags some groups of students more than others."""
+    scored = _scored_hold_out(spark, tables_dir, model_dir, cutoff, seed, test_share, stratify)
+    return M.metrics_by_group(scored, "texts", STRING_FEATURES)
+
+
 def temporal_holdout_evaluation(features: DataFrame, cutoff: int = DEFAULT_CUTOFF, days: int = 28,
                                 seed: int = DEFAULT_SEED) -> DataFrame:
     """Train on each module's earlier presentations and evaluate on its latest one.

@@ -132,11 +132,22 @@ def test_threshold_table_agrees_with_the_evaluation(spark, small, tmp_path):
     assert all(math.isclose(table[40][k], evaluated[k])
                for k in ("tp", "fp", "tn", "fn", "precision", "recall", "f1"))
     assert table[0]["tn"] == table[0]["fn"] == 0
+    groups = MJ.risk_metrics_by_group(spark, small, model).collect()
+    for name in ("gender", "region", "highest_education", "imd_band", "age_band", "disability"):
+        rows = [r for r in groups if r["characteristic"] == name]
+        assert len({r["value"] for r in rows}) == len(rows) > 1
+        assert sum(r["enrolments"] for r in rows) == sum(evaluated[k] for k in ("tp", "fp", "tn", "fn"))
+        assert sum(r["withdrawn"] for r in rows) == evaluated["tp"] + evaluated["fn"]
+        assert sum(r["flagged"] for r in rows) == evaluated["tp"] + evaluated["fp"]
+        assert math.isclose(sum(r["recall"] * r["withdrawn"] for r in rows), evaluated["tp"])
+        assert math.isclose(sum(r["false_alarm_rate"] * (r["enrolments"] - r["withdrawn"]) for r in rows),
+                            evaluated["fp"], abs_tol=1e-9)
 
 
 def test_steps_on_a_missing_model_fail_and_write_nothing(spark, small, tmp_path):
     missing = tmp_path / "no-model"
-    for step in (MJ.evaluate_saved_model, MJ.score_enrolment_risk, MJ.tune_decision_threshold, MJ.explain_enrolment_risk):
+    for step in (MJ.evaluate_saved_model, MJ.score_enrolment_risk, MJ.tune_decision_threshold, MJ.explain_enrolment_risk,
+                 MJ.risk_metrics_by_group):
         with pytest.raises(FileNotFoundError):
             step(spark, small, str(missing))
     assert not missing.exists()
