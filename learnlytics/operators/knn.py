@@ -12,6 +12,7 @@ blocks) tasks and every task's memory is bounded by the block size.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,15 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 2048
 _MARGIN = 8
+_MOST_CELLS = 1 << 20
+
+
+def narrow_parts(batches: Iterable[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """Cut frames so that a table with ``width`` numbers for each row of a part takes about 8 MB at most."""
+    step = max(1, _MOST_CELLS // max(width, 1))
+    for rows in batches:
+        for start in range(0, len(rows), step):
+            yield rows.iloc[start:start + step]
 
 
 def _unit_rows(m: np.ndarray) -> np.ndarray:

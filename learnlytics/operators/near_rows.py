@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from .knn import DEFAULT_BLOCK_ROWS, block_topk, grouped_topk
+from .knn import DEFAULT_BLOCK_ROWS, block_topk, grouped_topk, narrow_parts
 
 _MOST_PIVOTS = 20_000
 _PLACED = "id long, vector array<double>, cell int, own double"
@@ -38,10 +38,9 @@ def choose_pivots(rows: DataFrame, total: int, seed: int) -> np.ndarray:
 def place_rows(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     """``rows`` with ``cell``, the number of the nearest pivot, and ``own``, the distance to it."""
     def place(batches):
-        for rows in batches:
-            if len(rows):
-                far = _distances(np.vstack(rows["vector"]), pivots)
-                yield rows.assign(cell=far.argmin(axis=1).astype(np.int32), own=far.min(axis=1))
+        for rows in narrow_parts(batches, len(pivots)):
+            far = _distances(np.vstack(rows["vector"]), pivots)
+            yield rows.assign(cell=far.argmin(axis=1).astype(np.int32), own=far.min(axis=1))
 
     return rows.select("id", "vector").mapInPandas(place, _PLACED)
 
@@ -57,9 +56,7 @@ def cells_to_search(bounded: DataFrame, cells: pd.DataFrame, pivots: np.ndarray,
     low[cells["cell"]], high[cells["cell"]] = cells["low"], cells["high"]
 
     def route(batches):
-        for rows in batches:
-            if not len(rows):
-                continue
+        for rows in narrow_parts(batches, len(pivots)):
             far, own = _distances(np.vstack(rows["vector"]), pivots), rows["cell"].to_numpy()
             bound = rows["bound"].to_numpy()
             if len(pivots) > k:

@@ -56,3 +56,26 @@ def compared(spark, n):
 def test_compared_distances_grow_slower_than_the_square(spark):
     small, large = compared(spark, 1000), compared(spark, 4000)
     assert large < 4 ** 1.7 * small and large < 0.4 * 4000 ** 2
+
+
+def test_distance_tables_stay_small_with_many_pivots(monkeypatch):
+    sizes, distances = [], near_rows._distances
+    monkeypatch.setattr(near_rows, "_distances", lambda a, b: sizes.append(len(a) * len(b)) or distances(a, b))
+
+    class Rows:
+        """Hands back the function that would run on the batches."""
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, function, schema):
+            return function
+
+    pivots, vectors = clusters(1500, seed=4), clusters(3000)
+    batch = pd.DataFrame({"id": range(len(vectors)), "vector": list(vectors)})
+    placed = pd.concat(place_rows(Rows(), pivots)([batch]))
+    assert placed["id"].tolist() == batch["id"].tolist()
+    assert placed["cell"].tolist() == distances(vectors, pivots).argmin(axis=1).tolist()
+    cells = placed.groupby("cell")["own"].agg(low="min", high="max").reset_index()
+    for _ in cells_to_search(Rows(), cells, pivots, 5)([placed.assign(bound=0.5)]):
+        pass
+    assert max(sizes) <= 1 << 20
