@@ -2,11 +2,13 @@
 
 Queries and candidates are cut into hash blocks of bounded size. Every pair
 of a query block and a candidate block is one group of a co-grouped
-``applyInPandas``: NumPy scores the block pair as one matrix product and keeps
-only the best ``k`` candidates per query, so no task ever emits all pairs.
-A final window per query merges the per-block lists. The work is quadratic,
-as exact search must be, but it is spread over (query blocks x candidate
-blocks) tasks and every task's memory is bounded by the block size.
+``applyInPandas``: NumPy scores the block pair by matrix products, some queries
+at a time, and keeps only the best ``k`` candidates per query, so no task ever
+emits all pairs. A final window per query merges the per-block lists. The work
+is quadratic, as exact search must be, but it is spread over (query blocks x
+candidate blocks) tasks and every task's memory is bounded by the block size.
+Each row is sent once per block of the other side, so blocks grow with the rows
+up to a limit: until then, what is shuffled grows no faster than the rows.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 2048
+_BLOCKS = 16
+_MOST_BLOCK_ROWS = 32_768
 _MARGIN = 8
 _MOST_CELLS = 1 << 20
 
@@ -57,23 +61,30 @@ def _block_kernel(k: int, metric: str, exclude_self: bool):
         qid = q["id"].to_numpy(np.int64)
         cid = c["id"].to_numpy(np.int64)
         if metric == "cosine":
-            # Rounding can push a unit vector's self-score just past 1.
-            score = np.clip(_unit_rows(qv) @ _unit_rows(cv).T, -1.0, 1.0)
+            qv, cv = _unit_rows(qv), _unit_rows(cv)
         else:
-            # Squared distance by expansion to pick candidates; exact below.
-            score = -(np.einsum("ij,ij->i", qv, qv)[:, None]
-                      + np.einsum("ij,ij->i", cv, cv)[None, :] - 2.0 * qv @ cv.T)
-        if exclude_self:
-            score = np.where(qid[:, None] == cid[None, :], -np.inf, score)
-        keep = min(c.shape[0], k + _MARGIN)
+            square = np.einsum("ij,ij->i", cv, cv)
+        keep = min(len(cv), k + _MARGIN)
+        step = max(1, _MOST_CELLS // len(cv))
         out_q, out_c, out_s = [], [], []
-        for i in range(qv.shape[0]):
-            row = score[i]
-            if keep < row.shape[0]:
-                cut = np.partition(row, row.shape[0] - keep)[row.shape[0] - keep]
+        for i in range(len(qv)):
+            if i % step == 0:
+                part = qv[i:i + step]
+                score = part @ cv.T
+                if metric == "cosine":
+                    # Rounding can push a unit vector's self-score just past 1.
+                    np.clip(score, -1.0, 1.0, out=score)
+                else:
+                    # Squared distance by expansion to pick candidates; exact below.
+                    score = 2.0 * score - np.einsum("ij,ij->i", part, part)[:, None] - square
+                if exclude_self:
+                    score[qid[i:i + step, None] == cid] = -np.inf
+            row = score[i % step]
+            if keep < len(row):
+                cut = np.partition(row, len(row) - keep)[len(row) - keep]
                 idx = np.nonzero(row >= cut)[0]
             else:
-                idx = np.arange(row.shape[0])
+                idx = np.arange(len(row))
             idx = idx[np.isfinite(row[idx])]
             if metric == "cosine":
                 s = row[idx]
@@ -91,8 +102,15 @@ def _block_kernel(k: int, metric: str, exclude_self: bool):
     return kernel
 
 
+def _block_count(rows: int, block_rows: int | None) -> int:
+    """Blocks for so many rows: at most 16, unless these would outgrow a task."""
+    if block_rows is None:
+        block_rows = min(_MOST_BLOCK_ROWS, max(DEFAULT_BLOCK_ROWS, math.ceil(rows / _BLOCKS)))
+    return max(1, math.ceil(rows / block_rows))
+
+
 def block_topk(queries: DataFrame, candidates: DataFrame, k: int, metric: str = "cosine",
-               exclude_self: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
+               exclude_self: bool = False, block_rows: int | None = None,
                sizes: tuple[int, int] | None = None) -> DataFrame:
     """Best ``k`` candidates per query: rows (query_id, rank, cand_id, score).
 
@@ -100,13 +118,13 @@ def block_topk(queries: DataFrame, candidates: DataFrame, k: int, metric: str =
     numbers). ``metric`` 'cosine' scores by the inner product of unit vectors
     (a zero vector scores 0) and ranks high first; 'euclidean' ranks by
     distance, near first, and reports the distance. Ties go to the smaller id.
+    ``block_rows`` sets the rows of a block; by default it follows from the rows.
     ``sizes`` (queries, candidates) saves two counts when the caller knows them.
     """
     if metric not in ("cosine", "euclidean"):
         raise ValueError(f"unknown metric {metric!r}")
     nq, nc = sizes if sizes else (queries.count(), candidates.count())
-    bq = max(1, math.ceil(nq / block_rows))
-    bc = max(1, math.ceil(nc / block_rows))
+    bq, bc = _block_count(nq, block_rows), _block_count(nc, block_rows)
     q = (queries.select(F.col("id").cast("long").alias("id"),
                         F.col("vector").cast("array<double>").alias("vector"))
          .withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(bq)))

@@ -69,7 +69,7 @@ def cosine_topk(store: DataFrame, query_id=None, k: int = 5, id_col: str = "vec_
 
 
 def all_pairs_topk(store: DataFrame, k: int = 5, id_col: str = "vec_id",
-                   vector: str = "embedding", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   vector: str = "embedding", block_rows: int | None = None) -> DataFrame:
     """For every stored vector, its exact top ``k`` (itself included)."""
     rows = searchable(store, vector).select(F.col(id_col).alias("id"),
                                             F.col(vector).alias("vector"))

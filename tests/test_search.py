@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from learnlytics.operators import knn
 from learnlytics.operators import search as SE
 from learnlytics.operators.knn import block_topk
 from learnlytics.operators.store import StoreNotBuilt, VectorStore
@@ -101,3 +102,9 @@ def test_store_roundtrip_and_errors(spark):
         VectorStore().save(new_scratch_path(spark, "store-test"))
     with pytest.raises(ValueError):
         VectorStore.build(vectors.unionByName(vectors), features)
+
+
+def test_rows_are_sent_to_no_more_blocks_as_they_grow():
+    assert [knn._block_count(n, None) for n in (0, 2048, 2049, 32_768, 100_000, 500_000)] == [1, 1, 2, 16, 16, 16]
+    assert knn._block_count(3_276_800, None) == 100  # beyond the limit, blocks stay as large as they are
+    assert knn._block_count(300, 64) == 5
