@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,14 @@ def test_rows_are_sent_to_no_more_blocks_as_they_grow():
     assert [knn._block_count(n, None) for n in (0, 2048, 2049, 32_768, 100_000, 500_000)] == [1, 1, 2, 16, 16, 16]
     assert knn._block_count(3_276_800, None) == 100  # beyond the limit, blocks stay as large as they are
     assert knn._block_count(300, 64) == 5
+
+
+def test_nearest_lists_of_a_large_batch_come_in_small_parts():
+    rng = np.random.default_rng(2)
+    centres, vectors = rng.normal(size=(700, 4)), rng.normal(size=(4000, 4))
+    parts = list(SE._nearest_lists(centres, 350)([pd.DataFrame({"id": range(4000), "vector": list(vectors)})]))
+    assert max(len(p) for p in parts) * 700 <= 1 << 20
+    got = pd.concat(parts)
+    far = ((vectors[:, None, :] - centres) ** 2).sum(axis=2)
+    assert got["id"].tolist() == list(range(4000))
+    assert [x[0] for x in got["lists"]] == far.argmin(axis=1).tolist() and {len(x) for x in got["lists"]} == {350}
