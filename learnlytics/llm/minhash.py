@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import broadcast_bounded
 from .components import components
+from .joins import join_few
 from .scratch import saved
 from .words import Words, mix, slices, split_words
 
@@ -193,16 +193,17 @@ def near_groups(texts: DataFrame, *, words: int = 5, threshold: float = 0.8, row
     buckets = signed.select("key", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda i: F.xxhash64(F.substring("sign", i * (2 * rows) + 1, F.lit(2 * rows)), i))).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = saved(buckets.join(shared, "bucket"), "buckets")
+    shared = saved(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-buckets")
+    members = saved(join_few(buckets, shared, "bucket"), "buckets")
+    signs = join_few(signed, saved(members.select("key").distinct(), "members"), "key")
     # Five standard deviations of the estimate below the threshold: true links pass.
     least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / length)
-    likely = (in_blocks(members, "bucket", members.count() // 2000 + 1).join(signed, "key")
+    likely = (in_blocks(members, "bucket", members.count() // 2000 + 1).join(signs, "key")
               .groupBy("cell").applyInPandas(_agreeing(length, least), "a long, b long"))
     candidates = components(likely)
     sizes = candidates.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     candidates = saved(candidates.join(sizes, "root").withColumnRenamed("node", "key"), "candidates")
-    once = (source.join(broadcast_bounded(candidates.select("key")), "key")
+    once = (join_few(source, candidates.select("key"), "key")
             .groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies")))
     blocks = (in_blocks(candidates.join(once, "key"), "root", candidates.count() // 500 + 1)
               .groupBy("cell").applyInPandas(_verified(words, threshold), "key long, root long, links long"))

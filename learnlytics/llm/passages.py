@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import broadcast_bounded
+from .joins import join_few
 from .minhash import near_groups
 from .scratch import saved
 from .words import Words, mix, slices, split_words, text_bytes
 
+_TEXT_BYTES = 1 << 20  # handled at once: a stretch takes about a hundred times the memory of its words
+
 
 def _chained(words: Words, at: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` words from each place of ``at``."""
@@ -70,7 +73,7 @@ def _lost_words(batch: pa.RecordBatch, words: Words) -> np.ndarray:
 def _stretches(words_in_shingle: int, run: int, passage: int):
     """Rows ``id, at, key``: the first word of each stretch outside the ``lost`` lines of its text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_BYTES):
             words = split_words(batch.column("text"))
             begin = stretch_starts(words, words_in_shingle, run, passage)
             lost = np.concatenate([[0], np.cumsum(_lost_words(batch, words))])
@@ -91,21 +94,22 @@ def _binary(table: np.ndarray) -> pa.Array:
 
 
 def _surroundings(run: int, reach: int):
-    """Rows ``id, at, key, before, after, places`` of the stretches that ``picked`` lists.
+    """Rows ``id, at, key, first, before, after, places`` of the stretches that ``picked`` lists.
 
     ``before`` and ``after`` are the hashes of the ``reach`` words on either
     side, the nearest first; 0 stands for those beyond the text or in ``lost``
     lines. For 0 to ``reach`` words more, ``places`` has the line and the
     character in it at which the stretch then begins, and the characters from
-    its own beginning to the new one and to the new end.
+    its own beginning to the new one and to the new end. Each of these four
+    series is kept as its steps, which compress well.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             words = split_words(batch.column("text"))
             picked = batch.column("picked")
             row = np.repeat(np.arange(batch.num_rows), picked.value_lengths().to_numpy(zero_copy_only=False))
-            at, key = (picked.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("at", "key"))
+            at, key, kept = (picked.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("at", "key", "first"))
             begin = words.first[row] + at
             # Rows with the same id may have different texts.
             own = np.flatnonzero(begin + run <= words.first[row + 1])
@@ -129,12 +133,13 @@ def _surroundings(run: int, reach: int):
             line_end = np.minimum(np.append(breaks, len(data))[passed], offsets[text + 1])
             start, stop = chars[words.at], chars[np.minimum(np.append(words.at[1:], len(data)), line_end)]
             origin = start[begin][:, None]
-            places = np.concatenate([(passed - earlier)[first], (start - chars[line])[first], start[first] - origin,
-                                     stop[last] - origin], axis=1).astype(np.int32)
+            places = np.concatenate([np.diff(x, axis=1, prepend=0) for x in (
+                (passed - earlier)[first], (start - chars[line])[first], start[first] - origin, stop[last] - origin)],
+                axis=1).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), pa.array(at[own]), pa.array(key[own]),
+                [batch.column("id").take(pa.array(row)), pa.array(at[own]), pa.array(key[own]), pa.array(kept[own]),
                  _binary(before), _binary(after), _binary(places)],
-                names=["id", "at", "key", "before", "after", "places"])
+                names=["id", "at", "key", "first", "before", "after", "places"])
     return rows
 
 
@@ -154,7 +159,7 @@ def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = (own == table(f"kept_{side}", np.uint64)) & (own != 0)
             return np.where(removed, np.logical_and.accumulate(same, axis=1).sum(axis=1), 0)
 
-        line, start, begin, end = np.split(table("places", np.int32), 4, axis=1)
+        line, start, begin, end = (x.cumsum(axis=1, dtype=np.int32) for x in np.split(table("places", np.int32), 4, axis=1))
         row, back, on = np.arange(n), common("before"), common("after")
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(line[row, back]), pa.array(start[row, back]),
@@ -162,10 +167,11 @@ def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "paragraph", "start", "length", "class_id", "kept_in", "removed"])
 
 
-def _listed(rows: DataFrame, value: Column, purpose: str) -> DataFrame:
-    """The values of each ``id`` as a set: ``gone_id, gone``; broadcast as long as they are few."""
-    gone = saved(rows.groupBy(F.col("id").alias("gone_id")).agg(F.collect_set(value).alias("gone")), purpose)
-    return F.broadcast(gone) if (gone.agg(F.sum(F.size("gone"))).first()[0] or 0) <= 1_000_000 else gone
+def _with_lists(docs: DataFrame, rows: DataFrame, value: Column, name: str, how: str) -> DataFrame:
+    """``docs`` with the column ``name``: the set of values that ``rows`` has for their ``id``."""
+    lists = saved(rows.groupBy("id").agg(F.collect_set(value).alias(name)), name)
+    entries = lists.agg(F.sum(F.size(name))).first()[0] or 0
+    return join_few(docs, lists, "id", how, nulls=True, most=10_000, size=entries)
 
 
 def _shared_stretches(docs: DataFrame, words: int, run: int, passage: int) -> DataFrame:
@@ -174,16 +180,16 @@ def _shared_stretches(docs: DataFrame, words: int, run: int, passage: int) -> Da
     found = saved(docs.where(F.length("text") >= 2 * passage - 1)
                   .mapInArrow(_stretches(words, run, passage), f"id {name}, at int, key long"), "stretches")
     # Written first, so that a hot stretch can be split among tasks in the joins.
-    shared = broadcast_bounded(saved(
+    shared = saved(
         found.groupBy("key").agg(F.min(F.struct("id", "at")).alias("kept"), F.max(F.struct("id")).alias("last"))
-        .where(~F.col("kept.id").eqNullSafe(F.col("last.id"))).select("key", "kept"), "shared"))
-    picked = _listed(found.join(shared, "key"), F.struct("at", "key"), "picked")
-    around = saved(docs.join(picked, docs["id"].eqNullSafe(picked["gone_id"]))
-                   .select("id", "text", "lost", F.col("gone").alias("picked"))
-                   .mapInArrow(_surroundings(run, max(passage - run, 1)),
-                               f"id {name}, at int, key long, before binary, after binary, places binary"), "around")
+        .where(~F.col("kept.id").eqNullSafe(F.col("last.id"))).select("key", "kept"), "shared")
     first = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("at") == F.col("kept.at"))
-    kept = saved(around.join(shared, "key").where(first).groupBy("key").agg(
+    picked = _with_lists(docs, join_few(found, shared, "key"), F.struct("at", "key", first.alias("first")), "picked",
+                         "inner")
+    around = saved(picked.select("id", "text", "lost", "picked").mapInArrow(
+        _surroundings(run, max(passage - run, 1)),
+        f"id {name}, at int, key long, first boolean, before binary, after binary, places binary"), "around")
+    kept = saved(around.where("first").groupBy("key").agg(
         F.first("id").alias("kept_in"), F.first("before").alias("kept_before"), F.first("after").alias("kept_after")),
         "kept")
     return (around.join(broadcast_bounded(kept, max_rows=100_000), "key")
@@ -236,9 +242,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         places.join(classes.select("key", "class_id").join(kept, "class_id"), "key")
         .select("id", "paragraph", F.lit(0).alias("start"), "length", "class_id", F.col("kept.id").alias("kept_in"),
                 (~F.struct("id", "paragraph").eqNullSafe(F.col("kept"))).alias("removed")), "repeated")
-    lost = _listed(paragraphs.where("removed"), F.col("paragraph"), "lost")
-    rest = (docs.join(lost, docs["id"].eqNullSafe(lost["gone_id"]), "left")
-            .select("id", "text", F.coalesce("gone", F.array().cast("array<int>")).alias("lost")))
+    rest = (_with_lists(docs, paragraphs.where("removed"), F.col("paragraph"), "lost", "left")
+            .select("id", "text", F.coalesce("lost", F.array().cast("array<int>")).alias("lost")))
     s, p = _shared_stretches(rest, words, run, passage).alias("s"), paragraphs.alias("p")
     inside = ((F.col("s.paragraph") == F.col("p.paragraph")) & F.col("s.id").eqNullSafe(F.col("p.id"))
               & F.col("s.kept_in").eqNullSafe(F.col("p.kept_in")) & (F.col("s.removed") == F.col("p.removed"))
@@ -276,14 +281,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     passage. A document of which no word is left goes; documents that lose
     nothing stay, empty ones included.
     """
-    gone = _listed(passages.where("removed").withColumnRenamed(id_col, "id"),
-                   F.struct("paragraph", "start", "length"), "removed")
-    joined = docs.alias("d").join(gone.alias("g"), F.col(f"d.{id_col}").eqNullSafe(F.col("g.gone_id")), "left")
-    hit = F.col("g.gone").isNotNull() & F.col(f"d.{text_col}").isNotNull()
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("g_row"))
+    joined = _with_lists(rows, passages.where("removed").withColumnRenamed(id_col, "id"),
+                         F.struct("paragraph", "start", "length"), "gone", "left")
+    whole = F.col("g_row")[text_col]
+    hit = F.col("gone").isNotNull() & whole.isNotNull()
     none = F.array().cast("array<struct<paragraph:int,start:int,length:int>>")
-    text = F.when(hit, _without(F.when(hit, F.col(f"d.{text_col}")).otherwise(""),
-                                F.when(hit, F.col("g.gone")).otherwise(none)))
-    rest = joined.select(hit.alias("g_hit"), text.alias("g_text"), F.struct("d.*").alias("g_row"))
+    text = F.when(hit, _without(F.when(hit, whole).otherwise(""), F.when(hit, F.col("gone")).otherwise(none)))
+    rest = joined.select(hit.alias("g_hit"), text.alias("g_text"), "g_row")
     return (rest.where(~F.col("g_hit") | F.col("g_text").rlike(r"\S"))
             .select(*[F.when(F.col("g_hit"), F.col("g_text")).otherwise(F.col("g_row")[c]).alias(c)
                       if c == text_col else F.col("g_row")[c].alias(c) for c in docs.columns]))
