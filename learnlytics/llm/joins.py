@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .scratch import saved
+
 _BITS = 32_768  # in one bitmap of Spark's bitmap functions
 _MOST_BITMAPS = 8_192  # 32 MB
 
@@ -45,3 +47,15 @@ def join_few(rows: DataFrame, few: DataFrame, on: str, how: str = "inner", *, nu
     if how == "inner":
         return joined
     return joined.unionByName(marked.where(~likely).select(*rows.columns), allowMissingColumns=True)
+
+
+def unique_rows(rows: DataFrame, on: str) -> DataFrame:
+    """The different rows of a saved table in which rows with the same key ``on`` are equal.
+
+    Most keys occur once. The keys are counted first, and only rows whose key
+    may occur again are shuffled as a whole. No key is null.
+    """
+    again = saved(rows.groupBy(on).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(on), "again")
+    marked, likely = _marked(rows, again, on, again.count())
+    once = saved(marked.where(likely).select(*rows.columns).distinct(), "once")
+    return marked.where(~likely).select(*rows.columns).unionByName(once)

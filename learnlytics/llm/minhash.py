@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .joins import join_few
+from .joins import join_few, unique_rows
 from .scratch import saved
 from .words import Words, mix, slices, split_words
 
@@ -189,10 +189,11 @@ def near_groups(texts: DataFrame, *, words: int = 5, threshold: float = 0.8, row
     bands = bands_for(threshold, rows, recall)
     length = bands * rows
     source = texts.select("key", "text").where("key is not null and text is not null")
-    signed = saved(source.mapInArrow(_sign(length, words), "key long, sign binary").distinct(), "signatures")
+    signed = unique_rows(saved(source.mapInArrow(_sign(length, words), "key long, sign binary"), "signatures"), "key")
+    # 40 bits: different bands rarely share a bucket, which only costs a comparison, and less is shuffled.
     buckets = signed.select("key", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda i: F.xxhash64(F.substring("sign", i * (2 * rows) + 1, F.lit(2 * rows)), i))).alias("bucket"))
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.shiftrightunsigned(
+            F.xxhash64(F.substring("sign", i * (2 * rows) + 1, F.lit(2 * rows)), i), 24))).alias("bucket"))
     shared = saved(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-buckets")
     members = saved(join_few(buckets, shared, "bucket"), "buckets")
     signs = join_few(signed, saved(members.select("key").distinct(), "members"), "key")

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import accumulate, compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.tables import broadcast_bounded
 from .joins import join_few
 from .minhash import near_groups
 from .scratch import saved
 from .words import Words, mix, slices, split_words, text_bytes
 
+_SHORT = np.uint64(24)  # bits that a short key leaves out
 _TEXT_BYTES = 1 << 20  # handled at once: a stretch takes about a hundred times the memory of its words
 
 
@@ -70,22 +72,42 @@ def _lost_words(batch: pa.RecordBatch, words: Words) -> np.ndarray:
     return np.isin(np.searchsorted(breaks, words.at) + text, lost)
 
 
-def _stretches(words_in_shingle: int, run: int, passage: int):
-    """Rows ``id, at, key``: the first word of each stretch outside the ``lost`` lines of its text."""
+def _stretches(batch: pa.RecordBatch, words: Words, shape: tuple[int, int, int]) -> tuple[np.ndarray, ...]:
+    """First word and hash of each stretch outside the ``lost`` lines of its text, and which words are in these lines."""
+    begin, run, gone = stretch_starts(words, *shape), shape[1], _lost_words(batch, words)
+    lost = np.concatenate([[0], np.cumsum(gone)])
+    begin = begin[lost[begin + run] == lost[begin]]
+    return begin, _chained(words, begin, run), gone
+
+
+def _short_keys(*shape: int):
+    """Rows ``short``: the first 40 bits of each stretch's hash, enough to tell most of those that occur once."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _TEXT_BYTES):
-            words = split_words(batch.column("text"))
-            begin = stretch_starts(words, words_in_shingle, run, passage)
-            lost = np.concatenate([[0], np.cumsum(_lost_words(batch, words))])
-            begin = begin[lost[begin + run] == lost[begin]]
-            if len(begin):
-                row = np.searchsorted(words.first, begin, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(row)), pa.array((begin - words.first[row]).astype(np.int32)),
-                     pa.array(_chained(words, begin, run).view(np.int64))], names=["id", "at", "key"])
+            _, keys, _ = _stretches(batch, split_words(batch.column("text")), shape)
+            yield pa.RecordBatch.from_arrays([pa.array((keys >> _SHORT).view(np.int64))], names=["short"])
     return rows
 
 
+def _bitmap(short: DataFrame) -> np.ndarray:
+    """Two bits for each short key, set in a bitmap of 32 MB at most."""
+    size = min(28, max(15, math.ceil(math.log2(24 * short.count() + 1))))
+    places = F.array(F.shiftrightunsigned("short", 40 - size), F.col("short").bitwiseAND((1 << size) - 1))
+    parts = (short.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 15).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("place") % (1 << 15)).alias("bits")).toArrow())
+    bits = np.zeros((1 << size - 15, 1 << 12), np.uint8)
+    for part, found in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist()):
+        bits[part] = np.frombuffer(found, np.uint8)
+    return bits.ravel()
+
+
+def _in_bitmap(bits: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """Whether a short key may be in the bitmap: true for all that are, and for about one in a hundred others."""
+    size = (8 * len(bits)).bit_length() - 1
+    high, low = (short >> np.uint64(40 - size)).astype(np.int64), (short & np.uint64((1 << size) - 1)).astype(np.int64)
+    return (bits[high >> 3] >> (high & 7) & bits[low >> 3] >> (low & 7) & 1).astype(bool)
+
+
 def _binary(table: np.ndarray) -> pa.Array:
     """Each row of ``table`` as one binary value."""
     ends = (np.arange(len(table) + 1) * table.shape[1] * table.itemsize).astype(np.int32)
@@ -93,37 +115,47 @@ def _binary(table: np.ndarray) -> pa.Array:
                                                            pa.py_buffer(np.ascontiguousarray(table))])
 
 
-def _surroundings(run: int, reach: int):
-    """Rows ``id, at, key, first, before, after, places`` of the stretches that ``picked`` lists.
+def _by_byte(steps: np.ndarray) -> np.ndarray:
+    """The lowest bytes of each row's numbers, then the next ones: the high bytes of small numbers compress to nothing."""
+    parts = np.ascontiguousarray(steps, np.int32).view(np.uint8).reshape(*steps.shape, 4)
+    return parts.transpose(0, 2, 1).reshape(len(steps), -1)
 
-    ``before`` and ``after`` are the hashes of the ``reach`` words on either
-    side, the nearest first; 0 stands for those beyond the text or in ``lost``
-    lines. For 0 to ``reach`` words more, ``places`` has the line and the
-    character in it at which the stretch then begins, and the characters from
-    its own beginning to the new one and to the new end. Each of these four
-    series is kept as its steps, which compress well.
+
+def _from_bytes(parts: np.ndarray) -> np.ndarray:
+    """The numbers that ``_by_byte`` took apart."""
+    rows = parts.reshape(len(parts), 4, -1).transpose(0, 2, 1)
+    return np.ascontiguousarray(rows).view(np.int32)[:, :, 0]
+
+
+def _surroundings(repeated: Broadcast, *shape: int):
+    """Rows ``id, at, key, before, after, places`` of the stretches that may be in the bitmap ``repeated``.
+
+    ``before`` and ``after`` are 32-bit hashes of the words on either side, as
+    many as a passage is longer than a stretch, the nearest first; 0 stands for
+    those beyond the text or in ``lost`` lines. For 0 words more and up to that
+    number, ``places`` has the line and the character in it at which the stretch
+    then begins, and the characters from its own beginning to the new one and to
+    the new end. Each of these four series is kept as its steps.
     """
+    run, reach = shape[1], max(shape[2] - shape[1], 1)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _TEXT_BYTES):
-            data, offsets = text_bytes(batch.column("text"))
             words = split_words(batch.column("text"))
-            picked = batch.column("picked")
-            row = np.repeat(np.arange(batch.num_rows), picked.value_lengths().to_numpy(zero_copy_only=False))
-            at, key, kept = (picked.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("at", "key", "first"))
-            begin = words.first[row] + at
-            # Rows with the same id may have different texts.
-            own = np.flatnonzero(begin + run <= words.first[row + 1])
-            own = own[_chained(words, begin[own], run).view(np.int64) == key[own]]
-            if not len(own):
+            begin, key, gone = _stretches(batch, words, shape)
+            likely = _in_bitmap(repeated.value, key >> _SHORT)
+            if not likely.any():
                 continue
-            row, begin = row[own], begin[own]
+            data, offsets = text_bytes(batch.column("text"))
+            begin, key = begin[likely], key[likely].view(np.int64)
+            row = np.searchsorted(words.first, begin, side="right") - 1
             low, high = words.first[row][:, None], words.first[row + 1][:, None]
             more = np.arange(reach + 1)
             left, right = begin[:, None] - more, begin[:, None] + run - 1 + more
-            hashes = np.where(_lost_words(batch, words), np.uint64(0), words.hashes)
+            hashes = np.where(gone, np.uint64(0), words.hashes >> np.uint64(32)).astype(np.uint32)
             first, last = np.maximum(left, low), np.minimum(right, high - 1)
-            before = np.where(left >= low, hashes[first], np.uint64(0))[:, 1:]
-            after = np.where(right < high, hashes[last], np.uint64(0))[:, 1:]
+            before = np.where(left >= low, hashes[first], np.uint32(0))[:, 1:]
+            after = np.where(right < high, hashes[last], np.uint32(0))[:, 1:]
 
             chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             breaks = np.flatnonzero(data == ord("\n"))
@@ -135,11 +167,11 @@ def _surroundings(run: int, reach: int):
             origin = start[begin][:, None]
             places = np.concatenate([np.diff(x, axis=1, prepend=0) for x in (
                 (passed - earlier)[first], (start - chars[line])[first], start[first] - origin, stop[last] - origin)],
-                axis=1).astype(np.int32)
+                axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), pa.array(at[own]), pa.array(key[own]), pa.array(kept[own]),
-                 _binary(before), _binary(after), _binary(places)],
-                names=["id", "at", "key", "first", "before", "after", "places"])
+                [batch.column("id").take(pa.array(row)), pa.array((begin - words.first[row]).astype(np.int32)),
+                 pa.array(key), _binary(before), _binary(after), _binary(_by_byte(places))],
+                names=["id", "at", "key", "before", "after", "places"])
     return rows
 
 
@@ -155,11 +187,12 @@ def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return np.frombuffer(b"".join(batch.column(column).to_pylist()), kind).reshape(n, -1)
 
         def common(side: str) -> np.ndarray:
-            own = table(side, np.uint64)
-            same = (own == table(f"kept_{side}", np.uint64)) & (own != 0)
+            own = table(side, np.uint32)
+            same = (own == table(f"kept_{side}", np.uint32)) & (own != 0)
             return np.where(removed, np.logical_and.accumulate(same, axis=1).sum(axis=1), 0)
 
-        line, start, begin, end = (x.cumsum(axis=1, dtype=np.int32) for x in np.split(table("places", np.int32), 4, axis=1))
+        steps = np.split(_from_bytes(table("places", np.uint8)), 4, axis=1)
+        line, start, begin, end = (x.cumsum(axis=1, dtype=np.int32) for x in steps)
         row, back, on = np.arange(n), common("before"), common("after")
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(line[row, back]), pa.array(start[row, back]),
@@ -176,23 +209,23 @@ def _with_lists(docs: DataFrame, rows: DataFrame, value: Column, name: str, how:
 
 def _shared_stretches(docs: DataFrame, words: int, run: int, passage: int) -> DataFrame:
     """Stretches that occur in two documents or more; the one with the lowest id keeps its own."""
-    name = docs.schema["id"].dataType.simpleString()
-    found = saved(docs.where(F.length("text") >= 2 * passage - 1)
-                  .mapInArrow(_stretches(words, run, passage), f"id {name}, at int, key long"), "stretches")
-    # Written first, so that a hot stretch can be split among tasks in the joins.
+    name, shape = docs.schema["id"].dataType.simpleString(), (words, run, passage)
+    docs = docs.where(F.length("text") >= 2 * passage - 1)
+    repeated = saved(docs.select("text", "lost").mapInArrow(_short_keys(*shape), "short long")
+                     .groupBy("short").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short"), "repeated-keys")
+    # The texts are read again instead of shuffled: a bitmap tells which of their stretches can have a partner.
+    around = saved(docs.mapInArrow(_surroundings(docs.sparkSession.sparkContext.broadcast(_bitmap(repeated)), *shape),
+                                   f"id {name}, at int, key long, before binary, after binary, places binary"), "around")
     shared = saved(
-        found.groupBy("key").agg(F.min(F.struct("id", "at")).alias("kept"), F.max(F.struct("id")).alias("last"))
-        .where(~F.col("kept.id").eqNullSafe(F.col("last.id"))).select("key", "kept"), "shared")
-    first = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("at") == F.col("kept.at"))
-    picked = _with_lists(docs, join_few(found, shared, "key"), F.struct("at", "key", first.alias("first")), "picked",
-                         "inner")
-    around = saved(picked.select("id", "text", "lost", "picked").mapInArrow(
-        _surroundings(run, max(passage - run, 1)),
-        f"id {name}, at int, key long, first boolean, before binary, after binary, places binary"), "around")
-    kept = saved(around.where("first").groupBy("key").agg(
+        around.groupBy("key").agg(F.min(F.struct("id", "at")).alias("kept"), F.max(F.struct("id")).alias("last"))
+        .where(~F.col("kept.id").eqNullSafe(F.col("last.id")))
+        .select(F.struct("key", F.col("kept.id").alias("id"), F.col("kept.at").alias("at")).alias("place")), "shared")
+    first = join_few(around.withColumn("place", F.struct("key", "id", "at")), shared, "place")
+    kept = saved(first.groupBy("key").agg(
         F.first("id").alias("kept_in"), F.first("before").alias("kept_before"), F.first("after").alias("kept_after")),
         "kept")
-    return (around.join(broadcast_bounded(kept, max_rows=100_000), "key")
+    # Both tables are written first, so that a hot stretch can be split among tasks in the join.
+    return (join_few(around.drop("at"), kept, "key", most=100_000)
             .withColumn("removed", ~F.col("id").eqNullSafe(F.col("kept_in")))
             .mapInArrow(_widened, f"id {name}, paragraph int, start int, length int, class_id long, "
                                   f"kept_in {name}, removed boolean"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlytics.llm import minhash, passages
-from learnlytics.llm.joins import _marked, join_few
+from learnlytics.llm.joins import _marked, join_few, unique_rows
 
 
 @pytest.mark.parametrize("most", [0, 1000])
@@ -30,6 +30,22 @@ def test_rows_without_a_partner_are_mostly_not_shuffled(spark):
     assert len(found) < 15_000
 
 
+def test_unique_rows_keep_each_key_once(spark):
+    rows = spark.range(1200).select((F.col("id") % 1000).alias("k")).withColumn("name", F.concat(F.lit("x"), "k"))
+    assert sorted(map(tuple, unique_rows(rows, "k").collect())) == [(k, f"x{k}") for k in range(1000)]
+
+
+def test_shared_stretches_are_found_without_joining_texts(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(passages, "join_few", lambda rows, *a, **k: joined.append(rows.columns) or join_few(rows, *a, **k))
+    same = " ".join(f"s{n}" for n in range(60))
+    docs = spark.createDataFrame([(n, f"{same} " + " ".join(f"w{n}x{k}" for k in range(50)), []) for n in range(3)],
+                                 "id long, text string, lost array<int>")
+    found = passages._shared_stretches(docs, 5, 25, 50).collect()
+    assert {(r["id"], r["kept_in"], r["removed"]) for r in found} == {(0, 0, False), (1, 0, True), (2, 0, True)}
+    assert joined and not any("text" in columns for columns in joined)
+
+
 def test_passages_do_not_depend_on_how_tables_are_joined(spark, monkeypatch):
     rng = random.Random(21)
     parts = [" ".join(f"{c}{rng.randrange(10 ** 6)}" for _ in range(70)) for c in "abcdefghijkl"]
